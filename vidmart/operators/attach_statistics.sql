@@ -7,7 +7,7 @@ WITH pages AS (
   FROM pages
 ), flags AS (
   SELECT batch_id, keyword, page_no, payload, ok,
-         ok AND coalesce(payload->>'$.nextPageToken', '') <> '' AS has_next
+         CASE WHEN ok THEN coalesce(payload->>'$.nextPageToken', '') <> '' ELSE false END AS has_next
   FROM parsed
 ), stops AS (
   SELECT batch_id, keyword, min(page_no) FILTER (WHERE NOT has_next) AS stop
@@ -21,7 +21,7 @@ WITH pages AS (
   SELECT batch_id, keyword, page_no,
          unnest(CAST(json_extract(payload, '$.items') AS JSON[])) AS it,
          generate_subscripts(CAST(json_extract(payload, '$.items') AS JSON[]), 1) - 1 AS item_pos
-  FROM kept WHERE ok AND json_type(payload, '$.items') = 'ARRAY'
+  FROM kept WHERE CASE WHEN ok THEN json_type(payload, '$.items') = 'ARRAY' ELSE false END
 ), records AS (
   SELECT batch_id, keyword, page_no, CAST(item_pos AS INTEGER) AS item_pos,
          it->>'$.id.videoId' AS video_id,

@@ -1,17 +1,18 @@
 """Keep the latest row per key.
 
 "Latest" is the greatest ``(batch_id, ingest_seq)`` pair, which is unique per
-observation.  The choice is an aggregate, ``max(struct(order..., values...))``,
-rather than a window: the aggregate combines map-side before the shuffle, so a
-hot key (one channel holding a large share of the rows) is reduced to one row
-per map partition and never lands whole in one task.
+observation.  The choice is ``row_number() = 1`` over a window partitioned by
+the key.  Spark plans this as a partial ``WindowGroupLimit`` before the
+shuffle and a final one after it: each map task keeps only its best row per
+key, so a hot key (one channel holding a large share of the rows) is reduced
+before it is shuffled and never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LATEST_ORDER = ("batch_id", "ingest_seq")
@@ -23,23 +24,25 @@ def latest_per_key(
     order: Sequence[str] = LATEST_ORDER,
     values: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the values of the row with the greatest ``order`` tuple.
+    """One row per ``keys``: the row with the greatest ``order`` tuple.
 
     ``keys`` may be column names or named expressions (``F.coalesce(...).alias(k)``).
-    The result has the key columns followed by ``order`` and ``values``.  Null
-    keys form their own group.
+    The result has the key columns followed by ``order`` and ``values``
+    (default: every other column).  Null keys form their own group.
     """
-    key_names = [k if isinstance(k, str) else None for k in keys]
+    expressions = [k for k in keys if not isinstance(k, str)]
+    named = df.select("*", *expressions) if expressions else df
+    key_names, j = [], 0
+    for k in keys:
+        if isinstance(k, str):
+            key_names.append(k)
+        else:
+            key_names.append(named.columns[len(df.columns) + j])
+            j += 1
     if values is None:
-        skip = set(n for n in key_names if n) | set(order)
+        skip = set(key_names) | set(order)
         values = [c for c in df.columns if c not in skip]
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(f"v{i}") for i, c in enumerate(values)])
-    grouped = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-    out_keys = [F.col(k) if isinstance(k, str) else F.col(grouped.columns[i])
-                for i, k in enumerate(keys)]
-    return grouped.select(
-        *out_keys,
-        *[F.col(f"_latest.o{i}").alias(c) for i, c in enumerate(order)],
-        *[F.col(f"_latest.v{i}").alias(c) for i, c in enumerate(values)],
-    )
+    best_first = Window.partitionBy(*key_names).orderBy(*[F.desc(c) for c in order])
+    return (named.withColumn("_rn", F.row_number().over(best_first))
+            .where(F.col("_rn") == 1)
+            .select(*key_names, *order, *values))

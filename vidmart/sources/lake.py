@@ -2,8 +2,11 @@
 
 Raw is partitioned by ``ingestion_date`` (the publication day) and clean by
 ``publish_date``, so a day's clean rows depend only on that day's raw
-partition and a refresh can prune to the days it touches.  Within a day, files
-are sorted by channel so that channel filters skip row groups.
+partition and a refresh can prune to the days it touches.  Writes rebalance
+rows by day first (Spark's REBALANCE: adaptive execution splits a large day
+over several tasks and packs small days together), so each day gets a few
+large files instead of one file per task and day.  Within a day, files are
+sorted by channel so that channel filters skip row groups.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from vidmart.sources.landed import table_scan
 def raw_append(rows: DataFrame, raw_dir: str) -> None:
     """Append rows to the raw table with no check against existing rows."""
     (rows.select(*RAW_COLUMNS)
+     .hint("rebalance", "ingestion_date")
      .sortWithinPartitions("ingestion_date", "channel_id")
      .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
 
@@ -34,6 +38,7 @@ def clean_write(clean: DataFrame, clean_dir: str, replace_days_only: bool = True
     whole table is replaced (a full rebuild).
     """
     writer = (clean.select(*CLEAN_COLUMNS)
+              .hint("rebalance", "publish_date")
               .sortWithinPartitions("publish_date", "channel_id")
               .write.mode("overwrite"))
     if replace_days_only:
