@@ -24,7 +24,8 @@ def latest_per_key(
     order: Sequence[str] = LATEST_ORDER,
     values: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` tuple.
+    """One row per ``keys``: the row with the greatest ``order`` tuple, then the
+    greatest ``values`` tuple.
 
     ``keys`` may be column names or named expressions (``F.coalesce(...).alias(k)``).
     The result has the key columns followed by ``order`` and ``values``
@@ -42,7 +43,12 @@ def latest_per_key(
     if values is None:
         skip = set(key_names) | set(order)
         values = [c for c in df.columns if c not in skip]
-    best_first = Window.partitionBy(*key_names).orderBy(*[F.desc(c) for c in order])
+    # Two different rows may claim the same observation (a batch loaded once
+    # from raw and again from the stage with finer times); the remaining
+    # values, descending, break such ties so the pick never depends on
+    # partitioning.  They are compared only when the order columns tie.
+    best_first = Window.partitionBy(*key_names).orderBy(
+        *[F.desc(c) for c in order], *[F.desc_nulls_last(c) for c in values])
     return (named.withColumn("_rn", F.row_number().over(best_first))
             .where(F.col("_rn") == 1)
             .select(*key_names, *order, *values))
