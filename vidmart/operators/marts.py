@@ -100,7 +100,19 @@ def video_count_by_day(fact: DataFrame) -> DataFrame:
 # Top-k marts.  Ties are broken by the key so the result is deterministic.
 
 def top_videos_by_views(fact: DataFrame, channels: DataFrame, k: int = 20) -> DataFrame:
-    return (videos_with_channel(fact, channels)
+    """The ``k`` most viewed rows of ``videos_with_channel``.
+
+    Only fact rows whose (views, video_id) pair is among the ``k`` best pairs can
+    reach the result (a channel join only repeats a row), so those pairs are
+    found first with a per-partition top-k, and only their fact rows and their
+    channels' rows are joined.  Neither the fact nor the channel table is shuffled.
+    """
+    staged = stg_fact_video(fact)
+    best_pairs = staged.orderBy(F.desc("views"), F.asc("video_id")).limit(k).select("views", "video_id")
+    candidates = staged.join(best_pairs, ["views", "video_id"], "left_semi")
+    their_channels = stg_dim_channel(channels).join(candidates.select("channel_id"), "channel_id", "left_semi")
+    return (candidates.join(their_channels, "channel_id", "left")
+            .select("video_id", "channel_name", "publish_date", *COUNTERS)
             .orderBy(F.desc("views"), F.asc("video_id"), F.asc_nulls_first("channel_name"),
                      F.asc_nulls_first("publish_date"))
             .limit(k))
