@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vidmart.functions.numbers import safe_int
 from vidmart.functions.times import parse_utc
 from vidmart.operators.latest import latest_per_key
+from vidmart.operators.running import max_before
 from vidmart.schemas import SEARCH_JSON, STATISTICS_JSON
 
 DEFAULT_MAX_PAGES = 4
@@ -165,25 +166,14 @@ def run_cursors(runs: DataFrame, raw: DataFrame) -> DataFrame:
     """Per run: the latest published_at among raw rows of runs started strictly earlier,
     else ``started_at`` minus ``lookback_days``.
 
-    This is an exclusive running maximum over ``started_at``.  It is computed in
-    two levels so that no single task sees every run: a running maximum over
-    days (one row per calendar day) and a running maximum within each day.
+    Raw is reduced to one maximum per batch, then per start time; the
+    exclusive running maximum over start times is computed in two levels
+    (see ``vidmart.operators.running``), so no single task sees every run.
     """
     per_batch = raw.groupBy("batch_id").agg(F.max("published_at").alias("_m"))
     per_run = runs.select("batch_id", "started_at").join(per_batch, "batch_id", "left")
-    per_start = (per_run.groupBy("started_at").agg(F.max("_m").alias("_m"))
-                 .withColumn("_day", F.to_date("started_at")))
-    earlier_in_day = F.max("_m").over(
-        Window.partitionBy("_day").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1))
-    per_day = per_start.groupBy("_day").agg(F.max("_m").alias("_dm"))
-    # One row per calendar day with runs: bounded by the span of the history,
-    # not by the data volume.
-    earlier_days = per_day.select(
-        "_day", F.max("_dm").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before"))
-    prefix = (per_start.select("started_at", "_day", earlier_in_day.alias("_in_day"))
-              .join(earlier_days, "_day")
-              .select("started_at", F.greatest("_in_day", "_before").alias("_prev")))
+    per_start = per_run.groupBy("started_at").agg(F.max("_m").alias("_m"))
+    prefix = max_before(per_start, "started_at", "_m", "_prev").select("started_at", "_prev")
     fallback = F.timestamp_add("DAY", -F.col("lookback_days"), F.col("started_at"))
     return (runs.select("batch_id", "started_at", "lookback_days")
             .join(prefix, "started_at", "left")

@@ -17,11 +17,12 @@ are then built, staged (one folder per batch) and appended in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmart.operators.ingest import (assemble_batches, video_records, video_statistics)
 from vidmart.operators.keywords import resolve_keywords
+from vidmart.operators.running import max_before
 from vidmart.plans.landed import Landed
 from vidmart.sources.lake import raw_append, read_raw
 from vidmart.sources.stage import stage_read, stage_write
@@ -35,10 +36,6 @@ def _candidates(landed: Landed):
     return runs, records, resolved, statistics
 
 
-def _order():
-    return Window.orderBy("started_at", "batch_id")
-
-
 def _latest_time(raw: DataFrame):
     """The latest published_at of a raw table, as one scalar (None when empty)."""
     return raw.agg(F.max("published_at")).first()[0]
@@ -50,11 +47,9 @@ def replay_cursors(landed: Landed, start_time) -> DataFrame:
     runs, records, resolved, _ = _candidates(landed)
     candidate_max = (records.join(resolved.select("batch_id", "keyword"), ["batch_id", "keyword"], "left_semi")
                      .groupBy("batch_id").agg(F.max("published_at").alias("_a")))
-    # One row per run: the run table is a schedule, one row per fetch, so this
-    # ordered scan stays small next to the observations it governs.
-    prior = F.max("_a").over(_order().rowsBetween(Window.unboundedPreceding, -1))
-    return (runs.select("batch_id", "started_at").join(candidate_max, "batch_id", "left")
-            .select("batch_id", F.greatest(F.lit(start_time).cast("timestamp"), prior).alias("cursor")))
+    per_run = runs.select("batch_id", "started_at").join(candidate_max, "batch_id", "left")
+    return (max_before(per_run, "started_at", "_a", "_prior", tie_col="batch_id")
+            .select("batch_id", F.greatest(F.lit(start_time).cast("timestamp"), F.col("_prior")).alias("cursor")))
 
 
 def replay_batches(landed: Landed, raw: DataFrame) -> DataFrame | None:
@@ -67,11 +62,14 @@ def replay_batches(landed: Landed, raw: DataFrame) -> DataFrame | None:
     batches = assemble_batches(records, resolved, statistics, cursors).persist()
     # Consistency: each run's next cursor must equal max(cursor, latest time of its batch).
     batch_max = batches.groupBy("batch_id").agg(F.max("published_at").alias("_m"))
-    ordered = (runs.select("batch_id", "started_at").join(cursors, "batch_id")
+    # Equivalently: the cursor of each run equals max(start, all earlier cursors
+    # and batch maxima), i.e. the running maximum of greatest(cursor, batch max).
+    checked = (runs.select("batch_id", "started_at").join(cursors, "batch_id")
                .join(batch_max, "batch_id", "left")
-               .withColumn("_next", F.lead("cursor").over(_order())))
-    broken = ordered.where(F.col("_next").isNotNull()
-                           & (F.col("_next") != F.greatest("cursor", "_m"))).limit(1).count()
+               .withColumn("_reached", F.greatest("cursor", "_m")))
+    checked = max_before(checked, "started_at", "_reached", "_expected", tie_col="batch_id")
+    broken = checked.where(F.col("_expected").isNotNull()
+                           & (F.col("cursor") != F.col("_expected"))).limit(1).count()
     cursors.unpersist()
     if broken:
         batches.unpersist()
