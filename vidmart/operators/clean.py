@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vidmart.functions.text import normalize_text
 from vidmart.functions.times import publish_date
 from vidmart.operators.latest import latest_per_key
-from vidmart.schemas import CLEAN_COLUMNS, COUNTERS, REQUIRED_TEXT
+from vidmart.schemas import CLEAN_COLUMNS, COUNTERS, RAW_COLUMNS, REQUIRED_TEXT
 
 
 def is_complete():
@@ -45,7 +45,8 @@ def clean_videos(raw: DataFrame, keep_whitespace: bool = False) -> DataFrame:
     normalised, ``publish_date`` is the UTC day of ``published_at``.
     """
     valid = raw.where(is_complete() & has_valid_metrics())
-    latest = latest_per_key(valid, ["video_id", "keyword"])
+    values = [c for c in RAW_COLUMNS if c not in ("video_id", "keyword", "batch_id", "ingest_seq")]
+    latest = latest_per_key(valid, ["video_id", "keyword"], values=values)
     return latest.select(
         "video_id",
         normalize_text("title", keep_whitespace).alias("title"),

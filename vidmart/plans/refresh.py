@@ -35,8 +35,15 @@ def refresh_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, new_ro
     """
     days = touched_days(new_rows).persist()
     day_text = days.select(F.date_format("publish_date", "yyyy-MM-dd").alias("ingestion_date"))
-    affected_raw = read_raw(spark, raw_dir).join(day_text, "ingestion_date", "left_semi")
-    refreshed = clean_videos(affected_raw).join(days, "publish_date", "left_semi")
+    raw = read_raw(spark, raw_dir)
+    # Rows of the touched day partitions, plus rows landed without a partition
+    # value; both are then kept only when their publication day is touched.
+    in_days = raw.join(day_text, "ingestion_date", "left_semi").select(*raw.columns)
+    unplaced = raw.where(F.col("ingestion_date").isNull())
+    affected_raw = (in_days.unionByName(unplaced)
+                    .join(days.select(F.col("publish_date").alias("_day")),
+                          F.to_date("published_at") == F.col("_day"), "left_semi"))
+    refreshed = clean_videos(affected_raw)
     clean_write(refreshed, clean_dir, replace_days_only=True)
     days.unpersist()
     return (read_clean(spark, clean_dir).join(touched_days(new_rows), "publish_date", "left_semi")
