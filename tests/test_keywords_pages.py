@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from vidmart import schemas
 from vidmart.operators.ingest import capped_search_pages, dedup_batch, video_records
 from vidmart.operators.keywords import feed_keywords, manual_keywords, resolve_keywords
@@ -105,3 +107,31 @@ def test_dedup_batch_merges_null_and_empty_keyword(spark):
     got = sorted(tuple(r) for r in dedup_batch(rows).select("batch_id", "ingest_seq", "video_id", "keyword")
                  .collect())
     assert got == [(1, 2, "v", ""), (1, 3, "v", "K")]
+
+
+def test_distinct_and_first_keywords_rows(spark):
+    from vidmart.operators.keywords import first_keywords
+    rows = spark.createDataFrame([("US", 0, "b"), ("US", 1, "a"), ("US", 2, "b"), ("US", 3, "B"), ("US", 4, "c"),
+                                  ("FR", 0, "x")], "geo string, pos int, keyword string")
+    got = sorted(tuple(r) for r in first_keywords(rows, 3).collect())
+    assert got == [("FR", "x", 0), ("US", "B", 2), ("US", "a", 1), ("US", "b", 0)]
+
+
+def test_conform_raw_rejects_missing_required(spark):
+    import pytest
+    from vidmart.operators.clean import conform_raw
+    good = spark.createDataFrame([(1, 1, "v", "t", "", dt.datetime(2025, 1, 2), "c", "ct", 1, 2, 3, "k")],
+                                 schemas.STAGE)
+    row = conform_raw(good).first()
+    assert row.ingestion_date == "2025-01-02" and conform_raw(good).columns == schemas.RAW_COLUMNS
+    bad = good.withColumn("title", F.lit(None).cast("string"))
+    with pytest.raises(Exception, match="raw row without title"):
+        conform_raw(bad).collect()
+
+
+def test_dedup_clean_keeps_null_and_empty_keywords_apart(spark):
+    from vidmart.operators.clean import dedup_clean
+    rows = spark.createDataFrame([("v", None, 1, 1, 10), ("v", "", 1, 2, 20), ("v", None, 2, 1, 30)],
+                                 "video_id string, keyword string, batch_id bigint, ingest_seq bigint, views bigint")
+    got = {r.keyword: r.views for r in dedup_clean(rows).collect()}
+    assert got == {"": 20, None: 30}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidmart.functions.text import normalize_text
-from vidmart.functions.times import publish_date
+from vidmart.functions.times import ingestion_date, publish_date
 from vidmart.operators.latest import latest_per_key
 from vidmart.schemas import CLEAN_COLUMNS, COUNTERS, RAW_COLUMNS, REQUIRED_TEXT
 
@@ -38,15 +38,41 @@ def valid_metrics(raw: DataFrame) -> DataFrame:
     return raw.where(has_valid_metrics())
 
 
+# Fields a raw row must carry (the observation's text, time and the derived day).
+RAW_REQUIRED = REQUIRED_TEXT + ["ingestion_date"]
+
+
+def conform_raw(records: DataFrame) -> DataFrame:
+    """Observation records as raw rows: the raw columns in order, ``ingestion_date``
+    derived from ``published_at``, and a job failure on a null required field."""
+    with_day = records.withColumn("ingestion_date", ingestion_date("published_at"))
+    checked = []
+    for c in RAW_COLUMNS:
+        col = F.col(c)
+        if c in RAW_REQUIRED:
+            col = F.when(col.isNotNull(), col).otherwise(
+                F.raise_error(F.lit(f"raw row without {c}"))).alias(c)
+        checked.append(col)
+    return with_day.select(*checked)
+
+
+def dedup_clean(rows: DataFrame) -> DataFrame:
+    """One row per (video_id, keyword) over all history: the latest observation.
+
+    Null and empty keywords are different keys; keywords compare exactly.
+    """
+    values = [c for c in rows.columns if c not in ("video_id", "keyword", "batch_id", "ingest_seq")]
+    ordered = [c for c in RAW_COLUMNS if c in values] + [c for c in values if c not in RAW_COLUMNS]
+    return latest_per_key(rows, ["video_id", "keyword"], values=ordered).select(*rows.columns)
+
+
 def clean_videos(raw: DataFrame, keep_whitespace: bool = False) -> DataFrame:
     """The clean table: per (video_id, keyword) the latest valid observation.
 
     Null and empty keywords are different keys.  Title and description are
     normalised, ``publish_date`` is the UTC day of ``published_at``.
     """
-    valid = raw.where(is_complete() & has_valid_metrics())
-    values = [c for c in RAW_COLUMNS if c not in ("video_id", "keyword", "batch_id", "ingest_seq")]
-    latest = latest_per_key(valid, ["video_id", "keyword"], values=values)
+    latest = dedup_clean(raw.where(is_complete() & has_valid_metrics()).select(*RAW_COLUMNS))
     return latest.select(
         "video_id",
         normalize_text("title", keep_whitespace).alias("title"),

@@ -95,6 +95,11 @@ def capped_search_pages(search_pages: DataFrame, runs: DataFrame) -> DataFrame:
     return capped_pages(search_pages, runs).select(*PAGE_KEY)
 
 
+def drop_idless_items(items: DataFrame) -> DataFrame:
+    """Items whose video id is present and non-empty (channel and playlist results have none)."""
+    return items.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
+
+
 def video_records(search_pages: DataFrame, runs: DataFrame, strict: bool = False) -> DataFrame:
     """Items of kept pages as observation records.
 
@@ -102,8 +107,7 @@ def video_records(search_pages: DataFrame, runs: DataFrame, strict: bool = False
     ``publishedAt`` is read as ISO-8601 and converted to UTC.  An item whose
     time is missing or unreadable is dropped, or fails the job when ``strict``.
     """
-    items = _explode_items(capped_pages(search_pages, runs))
-    items = items.where(F.col("video_id").isNotNull() & (F.col("video_id") != ""))
+    items = drop_idless_items(_explode_items(capped_pages(search_pages, runs)))
     published = parse_utc("published_at_text")
     if strict:
         published = F.when(published.isNotNull(), published).otherwise(

@@ -9,7 +9,7 @@ its feed and its region's settings together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidmart.functions.text import strip_unicode
@@ -96,3 +96,23 @@ def resolve_keywords(runs: DataFrame, feeds: DataFrame, settings: DataFrame) ->
         F.posexplode(limited).alias("keyword_rank", "keyword"),
         use_feed.alias("from_feed"),
     )
+
+
+def distinct_keywords(keywords: DataFrame) -> DataFrame:
+    """Case-sensitive distinct of (geo, pos, keyword) rows keeping first-seen order.
+
+    Each keyword keeps its first position; positions are renumbered from 0.
+    For a table of keyword lists rather than rows, ``array_distinct`` does the
+    same inside each row without a shuffle.
+    """
+    first = keywords.groupBy("geo", "keyword").agg(F.min("pos").alias("_first"))
+    order = Window.partitionBy("geo").orderBy("_first")
+    return first.select("geo", (F.row_number().over(order) - 1).alias("pos"), "keyword")
+
+
+def first_keywords(keywords: DataFrame, keyword_limit: int = 10) -> DataFrame:
+    """The first ``keyword_limit`` keywords per geo, taken after ``distinct_keywords``:
+    geo, keyword, keyword_rank."""
+    ranked = distinct_keywords(keywords)
+    return (ranked.where(F.col("pos") < keyword_limit)
+            .select("geo", "keyword", F.col("pos").cast("int").alias("keyword_rank")))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmart.operators.ingest import (assemble_batches, video_records, video_statistics)
+from vidmart.operators.clean import conform_raw
 from vidmart.operators.keywords import resolve_keywords
 from vidmart.operators.running import max_before
 from vidmart.plans.landed import Landed
@@ -91,7 +92,7 @@ def replay_sequential(spark: SparkSession, landed: Landed, raw_dir: str, stage_d
         batch = assemble_batches(records.where(F.col("batch_id") == batch_id), resolved, statistics, cursor)
         stage_write(batch, stage_dir)
         staged = stage_read(spark, stage_dir).where(F.col("batch_id") == batch_id)
-        raw_append(staged.withColumn("ingestion_date", F.date_format("published_at", "yyyy-MM-dd")), raw_dir)
+        raw_append(conform_raw(staged), raw_dir)
 
 
 def replay_landed_runs(spark: SparkSession, landed: Landed, raw_dir: str, stage_dir: str) -> DataFrame:
@@ -104,5 +105,5 @@ def replay_landed_runs(spark: SparkSession, landed: Landed, raw_dir: str, stage_
         stage_write(batches, stage_dir)
         batches.unpersist()
         staged = stage_read(spark, stage_dir)
-        raw_append(staged.withColumn("ingestion_date", F.date_format("published_at", "yyyy-MM-dd")), raw_dir)
+        raw_append(conform_raw(staged), raw_dir)
     return stage_read(spark, stage_dir)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmart.schemas import APPENDED_COLUMNS, STAGE_LINES
+from vidmart.operators.clean import conform_raw
 from vidmart.sources.lake import raw_append
 from vidmart.sources.landed import file_stream
 from vidmart.sources.stage import parse_stage_lines
@@ -66,7 +67,7 @@ def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_
             bad = parsed.where(F.col("reason").isNotNull()).limit(1).count()
             if bad:
                 raise StageValidationError("stage holds lines that cannot be loaded; nothing appended")
-        raw_append(parsed.where(F.col("reason").isNull()).select(*APPENDED_COLUMNS), raw_dir)
+        raw_append(conform_raw(parsed.where(F.col("reason").isNull()).select(*APPENDED_COLUMNS)), raw_dir)
         if not strict:
             (parsed.where(F.col("reason").isNotNull())
              .select(F.col("stage_batch_id").alias("batch_id"), "line_no", "reason", "line")
