@@ -149,3 +149,21 @@ def test_approx_reach_within_bounds(spark):
     errors = sorted(abs(approx[k] - n) / n for k, n in exact.items())
     assert all(approx[k] == n for k, n in exact.items() if n < 50)
     assert errors[-1] <= 0.15 and errors[int(0.95 * (len(errors) - 1))] <= 0.05
+
+
+def test_absent_raw_gives_empty_clean_and_marts(spark):
+    empty = tempfile.mkdtemp(prefix="no-tables-")
+    assert jobs.clean_videos(spark, empty).count() == 0
+    assert jobs.top_channels_from_raw(spark, empty).count() == 0
+    cursor = jobs.high_watermark(spark, empty).first().cursor
+    assert cursor.isoformat() == "2025-05-25T00:00:00"
+
+
+def test_jdbc_sink_appends_again(spark, folder):
+    from vidmart.sources.jdbc import jdbc_sink, jdbc_table
+    url = "jdbc:derby:memory:append_twice;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    fact = fact_video(clean_videos(landed_table(spark, folder, "video_observations")))
+    jdbc_sink(fact, url, "FACT", props)
+    jdbc_sink(fact, url, "FACT", props)
+    assert jdbc_table(spark, url, "FACT", props).count() == 2 * fact.count()

@@ -41,3 +41,8 @@ def publish_date(c: Column | str) -> Column:
 def ingestion_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` of the publication time (the raw table's partition value)."""
     return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def format_stage_time(c: Column | str) -> Column:
+    """Stage text of a UTC instant: always a six-digit fraction, then ``+00:00``."""
+    return F.concat(F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))

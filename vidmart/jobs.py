@@ -388,10 +388,11 @@ def keyword_totals(spark, folder):
 
 
 def _published_mart(spark, folder, name: str, order) -> DataFrame:
+    """Rebuild one mart from the warehouse tables, overwrite ``marts.<name>`` and read it back."""
     out = run_folder(spark, "mart")
     mart = marts.build_marts(_warehouse(spark, folder))[name]
-    lake.write_table(mart.coalesce(1), f"{out}/marts/{name}")
-    return warehouse_plan.read_mart(spark, f"{out}/marts", name).orderBy(*order)
+    warehouse_plan.publish_mart(spark, mart, f"{out}/marts", name)
+    return spark.table(f"marts.{name}").orderBy(*order)
 
 
 def top_videos_by_views(spark, folder):

@@ -17,6 +17,8 @@ from vidmart.operators.marts import build_marts, staging_views
 from vidmart.operators.quality import star_violations
 from vidmart.operators.star import build_star
 from vidmart.sources.landed import table_scan
+from vidmart.session import catalog_root
+from vidmart.sources.catalog import publish_table
 from vidmart.sources.lake import write_table
 
 STAR_INPUT = ["video_id", "keyword", "channel_id", "channel_title", "publish_date",
@@ -46,6 +48,7 @@ def reload_warehouse(spark: SparkSession, clean: DataFrame, warehouse_dir: str)
             raise WarehouseValidationError(f"star has violations, e.g. {failing[0].asDict()}")
         for name, df in star.items():
             write_table(df, f"{warehouse_dir}/{name}")
+            publish_table(spark, catalog_root(spark), "warehouse", name, f"{warehouse_dir}/{name}")
     finally:
         for df in star.values():
             df.unpersist()
@@ -57,17 +60,24 @@ def publish_marts(spark: SparkSession, star: dict[str, DataFrame], marts_dir: st
     """Publish the four staging views and rebuild the four mart tables.
 
     The staging views are registered as temporary views under their names;
-    each mart is written in full (overwrite).  Returns mart name -> path.
+    each mart is written in full (overwrite) and published as the catalog
+    table ``marts.<name>``.  Returns mart name -> path.
     """
     for name, view in staging_views(star).items():
         view.createOrReplaceTempView(name)
     paths = {}
     for name, mart in build_marts(star, k).items():
-        path = f"{marts_dir}/{name}"
-        write_table(mart.coalesce(1), path)
-        paths[name] = path
+        paths[name] = publish_mart(spark, mart, marts_dir, name)
     return paths
 
 
+def publish_mart(spark: SparkSession, mart: DataFrame, marts_dir: str, name: str) -> str:
+    """Overwrite one mart's Parquet data and point ``marts.<name>`` at it."""
+    path = f"{marts_dir}/{name}"
+    write_table(mart.coalesce(1), path)
+    publish_table(spark, catalog_root(spark), "marts", name, path)
+    return path
+
+
 def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     return table_scan(spark, f"{marts_dir}/{name}", schemas.MARTS[name])

@@ -37,3 +37,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A path for one run of ``job`` under the shared root; Spark creates it on first write."""
     return f"{shared_root(spark)}/vidmart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def catalog_root(spark: SparkSession) -> str:
+    """Where catalog namespaces created by this library keep their folders."""
+    return f"{shared_root(spark)}/vidmart/catalog"

@@ -63,3 +63,14 @@ def register_landed(spark: SparkSession, folder: str, root: str,
             f"USING parquet LOCATION '{location}'")
         declared.append((namespace, table, location))
     return declared
+
+
+def publish_table(spark: SparkSession, root: str, namespace: str, table: str, path: str) -> None:
+    """Point the catalog table ``namespace.table`` at the Parquet data in ``path``.
+
+    The table is external: re-pointing it drops only the catalog entry, never
+    data.  The namespace is created under ``root`` when missing.
+    """
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{root}/{namespace}.db'")
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
+    spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{path}'")
