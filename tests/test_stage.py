@@ -108,3 +108,16 @@ def test_strict_drain_appends_nothing_on_a_bad_line(spark):
         drain.drain_stage(spark, drain.stage_line_stream(spark, src), os.path.join(work, "raw"),
                           os.path.join(work, "q"), os.path.join(work, "ckpt"), strict=True)
     assert lake.read_raw(spark, os.path.join(work, "raw")).count() == 0
+
+
+def test_drain_watches_an_empty_stage_folder(spark):
+    from vidmart.sources.stage import stage_folder_lines
+    work = tempfile.mkdtemp(prefix="drain-")
+    stage_dir = os.path.join(work, "stage")
+    lines = stage_folder_lines(spark, stage_dir, streaming=True)
+    drain.drain_stage(spark, lines, os.path.join(work, "raw"), os.path.join(work, "q"), os.path.join(work, "ckpt"))
+    assert lake.read_raw(spark, os.path.join(work, "raw")).count() == 0
+    stage_write(_stage_rows(spark).withColumn("ingest_seq", F.col("ingest_seq") + 100), stage_dir)
+    drain.drain_stage(spark, stage_folder_lines(spark, stage_dir, streaming=True), os.path.join(work, "raw"),
+                      os.path.join(work, "q"), os.path.join(work, "ckpt"))
+    assert lake.read_raw(spark, os.path.join(work, "raw")).count() == 3
