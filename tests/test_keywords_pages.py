@@ -15,12 +15,14 @@ T0 = dt.datetime(2025, 4, 1)
 
 
 def _feed(*titles, channel=True):
+    """A made-up trend feed document for the tests."""
     items = "".join(f"<item>{t}</item>" for t in titles)
     body = f"<channel><title>Feed title</title>{items}</channel>" if channel else items
     return f'<?xml version="1.0" encoding="UTF-8"?><rss version="2.0" xmlns:ht="https://x.invalid/">{body}</rss>'
 
 
 def test_feed_titles_entities_cdata_blank_and_missing(spark):
+    # Made-up feeds: one landed twice, one truncated on purpose, one without a channel.
     payload = _feed("<title> a &amp; b </title>", "<title><![CDATA[c<d]]></title>", "<ht:x>1</ht:x>",
                     "<title>   </title>", "<title>007</title>")
     feeds = spark.createDataFrame([(1, "US", T0, payload), (1, "US", T0, payload), (2, "FR", T0, "<rss><chan"),
@@ -81,6 +83,7 @@ def _item(video_id, published="2025-04-01T00:00:00Z", **snippet):
 
 
 def test_page_cap_and_stop_token(spark):
+    # Made-up search pages; batch 3 page 0 is truncated JSON on purpose.
     pages = [(1, "k", p, T0, _page("t", [])) for p in range(6)]
     pages += [(2, "k", p, T0, _page(None if p == 1 else "t", [])) for p in range(4)]
     pages += [(3, "k", 0, T0, '{"items": [')]

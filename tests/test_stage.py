@@ -56,6 +56,7 @@ def _lines(spark, lines):
     return spark.createDataFrame([(9, i, line) for i, line in enumerate(lines)], schemas.STAGE_LINES)
 
 
+# A made-up stage line for the tests; the variants below corrupt it on purpose.
 GOOD = ('{"video_id": "v", "title": "t", "description": "", "published_at": "2025-01-01T00:00:00+00:00", '
         '"channel_id": "c", "channel_title": "ct", "views": 1, "likes": null, "batch_id": 9, "ingest_seq": 3}')
 

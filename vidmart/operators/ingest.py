@@ -1,7 +1,7 @@
 """Landed search and statistics responses to a deduplicated batch of observations.
 
-The reference fetches pages, statistics and keywords over the network in one
-process; here the landed responses are tables and every step is a join,
+A live fetch calls the trend feed, search and statistics services page by
+page; here their landed responses are tables and every step is a join,
 aggregate or window over them:
 
     search_pages -> pages (parsed, distinct) -> capped pages -> items -> records
