@@ -122,3 +122,14 @@ def test_drain_watches_an_empty_stage_folder(spark):
     drain.drain_stage(spark, stage_folder_lines(spark, stage_dir, streaming=True), os.path.join(work, "raw"),
                       os.path.join(work, "q"), os.path.join(work, "ckpt"))
     assert lake.read_raw(spark, os.path.join(work, "raw")).count() == 3
+
+
+def test_raw_append_records_batches(spark):
+    work = tempfile.mkdtemp(prefix="raw-")
+    raw_dir = os.path.join(work, "raw")
+    rows = _stage_rows(spark).withColumn("ingestion_date", F.date_format("published_at", "yyyy-MM-dd"))
+    lake.raw_append(rows, raw_dir)
+    lake.raw_append(rows.where("batch_id = 2"), raw_dir)
+    got = sorted(tuple(r) for r in lake.read_batches(spark, raw_dir).collect())
+    expected = sorted(tuple(r) for r in lake.batch_maxima(lake.read_raw(spark, raw_dir)).collect())
+    assert got == expected and [r[2] for r in got] == [2, 2]

@@ -240,7 +240,8 @@ def late_search_items(spark, folder):
 def fetch_batch(spark, folder):
     """Build and stage the batch of every landed run; returns the staged rows."""
     out = run_folder(spark, "fetch")
-    return fetch_plan.fetch_batch(spark, _landed(spark, folder), _raw(spark, folder), f"{out}/stage")
+    batches = lake.batch_maxima(_raw(spark, folder))
+    return fetch_plan.fetch_batch(spark, _landed(spark, folder), batches, f"{out}/stage")
 
 
 def replay_landed_runs(spark, folder):

@@ -168,14 +168,19 @@ def high_watermark(raw: DataFrame, now: dt.datetime | str, lookback_days: int =
 
 def run_cursors(runs: DataFrame, raw: DataFrame) -> DataFrame:
     """Per run: the latest published_at among raw rows of runs started strictly earlier,
-    else ``started_at`` minus ``lookback_days``.
+    else ``started_at`` minus ``lookback_days``."""
+    per_batch = raw.groupBy("batch_id").agg(F.max("published_at").alias("max_published_at"))
+    return run_cursors_from_batches(runs, per_batch)
 
-    Raw is reduced to one maximum per batch, then per start time; the
-    exclusive running maximum over start times is computed in two levels
+
+def run_cursors_from_batches(runs: DataFrame, batches: DataFrame) -> DataFrame:
+    """``run_cursors`` from a table of (batch_id, max_published_at), one row per batch.
+
+    The exclusive running maximum over start times is computed in two levels
     (see ``vidmart.operators.running``), so no single task sees every run.
     """
-    per_batch = raw.groupBy("batch_id").agg(F.max("published_at").alias("_m"))
-    per_run = runs.select("batch_id", "started_at").join(per_batch, "batch_id", "left")
+    per_run = (runs.select("batch_id", "started_at")
+               .join(batches.select("batch_id", F.col("max_published_at").alias("_m")), "batch_id", "left"))
     per_start = per_run.groupBy("started_at").agg(F.max("_m").alias("_m"))
     prefix = max_before(per_start, "started_at", "_m", "_prev").select("started_at", "_prev")
     fallback = F.timestamp_add("DAY", -F.col("lookback_days"), F.col("started_at"))

@@ -4,42 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidmart.operators.ingest import (assemble_batches, run_cursors, video_records,
+from vidmart.operators.ingest import (assemble_batches, run_cursors_from_batches, video_records,
                                       video_statistics)
 from vidmart.operators.keywords import resolve_keywords
 from vidmart.plans.landed import Landed
 from vidmart.sources.stage import stage_read, stage_write
 
 
-def fetched_rows(landed: Landed, raw: DataFrame, cursors: DataFrame | None = None,
-                 only_new: bool = False) -> DataFrame:
+def fetched_rows(landed: Landed, batches: DataFrame, only_new: bool = False) -> DataFrame:
     """The deduplicated batch of every landed run (lazy).
 
-    Runs are the batches with search pages; each keeps its resolved keywords'
-    records published at or after its cursor (``run_cursors`` over ``raw``
-    unless ``cursors`` is given).  With ``only_new``, runs whose batch already
-    reached ``raw`` are skipped, so a second fetch of the same landing is a no-op.
+    ``batches`` describes what raw already holds, one row per batch
+    (batch_id, max_published_at): see ``vidmart.sources.lake.read_batches`` or
+    ``batch_maxima``.  Runs are the batches with search pages; each keeps its
+    resolved keywords' records published at or after its cursor.  With
+    ``only_new``, runs whose batch already reached raw are skipped, so a second
+    fetch of the same landing is a no-op.
     """
     runs = landed.runs
     if only_new:
-        runs = runs.join(raw.select("batch_id").distinct(), "batch_id", "left_anti")
+        runs = runs.join(batches.select("batch_id"), "batch_id", "left_anti")
     records = video_records(landed.search_pages, runs)
     resolved = resolve_keywords(runs, landed.feeds, landed.settings)
     statistics = video_statistics(landed.stat_responses)
-    if cursors is None:
-        cursors = run_cursors(landed.runs, raw)
+    cursors = run_cursors_from_batches(landed.runs, batches)
     return assemble_batches(records, resolved, statistics, cursors)
 
 
-def fetch_batch(spark: SparkSession, landed: Landed, raw: DataFrame, stage_dir: str,
+def fetch_batch(spark: SparkSession, landed: Landed, batches: DataFrame, stage_dir: str,
                 only_new: bool = False) -> DataFrame:
     """Build every landed run's batch and stage it (one JSON-lines folder per batch).
 
     The stage is written before anything reaches raw, so the cursor cannot
     move under the fetch.  Returns the staged rows read back.
     """
-    stage_write(fetched_rows(landed, raw, only_new=only_new), stage_dir)
+    stage_write(fetched_rows(landed, batches, only_new=only_new), stage_dir)
     return stage_read(spark, stage_dir)
-
-
-

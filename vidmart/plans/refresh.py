@@ -13,7 +13,7 @@ from vidmart.plans.fetch import fetched_rows
 from vidmart.schemas import CLEAN_COLUMNS
 from vidmart.plans.landed import Landed
 from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
-from vidmart.sources.lake import clean_write, raw_append, read_clean, read_raw
+from vidmart.sources.lake import clean_write, raw_append, read_batches, read_clean, read_raw
 from vidmart.sources.stage import stage_folder_lines, stage_write
 from vidmart.streaming.drain import drain_stage, stage_line_stream
 
@@ -96,8 +96,7 @@ def refresh_analytics(spark: SparkSession, landed: Landed, stage_lines_path: str
     5. rebuild the four marts.
     A second refresh with no new landed or staged input changes no mart.
     """
-    raw = read_raw(spark, layout.raw)
-    stage_write(fetched_rows(landed, raw, only_new=True), layout.stage)
+    stage_write(fetched_rows(landed, read_batches(spark, layout.raw), only_new=True), layout.stage)
     pending = stage_line_stream(spark, stage_lines_path).unionByName(
         stage_folder_lines(spark, layout.stage, streaming=True))
     drain_stage(spark, pending, layout.raw, layout.quarantine, layout.drain_checkpoint)

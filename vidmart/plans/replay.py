@@ -25,7 +25,7 @@ from vidmart.operators.clean import conform_raw
 from vidmart.operators.keywords import resolve_keywords
 from vidmart.operators.running import max_before
 from vidmart.plans.landed import Landed
-from vidmart.sources.lake import raw_append, read_raw
+from vidmart.sources.lake import raw_append, read_batches
 from vidmart.sources.stage import stage_read, stage_write
 
 
@@ -37,9 +37,9 @@ def _candidates(landed: Landed):
     return runs, records, resolved, statistics
 
 
-def _latest_time(raw: DataFrame):
-    """The latest published_at of a raw table, as one scalar (None when empty)."""
-    return raw.agg(F.max("published_at")).first()[0]
+def _latest_time(batches: DataFrame):
+    """The latest publication time in raw, from its per-batch table, as one scalar (None when empty)."""
+    return batches.agg(F.max("max_published_at")).first()[0]
 
 
 def replay_cursors(landed: Landed, start_time) -> DataFrame:
@@ -53,10 +53,10 @@ def replay_cursors(landed: Landed, start_time) -> DataFrame:
             .select("batch_id", F.greatest(F.lit(start_time).cast("timestamp"), F.col("_prior")).alias("cursor")))
 
 
-def replay_batches(landed: Landed, raw: DataFrame) -> DataFrame | None:
+def replay_batches(landed: Landed, batches: DataFrame) -> DataFrame | None:
     """All replayed batches in closed form, or None when the closed form does not apply."""
     runs, records, resolved, statistics = _candidates(landed)
-    start_time = _latest_time(raw)
+    start_time = _latest_time(batches)
     if start_time is None:
         return None
     cursors = replay_cursors(landed, start_time).persist()
@@ -84,7 +84,7 @@ def replay_sequential(spark: SparkSession, landed: Landed, raw_dir: str, stage_d
     order = [r.batch_id for r in runs.select("batch_id", "started_at")
              .orderBy("started_at", "batch_id").toLocalIterator()]
     for batch_id in order:
-        start_time = _latest_time(read_raw(spark, raw_dir))
+        start_time = _latest_time(read_batches(spark, raw_dir))
         run = runs.where(F.col("batch_id") == batch_id)
         cursor = run.select("batch_id", F.coalesce(
             F.lit(start_time).cast("timestamp"),
@@ -97,8 +97,7 @@ def replay_sequential(spark: SparkSession, landed: Landed, raw_dir: str, stage_d
 
 def replay_landed_runs(spark: SparkSession, landed: Landed, raw_dir: str, stage_dir: str) -> DataFrame:
     """Replay every landed run onto the raw table at ``raw_dir``; returns the appended batches."""
-    raw = read_raw(spark, raw_dir)
-    batches = replay_batches(landed, raw)
+    batches = replay_batches(landed, read_batches(spark, raw_dir))
     if batches is None:
         replay_sequential(spark, landed, raw_dir, stage_dir)
     else:

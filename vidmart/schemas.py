@@ -28,6 +28,9 @@ RAW = _schema(
 )
 RAW_COLUMNS = RAW.fieldNames()
 
+# Per-batch side table of the raw table.
+BATCHES = _schema(("batch_id", L), ("max_published_at", TS), ("rows", L))
+
 # Order in which drained and appended rows are reported.
 APPENDED_COLUMNS = [
     "batch_id", "ingest_seq", "video_id", "title", "description", "published_at",

@@ -12,17 +12,42 @@ sorted by channel so that channel filters skip row groups.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vidmart.schemas import CLEAN, CLEAN_COLUMNS, RAW, RAW_COLUMNS
+from vidmart.schemas import BATCHES, CLEAN, CLEAN_COLUMNS, RAW, RAW_COLUMNS
 from vidmart.sources.landed import table_scan
 
 
+def batches_dir(raw_dir: str) -> str:
+    """The raw table's per-batch side table: one row per appended chunk of a batch."""
+    return raw_dir.rstrip("/") + "_batches"
+
+
+def batch_maxima(raw: DataFrame) -> DataFrame:
+    """(batch_id, max_published_at, rows) of a raw frame."""
+    return raw.groupBy("batch_id").agg(F.max("published_at").alias("max_published_at"),
+                                       F.count(F.lit(1)).alias("rows"))
+
+
 def raw_append(rows: DataFrame, raw_dir: str) -> None:
-    """Append rows to the raw table with no check against existing rows."""
-    (rows.select(*RAW_COLUMNS)
-     .hint("rebalance", "ingestion_date")
+    """Append rows to the raw table with no check against existing rows.
+
+    Each append also records its batches' latest publication time and row
+    count in the side table, so cursors and "already loaded" checks read a
+    table of one row per batch instead of scanning raw.
+    """
+    rows = rows.select(*RAW_COLUMNS)
+    (rows.hint("rebalance", "ingestion_date")
      .sortWithinPartitions("ingestion_date", "channel_id")
      .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
+    batch_maxima(rows).coalesce(1).write.mode("append").parquet(batches_dir(raw_dir))
+
+
+def read_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """(batch_id, max_published_at, rows) per batch present in the raw table."""
+    recorded = table_scan(spark, batches_dir(raw_dir), BATCHES)
+    return recorded.groupBy("batch_id").agg(F.max("max_published_at").alias("max_published_at"),
+                                            F.sum("rows").alias("rows"))
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
