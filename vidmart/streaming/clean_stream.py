@@ -24,15 +24,25 @@ from vidmart.sources.lake import clean_write, read_clean
 from vidmart.sources.landed import file_stream, path_exists
 
 
-def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str) -> None:
-    """Merge a set of raw rows into the clean table, rewriting only touched days."""
+def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
+                     track_moved_keys: bool = True) -> None:
+    """Merge a set of raw rows into the clean table, rewriting only touched days.
+
+    With ``track_moved_keys`` (the default) the days where the new rows' keys
+    currently live are touched too, which keeps the result exact when a
+    video's publication day changes between observations; finding them reads
+    the key columns of the whole clean table.  Without it only the new rows'
+    own days are read and rewritten, which is exact when videos keep their day.
+    """
     fresh = clean_videos(new_raw)
     if path_exists(spark, clean_dir):
         current = read_clean(spark, clean_dir)
-        keys = fresh.select("video_id", "keyword")
-        same_key = (current["video_id"] == keys["video_id"]) & current["keyword"].eqNullSafe(keys["keyword"])
-        key_days = current.join(keys, same_key, "left_semi").select("publish_date")
-        days = fresh.select("publish_date").unionByName(key_days).distinct()
+        days = fresh.select("publish_date")
+        if track_moved_keys:
+            keys = fresh.select("video_id", "keyword")
+            same_key = (current["video_id"] == keys["video_id"]) & current["keyword"].eqNullSafe(keys["keyword"])
+            days = days.unionByName(current.join(keys, same_key, "left_semi").select("publish_date"))
+        days = days.distinct()
         affected = current.join(days, "publish_date", "left_semi").select(*CLEAN_COLUMNS)
         merged = latest_per_key(affected.unionByName(fresh.select(*CLEAN_COLUMNS)),
                                 ["video_id", "keyword"]).select(*CLEAN_COLUMNS)
@@ -47,11 +57,12 @@ def raw_stream(spark: SparkSession, path: str, files_per_batch: int | None = Non
     return file_stream(spark, path, RAW, files_per_batch)
 
 
-def stream_clean(spark: SparkSession, raw: DataFrame, clean_dir: str, checkpoint_dir: str) -> None:
+def stream_clean(spark: SparkSession, raw: DataFrame, clean_dir: str, checkpoint_dir: str,
+                 track_moved_keys: bool = True) -> None:
     """Process every available raw micro-batch into the clean table, then stop."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_into_clean(spark, batch, clean_dir)
+        merge_into_clean(spark, batch, clean_dir, track_moved_keys)
 
     query = (raw.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint_dir)
