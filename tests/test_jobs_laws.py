@@ -20,7 +20,7 @@ from vidmart.plans import warehouse as warehouse_plan
 from vidmart.plans.landed import Landed
 from vidmart.sources import lake, stage
 from vidmart.sources.landed import landed_table
-from vidmart.streaming import clean_stream, drain
+from vidmart.streaming import clean_stream
 from tests.conftest import data_dir
 
 
