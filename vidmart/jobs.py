@@ -20,6 +20,7 @@ from vidmart.functions.text import normalize_text
 from vidmart.functions.times import format_utc
 from vidmart.operators import clean as clean_ops
 from vidmart.operators import ingest, keywords, marts, quality, star
+from vidmart.operators import growth
 from vidmart.operators.reach import approx_keyword_reach as _approx_keyword_reach
 from vidmart.plans import fetch as fetch_plan
 from vidmart.plans import refresh as refresh_plan
@@ -415,6 +416,11 @@ def video_count_by_day(spark, folder):
     return _published_mart(spark, folder, "video_count_by_day", [F.asc_nulls_first("publish_date")])
 
 
+def video_view_growth(spark, folder):
+    """Views gained by each video since the previous run that observed it."""
+    return growth.video_view_growth(_raw(spark, folder))
+
+
 def top_channels_from_raw(spark, folder):
     """Top channels by engagement straight from the raw observations (no writes):
     clean, star, then the engagement mart over the staged fact."""
