@@ -167,3 +167,11 @@ def test_jdbc_sink_appends_again(spark, folder):
     jdbc_sink(fact, url, "FACT", props)
     jdbc_sink(fact, url, "FACT", props)
     assert jdbc_table(spark, url, "FACT", props).count() == 2 * fact.count()
+
+
+def test_ensure_tables_follows_the_landed_folder(spark):
+    small = jobs.ensure_tables(spark, os.path.join(data_dir(), "sf0.001"))
+    larger = jobs.ensure_tables(spark, os.path.join(data_dir(), "sf0.01"))
+    count = lambda df: df.where("namespace = 'landing' AND table_name = 'video_observations'").first().row_count
+    assert count(small) < count(larger)
+    assert larger.where("namespace = 'warehouse'").count() == 4 and larger.where("namespace = 'marts'").count() == 4

@@ -53,14 +53,15 @@ def ensure_tables(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
 
 def register_landed(spark: SparkSession, folder: str, root: str,
                     namespace: str = "landing") -> list[tuple[str, str, str]]:
-    """Declare the landed input tables found in ``folder`` as external tables."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{root}/{namespace}'")
+    """Declare the landed input tables found in ``folder`` as external tables.
+
+    Landed tables always follow the folder given: an existing declaration is
+    re-pointed (its data is never touched).
+    """
     declared = []
-    for table, schema in schemas.LANDED.items():
+    for table in schemas.LANDED:
         location = f"{folder.rstrip('/')}/{table}.parquet"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({_ddl(schema)}) "
-            f"USING parquet LOCATION '{location}'")
+        publish_table(spark, root, namespace, table, location)
         declared.append((namespace, table, location))
     return declared
 
