@@ -133,3 +133,15 @@ def test_raw_append_records_batches(spark):
     got = sorted(tuple(r) for r in lake.read_batches(spark, raw_dir).collect())
     expected = sorted(tuple(r) for r in lake.batch_maxima(lake.read_raw(spark, raw_dir)).collect())
     assert got == expected and [r[2] for r in got] == [2, 2]
+
+
+def test_a_retried_micro_batch_with_finished_writes_is_skipped(spark):
+    src = _landed_lines(spark, [GOOD])
+    work = tempfile.mkdtemp(prefix="drain-")
+    raw, ckpt = os.path.join(work, "raw"), os.path.join(work, "ckpt")
+    # The writes of micro-batch 0 finished, but the stream's own commit did not
+    # (simulated by a marker without a stream checkpoint).
+    os.makedirs(os.path.join(ckpt, "sink-commits"))
+    open(os.path.join(ckpt, "sink-commits", "0"), "w").close()
+    drain.drain_stage(spark, drain.stage_line_stream(spark, src), raw, os.path.join(work, "q"), ckpt)
+    assert lake.read_raw(spark, raw).count() == 0
