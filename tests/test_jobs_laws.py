@@ -175,3 +175,22 @@ def test_ensure_tables_follows_the_landed_folder(spark):
     count = lambda df: df.where("namespace = 'landing' AND table_name = 'video_observations'").first().row_count
     assert count(small) < count(larger)
     assert larger.where("namespace = 'warehouse'").count() == 4 and larger.where("namespace = 'marts'").count() == 4
+
+
+def test_incremental_clean_equals_a_rebuild(spark, folder):
+    work = tempfile.mkdtemp(prefix="incr-")
+    raw_dir, clean_dir = os.path.join(work, "raw"), os.path.join(work, "clean")
+    raw = landed_table(spark, folder, "video_observations")
+    late = F.col("batch_id") >= 20
+    lake.raw_append(raw.where(~late), raw_dir)
+    refresh_plan.bring_clean_up_to_date(spark, raw_dir, clean_dir)
+    assert _rows(lake.read_clean(spark, clean_dir)) == _rows(clean_videos(lake.read_raw(spark, raw_dir)))
+    before = _listing(clean_dir)
+    lake.raw_append(raw.where(late), raw_dir)
+    lake.raw_append(stage.loadable_stage_rows(landed_table(spark, folder, "stage_lines")), raw_dir)
+    refresh_plan.bring_clean_up_to_date(spark, raw_dir, clean_dir)
+    assert _rows(lake.read_clean(spark, clean_dir)) == _rows(clean_videos(lake.read_raw(spark, raw_dir)))
+    # Nothing new: nothing rewritten.
+    settled = _listing(clean_dir)
+    refresh_plan.bring_clean_up_to_date(spark, raw_dir, clean_dir)
+    assert _listing(clean_dir) == settled and settled != before

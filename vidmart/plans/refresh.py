@@ -13,7 +13,10 @@ from vidmart.plans.fetch import fetched_rows
 from vidmart.schemas import CLEAN_COLUMNS
 from vidmart.plans.landed import Landed
 from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
-from vidmart.sources.lake import clean_write, raw_append, read_batches, read_clean, read_raw
+from vidmart.sources.lake import (clean_write, mark_applied, pending_appends, raw_append, read_batches,
+                                  read_clean, read_raw)
+from vidmart.session import shared_root
+from vidmart.sources.landed import path_exists
 from vidmart.sources.stage import stage_folder_lines, stage_write
 from vidmart.streaming.drain import drain_stage, stage_line_stream
 
@@ -24,32 +27,55 @@ def touched_days(new_rows: DataFrame) -> DataFrame:
             .select(F.to_date("published_at").alias("publish_date")).distinct())
 
 
-def refresh_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, new_rows: DataFrame) -> DataFrame:
-    """Recompute and replace only the clean days touched by ``new_rows``.
+def replace_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, days: DataFrame) -> None:
+    """Recompute and replace the clean partitions of ``days`` (a frame of ``publish_date``).
 
-    ``new_rows`` must already be in raw.  Raw is partitioned by publication day,
-    so the recomputation reads only the touched days' raw partitions (the day
-    set prunes the scan at run time).  Other clean partitions are not
-    rewritten.  Exact when each video keeps one publication day.  Returns the
-    replaced days of the clean table.
+    Raw is partitioned by publication day, so the recomputation reads only
+    those days' raw partitions (the day set prunes the scan at run time), plus
+    rows landed without a partition value.  Other clean partitions are not
+    rewritten.  Exact when each video keeps one publication day.
     """
-    days = touched_days(new_rows).persist()
+    days = days.select("publish_date").distinct().persist()
     day_text = days.select(F.date_format("publish_date", "yyyy-MM-dd").alias("ingestion_date"))
     raw = read_raw(spark, raw_dir)
-    # Rows of the touched day partitions, plus rows landed without a partition
-    # value; both are then kept only when their publication day is touched.
     in_days = raw.join(day_text, "ingestion_date", "left_semi").select(*raw.columns)
     unplaced = raw.where(F.col("ingestion_date").isNull())
     affected_raw = (in_days.unionByName(unplaced)
                     .join(days.select(F.col("publish_date").alias("_day")),
                           F.to_date("published_at") == F.col("_day"), "left_semi"))
-    refreshed = clean_videos(affected_raw)
-    clean_write(refreshed, clean_dir, replace_days_only=True)
+    clean_write(clean_videos(affected_raw), clean_dir, replace_days_only=True)
     days.unpersist()
+
+
+def refresh_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, new_rows: DataFrame) -> DataFrame:
+    """Recompute and replace only the clean days touched by ``new_rows`` (already in raw).
+
+    Returns the replaced days of the clean table.
+    """
+    replace_clean_days(spark, raw_dir, clean_dir, touched_days(new_rows))
     return (read_clean(spark, clean_dir).join(touched_days(new_rows), "publish_date", "left_semi")
             .select(*CLEAN_COLUMNS))
 
 
+def bring_clean_up_to_date(spark: SparkSession, raw_dir: str, clean_dir: str) -> None:
+    """Make the clean table reflect every raw append.
+
+    The first time the whole table is built; afterwards only the publication
+    days touched by appends not yet reflected are recomputed.  The pending
+    appends are fixed (checkpointed) before the work, so appends that land
+    meanwhile are left for the next call.
+    """
+    shared_root(spark)
+    pending = pending_appends(spark, raw_dir, clean_dir).checkpoint(eager=True)
+    if not path_exists(spark, clean_dir):
+        clean_write(clean_videos(read_raw(spark, raw_dir)), clean_dir, replace_days_only=False)
+    else:
+        days = pending.where(F.col("publish_day").isNotNull()).select(F.col("publish_day").alias("publish_date"))
+        if days.limit(1).count():
+            replace_clean_days(spark, raw_dir, clean_dir, days)
+    mark_applied(pending, clean_dir)
+
+
 @dataclass
 class RefreshLayout:
     """Where a refresh keeps its tables, all under one root folder."""
@@ -91,7 +117,8 @@ def refresh_analytics(spark: SparkSession, landed: Landed, stage_lines_path: str
 
     1. fetch landed runs not yet in raw (cursors from raw as it stands) and stage them;
     2. drain every pending stage batch (landed stage lines and staged folders) into raw;
-    3. rebuild clean (full overwrite, partitioned by publish_date);
+    3. bring clean up to date (built in full the first time, then only the
+       publication days touched since; partitioned by publish_date);
     4. rebuild, validate and replace the star;
     5. rebuild the four marts.
     A second refresh with no new landed or staged input changes no mart.
@@ -100,13 +127,9 @@ def refresh_analytics(spark: SparkSession, landed: Landed, stage_lines_path: str
     pending = stage_line_stream(spark, stage_lines_path).unionByName(
         stage_folder_lines(spark, layout.stage, streaming=True))
     drain_stage(spark, pending, layout.raw, layout.quarantine, layout.drain_checkpoint)
-    clean_write(clean_videos(read_raw(spark, layout.raw)), layout.clean, replace_days_only=False)
+    bring_clean_up_to_date(spark, layout.raw, layout.clean)
     reload_warehouse(spark, read_clean(spark, layout.clean), layout.warehouse)
     publish_marts(spark, read_star(spark, layout.warehouse), layout.marts, k)
     return (read_mart(spark, layout.marts, "top_channels_by_engagement")
             .orderBy(F.desc("total_engagement"), F.asc("channel_id"), F.asc_nulls_first("channel_name")))
 
-
-def seed_raw(rows: DataFrame, raw_dir: str) -> None:
-    """Load an existing raw history into a new raw table."""
-    raw_append(rows, raw_dir)

@@ -28,8 +28,10 @@ RAW = _schema(
 )
 RAW_COLUMNS = RAW.fieldNames()
 
-# Per-batch side table of the raw table.
-BATCHES = _schema(("batch_id", L), ("max_published_at", TS), ("rows", L))
+# Side table of the raw table: one row per (append, batch, publication day).
+BATCHES = _schema(("append_id", S), ("batch_id", L), ("publish_day", D), ("max_published_at", TS), ("rows", L))
+# Appends already reflected in the clean table.
+APPLIED = _schema(("append_id", S))
 
 # Order in which drained and appended rows are reported.
 APPENDED_COLUMNS = [

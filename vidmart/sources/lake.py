@@ -11,43 +11,73 @@ sorted by channel so that channel filters skip row groups.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.schemas import BATCHES, CLEAN, CLEAN_COLUMNS, RAW, RAW_COLUMNS
+from vidmart.schemas import APPLIED, BATCHES, CLEAN, CLEAN_COLUMNS, RAW, RAW_COLUMNS
 from vidmart.sources.landed import table_scan
 
 
 def batches_dir(raw_dir: str) -> str:
-    """The raw table's per-batch side table: one row per appended chunk of a batch."""
+    """The raw table's side table: one row per (append, batch, publication day)."""
     return raw_dir.rstrip("/") + "_batches"
 
 
+def applied_dir(clean_dir: str) -> str:
+    """The clean table's log of raw appends already reflected in it."""
+    return clean_dir.rstrip("/") + "_applied"
+
+
 def batch_maxima(raw: DataFrame) -> DataFrame:
     """(batch_id, max_published_at, rows) of a raw frame."""
     return raw.groupBy("batch_id").agg(F.max("published_at").alias("max_published_at"),
                                        F.count(F.lit(1)).alias("rows"))
 
 
-def raw_append(rows: DataFrame, raw_dir: str) -> None:
+def raw_append(rows: DataFrame, raw_dir: str) -> str:
     """Append rows to the raw table with no check against existing rows.
 
-    Each append also records its batches' latest publication time and row
-    count in the side table, so cursors and "already loaded" checks read a
-    table of one row per batch instead of scanning raw.
+    Each append also records, per batch and publication day, the latest
+    publication time and the row count in the side table, under a new append
+    id (returned).  Cursors and "already loaded" checks read that small table
+    instead of scanning raw, and the clean table uses it to find the days
+    touched since it was last brought up to date.
     """
+    append_id = uuid.uuid4().hex
     rows = rows.select(*RAW_COLUMNS)
     (rows.hint("rebalance", "ingestion_date")
      .sortWithinPartitions("ingestion_date", "channel_id")
      .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
-    batch_maxima(rows).coalesce(1).write.mode("append").parquet(batches_dir(raw_dir))
+    (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
+     .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
+     .select(F.lit(append_id).alias("append_id"), "batch_id", "publish_day", "max_published_at", "rows")
+     .coalesce(1).write.mode("append").parquet(batches_dir(raw_dir)))
+    return append_id
+
+
+def read_appends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The side table: (append_id, batch_id, publish_day, max_published_at, rows)."""
+    return table_scan(spark, batches_dir(raw_dir), BATCHES)
 
 
 def read_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """(batch_id, max_published_at, rows) per batch present in the raw table."""
-    recorded = table_scan(spark, batches_dir(raw_dir), BATCHES)
-    return recorded.groupBy("batch_id").agg(F.max("max_published_at").alias("max_published_at"),
-                                            F.sum("rows").alias("rows"))
+    return read_appends(spark, raw_dir).groupBy("batch_id").agg(
+        F.max("max_published_at").alias("max_published_at"), F.sum("rows").alias("rows"))
+
+
+def pending_appends(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
+    """Side-table rows of raw appends not yet reflected in the clean table."""
+    applied = table_scan(spark, applied_dir(clean_dir), APPLIED)
+    return read_appends(spark, raw_dir).join(applied, "append_id", "left_anti")
+
+
+def mark_applied(appends: DataFrame, clean_dir: str) -> None:
+    """Record raw appends as reflected in the clean table."""
+    (appends.select("append_id").distinct().coalesce(1)
+     .write.mode("append").parquet(applied_dir(clean_dir)))
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
