@@ -79,10 +79,12 @@ def clean_videos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_incomplete(spark, folder):
+    """Raw observations whose required text and time fields are all present (identity columns)."""
     return clean_ops.drop_incomplete(_raw(spark, folder)).select("batch_id", "ingest_seq", "video_id", "keyword")
 
 
 def valid_metrics(spark, folder):
+    """Raw observations whose counters are each null or non-negative."""
     return clean_ops.valid_metrics(_raw(spark, folder)).select("batch_id", "ingest_seq", *schemas.COUNTERS)
 
 
@@ -130,60 +132,74 @@ def stream_clean(spark, folder):
 # Star schema.
 
 def dim_channel(spark, folder):
+    """Channel dimension over the cleaned raw table: the newest name per channel."""
     return star.dim_channel(_clean(spark, folder))
 
 
 def dim_keyword(spark, folder):
+    """Keyword dimension over the cleaned raw table: every distinct non-null keyword."""
     return star.dim_keyword(_clean(spark, folder))
 
 
 def fact_video(spark, folder):
+    """Video fact over the cleaned raw table: one row per video from its latest observation."""
     return star.fact_video(_clean(spark, folder))
 
 
 def bridge_video_keyword(spark, folder):
+    """Video-keyword pairs of the cleaned raw table."""
     return star.bridge_video_keyword(_clean(spark, folder))
 
 
 def channel_renames(spark, folder):
+    """Channels seen under two or more titles in the cleaned raw table, with the newest title."""
     return quality.channel_renames(_clean(spark, folder))
 
 
 def raw_quality_report(spark, folder):
+    """Accounting of every raw row: copies, incomplete, negative, superseded and kept."""
     return quality.raw_quality_report(_raw(spark, folder))
 
 
 def replayed_batches(spark, folder):
+    """Batches appended to raw more than once."""
     return quality.replayed_batches(_raw(spark, folder))
 
 
 def approx_keyword_reach(spark, folder):
+    """Estimated distinct videos per keyword over the whole raw history (HLL sketches)."""
     return _approx_keyword_reach(_raw(spark, folder))
 
 
 def dedup_batch(spark, folder):
+    """Per batch, the last observation of each video and keyword (null and '' merged)."""
     return ingest.dedup_batch(_raw(spark, folder)).select("batch_id", "ingest_seq", "video_id", "keyword")
 
 
 def top_per_keyword(spark, folder):
+    """The 100 most viewed results per batch and keyword."""
     return ingest.top_per_keyword(_raw(spark, folder), "views", 100)
 
 
 def high_watermark(spark, folder):
+    """The next fetch cursor: latest publication time in raw, else a lookback from the end of history."""
     return ingest.high_watermark(_raw(spark, folder), WATERMARK_NOW, WATERMARK_LOOKBACK_DAYS)
 
 
 # Keywords.
 
 def feed_keywords(spark, folder):
+    """Kept item titles of every landed trend feed, in document order."""
     return keywords.feed_keywords(_table(spark, folder, "trend_feeds"))
 
 
 def manual_keywords(spark, folder):
+    """Each region's fallback keyword list, split, stripped and deduplicated in order."""
     return keywords.manual_keywords(_table(spark, folder, "keyword_settings"))
 
 
 def resolve_keywords(spark, folder):
+    """Each run's ordered search keywords (feed when usable, else the manual list)."""
     landed = _landed(spark, folder)
     return keywords.resolve_keywords(landed.runs, landed.feeds, landed.settings)
 
@@ -191,11 +207,13 @@ def resolve_keywords(spark, folder):
 # Search and statistics.
 
 def capped_search_pages(spark, folder):
+    """The search pages each run would really have fetched."""
     landed = _landed(spark, folder)
     return ingest.capped_search_pages(landed.search_pages, landed.runs)
 
 
 def search_items(spark, folder):
+    """Every item of every landed search page, fields as delivered."""
     return ingest.search_items(_table(spark, folder, "search_pages"))
 
 
@@ -204,35 +222,42 @@ def _records(landed: Landed) -> DataFrame:
 
 
 def video_records(spark, folder):
+    """Items of fetched pages as observation records (lenient time parsing)."""
     return _records(_landed(spark, folder))
 
 
 def video_statistics(spark, folder):
+    """Counters per run, keyword and video from the landed statistics responses."""
     return ingest.video_statistics(_table(spark, folder, "stat_responses"))
 
 
 def attach_statistics(spark, folder):
+    """Each fetched record with its run and keyword's counters."""
     landed = _landed(spark, folder)
     return ingest.attach_statistics(_records(landed), ingest.video_statistics(landed.stat_responses))
 
 
 def keyword_fanout(spark, folder):
+    """Fetched records of each run's resolved keywords, with the keyword's rank."""
     landed = _landed(spark, folder)
     resolved = keywords.resolve_keywords(landed.runs, landed.feeds, landed.settings)
     return ingest.keyword_fanout(_records(landed), resolved)
 
 
 def run_cursors(spark, folder):
+    """Each run's publication-time cursor from the raw rows of earlier runs."""
     return ingest.run_cursors(_table(spark, folder, "fetch_runs"), _raw(spark, folder))
 
 
 def format_cursor(spark, folder):
+    """Each run's cursor as search-service text (Z) and stage text (+00:00)."""
     cursors = run_cursors(spark, folder)
     return cursors.select("batch_id", format_utc("cursor", zulu=True).alias("zulu_text"),
                           format_utc("cursor", zulu=False).alias("stage_text"))
 
 
 def late_search_items(spark, folder):
+    """Fetched records older than their run's cursor (late data)."""
     landed = _landed(spark, folder)
     cursors = ingest.run_cursors(landed.runs, _raw(spark, folder))
     return ingest.late_search_items(_records(landed), cursors)
@@ -265,6 +290,7 @@ def stage_roundtrip(spark, folder):
 
 
 def stage_line_errors(spark, folder):
+    """Landed stage lines that cannot become raw rows, with the reason."""
     return stage.stage_line_errors(_table(spark, folder, "stage_lines"))
 
 
@@ -295,10 +321,12 @@ def drain_stage_strict(spark, folder):
 # Warehouse.
 
 def key_violations(spark, folder):
+    """Duplicate keys and required-column nulls of the landed warehouse tables."""
     return quality.key_violations(_warehouse(spark, folder))
 
 
 def foreign_key_violations(spark, folder):
+    """Orphan references of the landed warehouse tables."""
     return quality.foreign_key_violations(_warehouse(spark, folder))
 
 
@@ -361,30 +389,36 @@ def ensure_tables(spark, folder):
 # Marts over the warehouse tables.
 
 def stg_fact_video(spark, folder):
+    """The landed fact table with null counters read as zero."""
     return marts.stg_fact_video(_table(spark, folder, "wh_videos"))
 
 
 def videos_with_channel(spark, folder):
+    """Every landed fact row with its channel name, unknown channels kept."""
     wh = _warehouse(spark, folder)
     return marts.videos_with_channel(wh["fact_video"], wh["dim_channel"])
 
 
 def channel_videos(spark, folder):
+    """Landed fact rows paired with their channel rows, unknown channels dropped."""
     wh = _warehouse(spark, folder)
     return marts.channel_videos(wh["fact_video"], wh["dim_channel"])
 
 
 def keyword_videos(spark, folder):
+    """Landed bridge rows paired with their video's counters."""
     wh = _warehouse(spark, folder)
     return marts.keyword_videos(wh["bridge_video_keyword"], wh["fact_video"])
 
 
 def channel_engagement(spark, folder):
+    """Engagement totals and video counts per channel of the landed warehouse."""
     wh = _warehouse(spark, folder)
     return marts.channel_engagement(wh["fact_video"], wh["dim_channel"])
 
 
 def keyword_totals(spark, folder):
+    """Distinct videos and counter sums per keyword of the landed warehouse."""
     wh = _warehouse(spark, folder)
     return marts.keyword_totals(wh["bridge_video_keyword"], wh["fact_video"])
 
@@ -398,21 +432,25 @@ def _published_mart(spark, folder, name: str, order) -> DataFrame:
 
 
 def top_videos_by_views(spark, folder):
+    """Publish the top-videos mart from the landed warehouse and read it back in order."""
     return _published_mart(spark, folder, "top_videos_by_views", [
         F.desc("views"), F.asc("video_id"), F.asc_nulls_first("channel_name"), F.asc_nulls_first("publish_date")])
 
 
 def top_channels_by_engagement(spark, folder):
+    """Publish the top-channels mart from the landed warehouse and read it back in order."""
     return _published_mart(spark, folder, "top_channels_by_engagement", [
         F.desc("total_engagement"), F.asc("channel_id"), F.asc_nulls_first("channel_name")])
 
 
 def top_keywords_by_total_views(spark, folder):
+    """Publish the top-keywords mart from the landed warehouse and read it back in order."""
     return _published_mart(spark, folder, "top_keywords_by_total_views", [
         F.desc("total_views"), F.asc_nulls_first("keyword_name")])
 
 
 def video_count_by_day(spark, folder):
+    """Publish the videos-per-day mart from the landed warehouse and read it back in order."""
     return _published_mart(spark, folder, "video_count_by_day", [F.asc_nulls_first("publish_date")])
 
 
