@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +47,17 @@ def raw_append(rows: DataFrame, raw_dir: str) -> str:
     touched since it was last brought up to date.
     """
     append_id = uuid.uuid4().hex
-    rows = rows.select(*RAW_COLUMNS)
-    (rows.hint("rebalance", "ingestion_date")
-     .sortWithinPartitions("ingestion_date", "channel_id")
-     .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
-    (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
-     .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
-     .select(F.lit(append_id).alias("append_id"), "batch_id", "publish_day", "max_published_at", "rows")
-     .coalesce(1).write.mode("append").parquet(batches_dir(raw_dir)))
+    rows = rows.select(*RAW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (rows.hint("rebalance", "ingestion_date")
+         .sortWithinPartitions("ingestion_date", "channel_id")
+         .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
+        (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
+         .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
+         .select(F.lit(append_id).alias("append_id"), "batch_id", "publish_day", "max_published_at", "rows")
+         .coalesce(1).write.mode("append").parquet(batches_dir(raw_dir)))
+    finally:
+        rows.unpersist()
     return append_id
 
 
