@@ -26,7 +26,6 @@ DEFAULT_MAX_PAGES = 4
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 PAGE_KEY = ["batch_id", "keyword", "page_no"]
 ITEM_KEY = ["batch_id", "keyword", "page_no", "item_pos"]
-RECORD_TEXT = ["title", "description", "channel_id", "channel_title"]
 
 
 # Search pages.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vidmart.schemas import COUNTERS
 
-FACT_COLUMNS = ["video_id", "channel_id", "publish_date", "views", "likes", "comments"]
 
 
 # Staging views.

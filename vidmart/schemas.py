@@ -130,6 +130,3 @@ STAGE_LINE_JSON = (
     "channel_title STRING, views BIGINT, likes BIGINT, comments BIGINT, keyword STRING, "
     "batch_id BIGINT, ingest_seq BIGINT, _corrupt_record STRING"
 )
-
-# Data-quality report rows.
-VIOLATIONS = _schema(("table_name", S), ("rule", S), ("violations", L))
