@@ -194,3 +194,20 @@ def test_incremental_clean_equals_a_rebuild(spark, folder):
     settled = _listing(clean_dir)
     refresh_plan.bring_clean_up_to_date(spark, raw_dir, clean_dir)
     assert _listing(clean_dir) == settled and settled != before
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_refresh_equals_the_lazy_composition(spark, sf):
+    from vidmart.operators.clean import conform_raw
+    from vidmart.operators.marts import top_channels_by_engagement
+    from vidmart.operators.star import dim_channel
+    from vidmart.plans.fetch import fetched_rows
+    landed_folder = os.path.join(data_dir(), sf)
+    raw = landed_table(spark, landed_folder, "video_observations")
+    fetched = fetched_rows(Landed.read(spark, landed_folder), lake.batch_maxima(raw))
+    new_raw = (raw.unionByName(stage.loadable_stage_rows(landed_table(spark, landed_folder, "stage_lines"))
+                               .select(*schemas.RAW_COLUMNS))
+               .unionByName(conform_raw(fetched)))
+    clean = clean_videos(new_raw)
+    expected = [tuple(r) for r in top_channels_by_engagement(fact_video(clean), dim_channel(clean)).collect()]
+    assert [tuple(r) for r in jobs.refresh_analytics(spark, landed_folder).collect()] == expected
