@@ -40,7 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"vidmart-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"vidmart-{args.job}")
+             .config("spark.ui.enabled", "false")
+             .getOrCreate())
     use_utc(spark)
     if args.job == "refresh":
         if not args.root:
