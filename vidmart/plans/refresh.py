@@ -13,7 +13,7 @@ from vidmart.plans.fetch import fetched_rows
 from vidmart.schemas import CLEAN_COLUMNS
 from vidmart.plans.landed import Landed
 from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
-from vidmart.sources.lake import (clean_write, mark_applied, pending_appends, raw_append, read_batches,
+from vidmart.sources.lake import (clean_write, mark_applied, pending_appends, read_batches,
                                   read_clean, read_raw)
 from vidmart.session import shared_root
 from vidmart.sources.landed import path_exists

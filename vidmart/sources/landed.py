@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vidmart import schemas
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+from vidmart.sources import files
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster file system."""
-    return _exists(spark, path)
+    return files.exists(spark, path)
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,7 +20,7 @@ def table_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     An absent table is not an error: it reads as an empty frame of that schema,
     so downstream marts come out empty rather than failing.
     """
-    if not _exists(spark, path):
+    if not files.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -49,9 +43,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
-        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    if files.is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vidmart.schemas import APPENDED_COLUMNS, STAGE_LINES
 from vidmart.operators.clean import conform_raw
+from vidmart.sources import files
 from vidmart.sources.lake import raw_append
 from vidmart.sources.landed import file_stream
 from vidmart.sources.stage import parse_stage_lines
@@ -28,22 +29,6 @@ class StageValidationError(RuntimeError):
     """Raised in strict mode when a pending stage line cannot be loaded."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _marker_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return fs.exists(jpath)
-
-
-def _write_marker(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
-
-
 def stage_line_stream(spark: SparkSession, path: str) -> DataFrame:
     """Landed stage lines (batch_id, line_no, line) as a file stream."""
     return file_stream(spark, path, STAGE_LINES).select("batch_id", "line_no", "line")
@@ -60,7 +45,7 @@ def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_
 
     def load(batch: DataFrame, epoch: int) -> None:
         marker = f"{commits}/{epoch}"
-        if _marker_exists(spark, marker):
+        if files.exists(spark, marker):
             return
         parsed = parse_stage_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         if strict:
@@ -73,7 +58,7 @@ def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_
              .select(F.col("stage_batch_id").alias("batch_id"), "line_no", "reason", "line")
              .write.mode("append").parquet(quarantine_dir))
         parsed.unpersist()
-        _write_marker(spark, marker)
+        files.touch(spark, marker)
 
     query = (lines.writeStream
              .foreachBatch(load)
