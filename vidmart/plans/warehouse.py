@@ -16,10 +16,10 @@ from vidmart import schemas
 from vidmart.operators.marts import build_marts, staging_views
 from vidmart.operators.quality import star_violations
 from vidmart.operators.star import build_star
-from vidmart.sources.landed import table_scan
 from vidmart.session import catalog_root
 from vidmart.sources.catalog import publish_table
 from vidmart.sources.lake import write_table
+from vidmart.sources.landed import table_scan
 
 STAR_INPUT = ["video_id", "keyword", "channel_id", "channel_title", "publish_date",
               "views", "likes", "comments", "batch_id", "ingest_seq"]
@@ -30,6 +30,7 @@ class WarehouseValidationError(RuntimeError):
 
 
 def read_star(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
+    """The four warehouse tables under ``warehouse_dir`` (absent ones read as empty)."""
     return {name: table_scan(spark, f"{warehouse_dir}/{name}", schema)
             for name, schema in schemas.STAR.items()}
 
@@ -80,4 +81,5 @@ def publish_mart(spark: SparkSession, mart: DataFrame, marts_dir: str, name: str
 
 
 def read_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
+    """One published mart table under ``marts_dir``."""
     return table_scan(spark, f"{marts_dir}/{name}", schemas.MARTS[name])
