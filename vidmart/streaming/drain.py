@@ -17,8 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.schemas import APPENDED_COLUMNS, STAGE_LINES
 from vidmart.operators.clean import conform_raw
+from vidmart.schemas import APPENDED_COLUMNS, STAGE_LINES
 from vidmart.sources import files
 from vidmart.sources.lake import raw_append
 from vidmart.sources.landed import file_stream
@@ -48,16 +48,16 @@ def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_
         if files.exists(spark, marker):
             return
         parsed = parse_stage_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        if strict:
-            bad = parsed.where(F.col("reason").isNotNull()).limit(1).count()
-            if bad:
+        try:
+            if strict and parsed.where(F.col("reason").isNotNull()).limit(1).count():
                 raise StageValidationError("stage holds lines that cannot be loaded; nothing appended")
-        raw_append(conform_raw(parsed.where(F.col("reason").isNull()).select(*APPENDED_COLUMNS)), raw_dir)
-        if not strict:
-            (parsed.where(F.col("reason").isNotNull())
-             .select(F.col("stage_batch_id").alias("batch_id"), "line_no", "reason", "line")
-             .write.mode("append").parquet(quarantine_dir))
-        parsed.unpersist()
+            raw_append(conform_raw(parsed.where(F.col("reason").isNull()).select(*APPENDED_COLUMNS)), raw_dir)
+            if not strict:
+                (parsed.where(F.col("reason").isNotNull())
+                 .select(F.col("stage_batch_id").alias("batch_id"), "line_no", "reason", "line")
+                 .write.mode("append").parquet(quarantine_dir))
+        finally:
+            parsed.unpersist()
         files.touch(spark, marker)
 
     query = (lines.writeStream
