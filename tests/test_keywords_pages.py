@@ -138,3 +138,20 @@ def test_dedup_clean_keeps_null_and_empty_keywords_apart(spark):
                                  "video_id string, keyword string, batch_id bigint, ingest_seq bigint, views bigint")
     got = {r.keyword: r.views for r in dedup_clean(rows).collect()}
     assert got == {"": 20, None: 30}
+
+
+def test_only_items_directly_under_the_channel_count(spark):
+    # Made-up feed with an item nested inside another element.
+    payload = ("<rss><channel><item><title>top</title></item>"
+               "<section><item><title>nested</title></item></section></channel></rss>")
+    feeds = spark.createDataFrame([(1, "US", T0, payload)], schemas.TREND_FEEDS)
+    assert [r.keyword for r in feed_keywords(feeds).collect()] == ["top"]
+
+
+def test_strict_records_fail_on_an_unreadable_time(spark):
+    import pytest
+    items = [_item("v1"), _item("v2", published="not reported")]
+    df = spark.createDataFrame([(1, "k", 0, T0, _page(None, items))], schemas.SEARCH_PAGES)
+    runs = _runs(spark, [(1, "US", "manual", 10)])
+    with pytest.raises(Exception, match="unreadable publishedAt"):
+        video_records(df, runs, strict=True).collect()
