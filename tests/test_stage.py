@@ -145,3 +145,16 @@ def test_a_retried_micro_batch_with_finished_writes_is_skipped(spark):
     open(os.path.join(ckpt, "sink-commits", "0"), "w").close()
     drain.drain_stage(spark, drain.stage_line_stream(spark, src), raw, os.path.join(work, "q"), ckpt)
     assert lake.read_raw(spark, raw).count() == 0
+
+
+def test_drain_in_bounded_micro_batches(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    src = os.path.join(folder, "pending")
+    for seq in (3, 4, 5):
+        _lines(spark, [GOOD.replace('"ingest_seq": 3', f'"ingest_seq": {seq}')]).coalesce(1) \
+            .write.mode("append").parquet(src)
+    work = tempfile.mkdtemp(prefix="drain-")
+    drain.drain_stage(spark, drain.stage_line_stream(spark, src, files_per_batch=1), os.path.join(work, "raw"),
+                      os.path.join(work, "q"), os.path.join(work, "ckpt"))
+    assert sorted(r.ingest_seq for r in lake.read_raw(spark, os.path.join(work, "raw")).collect()) == [3, 4, 5]
+    assert len(os.listdir(os.path.join(work, "ckpt", "sink-commits"))) == 3

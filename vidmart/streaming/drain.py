@@ -29,9 +29,14 @@ class StageValidationError(RuntimeError):
     """Raised in strict mode when a pending stage line cannot be loaded."""
 
 
-def stage_line_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Landed stage lines (batch_id, line_no, line) as a file stream."""
-    return file_stream(spark, path, STAGE_LINES).select("batch_id", "line_no", "line")
+def stage_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed stage lines (batch_id, line_no, line) as a file stream.
+
+    ``files_per_batch`` bounds each micro-batch, so a large backlog is drained
+    in steps; leave it unset for a strict drain, which must see every pending
+    line in one micro-batch to stay all-or-nothing.
+    """
+    return file_stream(spark, path, STAGE_LINES, files_per_batch).select("batch_id", "line_no", "line")
 
 
 def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_dir: str,
