@@ -211,3 +211,20 @@ def test_refresh_equals_the_lazy_composition(spark, sf):
     clean = clean_videos(new_raw)
     expected = [tuple(r) for r in top_channels_by_engagement(fact_video(clean), dim_channel(clean)).collect()]
     assert [tuple(r) for r in jobs.refresh_analytics(spark, landed_folder).collect()] == expected
+
+
+def test_stream_clean_moves_a_video_between_days(spark):
+    from tests.helpers import raw_frame, ts
+    work = tempfile.mkdtemp(prefix="move-")
+    src, clean_dir = os.path.join(work, "raw"), os.path.join(work, "clean")
+
+    def row(batch, day):
+        # Made-up observation whose publication day changes between runs.
+        return dict(batch_id=batch, ingest_seq=1, video_id="v", title="t", description="", channel_id="c",
+                    channel_title="C", views=1, likes=1, comments=1, keyword="k", published_at=ts(day))
+    raw_frame(spark, [row(1, "2025-01-01 10:00:00")]).coalesce(1).write.mode("append").parquet(src)
+    raw_frame(spark, [row(2, "2025-01-02 10:00:00")]).coalesce(1).write.mode("append").parquet(src)
+    clean_stream.stream_clean(spark, clean_stream.raw_stream(spark, src, files_per_batch=1), clean_dir,
+                              os.path.join(work, "ckpt"))
+    got = [(r.batch_id, r.publish_date.isoformat()) for r in lake.read_clean(spark, clean_dir).collect()]
+    assert got == [(2, "2025-01-02")]

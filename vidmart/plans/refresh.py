@@ -14,8 +14,8 @@ from vidmart.plans.landed import Landed
 from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
 from vidmart.schemas import CLEAN_COLUMNS
 from vidmart.session import shared_root
-from vidmart.sources.lake import (clean_write, mark_applied, pending_appends, read_batches,
-                                  read_clean, read_raw)
+from vidmart.sources.lake import (clean_write, clear_clean_days, emptied_days, mark_applied,
+                                  pending_appends, read_batches, read_clean, read_raw)
 from vidmart.sources.landed import path_exists
 from vidmart.sources.stage import stage_folder_lines, stage_write
 from vidmart.streaming.drain import drain_stage, stage_line_stream
@@ -33,7 +33,8 @@ def replace_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, days:
     Raw is partitioned by publication day, so the recomputation reads only
     those days' raw partitions (the day set prunes the scan at run time), plus
     rows landed without a partition value.  Other clean partitions are not
-    rewritten.  Exact when each video keeps one publication day.
+    rewritten, and a day left without rows is emptied.  Exact when each video
+    keeps one publication day.
     """
     days = days.select("publish_date").distinct().persist()
     day_text = days.select(F.date_format("publish_date", "yyyy-MM-dd").alias("ingestion_date"))
@@ -43,7 +44,10 @@ def replace_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, days:
     affected_raw = (in_days.unionByName(unplaced)
                     .join(days.select(F.col("publish_date").alias("_day")),
                           F.to_date("published_at") == F.col("_day"), "left_semi"))
-    clean_write(clean_videos(affected_raw), clean_dir, replace_days_only=True)
+    refreshed = clean_videos(affected_raw).persist()
+    clean_write(refreshed, clean_dir, replace_days_only=True)
+    clear_clean_days(spark, clean_dir, emptied_days(days, refreshed))
+    refreshed.unpersist()
     days.unpersist()
 
 

@@ -107,6 +107,36 @@ def clean_write(clean: DataFrame, clean_dir: str, replace_days_only: bool = True
     writer.partitionBy("publish_date").parquet(clean_dir)
 
 
+def clear_clean_days(spark: SparkSession, clean_dir: str, days: list) -> None:
+    """Empty the clean partitions of ``days`` (dates whose every row moved to another day).
+
+    A dynamic overwrite cannot empty a partition (it only replaces the days
+    present in its input), so each day is overwritten with no rows through a
+    static-partition ``INSERT OVERWRITE`` on a temporary catalog entry for the
+    table.  Dropping that entry leaves the data alone.
+    """
+    if not days:
+        return
+    name = f"vidmart_clean_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN.fields)
+    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet PARTITIONED BY (publish_date) "
+              f"LOCATION '{clean_dir}'")
+    try:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in CLEAN.fields if f.name != "publish_date")
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION (publish_date = DATE'{day.isoformat()}') "
+                      f"SELECT * FROM (SELECT {nothing}) WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def emptied_days(days: DataFrame, result: DataFrame) -> list:
+    """Days of ``days`` (a ``publish_date`` frame) with no row in ``result``; a short list."""
+    return [r.publish_date for r in days.select("publish_date").distinct()
+            .join(result.select("publish_date").distinct(), "publish_date", "left_anti").collect()]
+
+
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
     """The clean table with its declared column order (absent reads as empty)."""
     return table_scan(spark, clean_dir, CLEAN).select(*CLEAN_COLUMNS)

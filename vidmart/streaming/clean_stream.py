@@ -4,7 +4,8 @@ Each micro-batch is cleaned on its own (filters, latest per key, normalised
 text) and merged into the clean table day by day: the days it touches (its
 own publication days and the days where its keys currently live) are read,
 combined with the new rows, reduced to the latest row per (video_id, keyword)
-and written back with dynamic partition overwrite.  Untouched days are never
+and written back with dynamic partition overwrite; a touched day left without
+rows is emptied.  Untouched days are never
 rewritten, a row with a smaller (batch_id, ingest_seq) never replaces a
 greater one, and an invalid row never reaches the merge.  The merged days are
 checkpointed before the overwrite so the write never reads the files it
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vidmart.operators.clean import clean_videos
 from vidmart.operators.latest import latest_per_key
 from vidmart.schemas import CLEAN_COLUMNS, RAW
-from vidmart.sources.lake import clean_write, read_clean
+from vidmart.sources.lake import clean_write, clear_clean_days, emptied_days, read_clean
 from vidmart.sources.landed import file_stream, path_exists
 
 
@@ -47,9 +48,11 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
         merged = latest_per_key(affected.unionByName(fresh.select(*CLEAN_COLUMNS)),
                                 ["video_id", "keyword"]).select(*CLEAN_COLUMNS)
         merged = merged.checkpoint(eager=True)
+        emptied = emptied_days(days, merged)
     else:
-        merged = fresh
+        merged, emptied = fresh, []
     clean_write(merged, clean_dir, replace_days_only=True)
+    clear_clean_days(spark, clean_dir, emptied)
 
 
 def raw_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
