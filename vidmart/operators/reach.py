@@ -19,7 +19,7 @@ DEFAULT_LG_K = 14
 
 def keyword_reach_sketches(raw: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """(keyword, sketch) per distinct non-null keyword."""
-    return (raw.where(F.col("keyword").isNotNull() & F.col("video_id").isNotNull())
+    return (raw.where(F.col("keyword").isNotNull())
             .groupBy("keyword").agg(F.hll_sketch_agg("video_id", lg_k).alias("sketch")))
 
 
