@@ -228,3 +228,9 @@ def test_stream_clean_moves_a_video_between_days(spark):
                               os.path.join(work, "ckpt"))
     got = [(r.batch_id, r.publish_date.isoformat()) for r in lake.read_clean(spark, clean_dir).collect()]
     assert got == [(2, "2025-01-02")]
+
+
+def test_stored_reach_sketches_merge_to_the_full_estimate(spark, folder):
+    from vidmart.operators.reach import approx_keyword_reach, keyword_reach_by_day, merge_keyword_reach
+    raw = landed_table(spark, folder, "video_observations")
+    assert _rows(merge_keyword_reach(keyword_reach_by_day(raw))) == _rows(approx_keyword_reach(raw))

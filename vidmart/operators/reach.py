@@ -27,3 +27,16 @@ def approx_keyword_reach(raw: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """(keyword, approx_videos): estimated distinct video_id per non-null keyword."""
     return keyword_reach_sketches(raw, lg_k).select(
         "keyword", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_videos"))
+
+
+def keyword_reach_by_day(raw: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """(keyword, publish_day, sketch): per-day sketches that can be stored and merged later."""
+    return (raw.where(F.col("keyword").isNotNull())
+            .groupBy("keyword", F.to_date("published_at").alias("publish_day"))
+            .agg(F.hll_sketch_agg("video_id", lg_k).alias("sketch")))
+
+
+def merge_keyword_reach(sketches: DataFrame) -> DataFrame:
+    """(keyword, approx_videos) from stored per-day (or per-batch) sketches, without rescanning raw."""
+    return (sketches.groupBy("keyword").agg(F.hll_union_agg("sketch").alias("_merged"))
+            .select("keyword", F.hll_sketch_estimate("_merged").cast("bigint").alias("approx_videos")))
