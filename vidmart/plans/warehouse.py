@@ -75,6 +75,7 @@ def publish_marts(spark: SparkSession, star: dict[str, DataFrame], marts_dir: st
 def publish_mart(spark: SparkSession, mart: DataFrame, marts_dir: str, name: str) -> str:
     """Overwrite one mart's Parquet data and point ``marts.<name>`` at it."""
     path = f"{marts_dir}/{name}"
+    # Marts are small by construction (k rows, or one row per day): one file each.
     write_table(mart.coalesce(1), path)
     publish_table(spark, catalog_root(spark), "marts", name, path)
     return path

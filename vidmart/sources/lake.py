@@ -52,6 +52,7 @@ def raw_append(rows: DataFrame, raw_dir: str) -> str:
         (rows.hint("rebalance", "ingestion_date")
          .sortWithinPartitions("ingestion_date", "channel_id")
          .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
+        # One row per (batch, day) of this append: a handful of rows, written as one file.
         (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
          .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
          .select(F.lit(append_id).alias("append_id"), "batch_id", "publish_day", "max_published_at", "rows")
