@@ -14,7 +14,7 @@ WITH valid AS (
 SELECT video_id,
        trim(lower(regexp_replace(title, '[^a-zA-Z0-9\\]', '', 'g'))) AS title,
        trim(lower(regexp_replace(description, '[^a-zA-Z0-9\\]', '', 'g'))) AS description,
-       published_at,
+       published_at AT TIME ZONE 'UTC' AS published_at,
        CAST(published_at AT TIME ZONE 'UTC' AS DATE) AS publish_date,
        channel_id, channel_title, views, likes, comments, keyword, ingestion_date,
        batch_id, ingest_seq

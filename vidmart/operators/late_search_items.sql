@@ -45,6 +45,7 @@ WITH pages AS (
                   r.started_at - to_days(r.lookback_days)) AS cursor
   FROM fetch_runs r
 )
-SELECT r.batch_id, r.keyword, r.page_no, r.item_pos, r.video_id, r.published_at, c.cursor
+SELECT r.batch_id, r.keyword, r.page_no, r.item_pos, r.video_id,
+       r.published_at AT TIME ZONE 'UTC' AS published_at, c.cursor AT TIME ZONE 'UTC' AS cursor
 FROM valid_records r JOIN cursors c ON c.batch_id = r.batch_id
 WHERE r.published_at < c.cursor

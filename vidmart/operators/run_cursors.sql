@@ -5,5 +5,5 @@ WITH per_batch AS (
 SELECT r.batch_id,
        coalesce((SELECT max(p.m) FROM per_batch p JOIN fetch_runs e ON e.batch_id = p.batch_id
                  WHERE e.started_at < r.started_at),
-                r.started_at - to_days(r.lookback_days)) AS cursor
+                r.started_at - to_days(r.lookback_days)) AT TIME ZONE 'UTC' AS cursor
 FROM fetch_runs r
