@@ -263,6 +263,13 @@ def late_search_items(spark, folder):
     return ingest.late_search_items(_records(landed), cursors)
 
 
+def late_share_by_keyword(spark, folder):
+    """Per search keyword, the share of fetched results older than their run's cursor."""
+    landed = _landed(spark, folder)
+    cursors = ingest.run_cursors(landed.runs, _raw(spark, folder))
+    return ingest.late_share_by_keyword(_records(landed), cursors)
+
+
 def fetch_batch(spark, folder):
     """Build and stage the batch of every landed run; returns the staged rows."""
     out = run_folder(spark, "fetch")

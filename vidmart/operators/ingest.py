@@ -195,6 +195,18 @@ def late_search_items(records: DataFrame, cursors: DataFrame) -> DataFrame:
             .select(*ITEM_KEY, "video_id", "published_at", "cursor"))
 
 
+def late_share_by_keyword(records: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Per search keyword: fetched records of runs with a cursor, how many were late
+    (published before the cursor) and their share.  A high share means the
+    keyword's results are mostly old videos and the fetch cursor discards them."""
+    late = (F.col("published_at") < F.col("cursor")).cast("bigint")
+    return (records.join(cursors, "batch_id")
+            .groupBy("keyword")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum(late).alias("late_records"))
+            .select("keyword", "records", "late_records",
+                    (F.col("late_records") / F.col("records")).alias("late_share")))
+
+
 def published_after(records: DataFrame, cursors: DataFrame) -> DataFrame:
     """Records published at or after their run's cursor."""
     return (records.join(cursors, "batch_id")
