@@ -8,6 +8,8 @@ four tables and their checks are derived from that copy.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,13 @@ STAR_INPUT = ["video_id", "keyword", "channel_id", "channel_title", "publish_dat
               "views", "likes", "comments", "batch_id", "ingest_seq"]
 
 
+def in_parallel(task, items: list) -> list:
+    """Run ``task`` on each item from its own thread; Spark runs the resulting
+    jobs side by side, which keeps executors busy while small tables are written."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(task, items))
+
+
 class WarehouseValidationError(RuntimeError):
     """Raised when a rebuilt star has key or reference violations; nothing is replaced."""
 
@@ -47,9 +56,11 @@ def reload_warehouse(spark: SparkSession, clean: DataFrame, warehouse_dir: str)
         failing = star_violations(star).where(F.col("violations") != 0).limit(1).collect()
         if failing:
             raise WarehouseValidationError(f"star has violations, e.g. {failing[0].asDict()}")
-        for name, df in star.items():
-            write_table(df, f"{warehouse_dir}/{name}")
+        def replace(name: str) -> None:
+            write_table(star[name], f"{warehouse_dir}/{name}")
             publish_table(spark, catalog_root(spark), "warehouse", name, f"{warehouse_dir}/{name}")
+
+        in_parallel(replace, list(star))
     finally:
         for df in star.values():
             df.unpersist()
@@ -66,10 +77,8 @@ def publish_marts(spark: SparkSession, star: dict[str, DataFrame], marts_dir: st
     """
     for name, view in staging_views(star).items():
         view.createOrReplaceTempView(name)
-    paths = {}
-    for name, mart in build_marts(star, k).items():
-        paths[name] = publish_mart(spark, mart, marts_dir, name)
-    return paths
+    marts = build_marts(star, k)
+    return dict(zip(marts, in_parallel(lambda name: publish_mart(spark, marts[name], marts_dir, name), list(marts))))
 
 
 def publish_mart(spark: SparkSession, mart: DataFrame, marts_dir: str, name: str) -> str:
