@@ -54,8 +54,9 @@ def _python_clean(rows):
         key = (r["video_id"], r["keyword"])
         if key not in best or (best[key]["batch_id"], best[key]["ingest_seq"]) < (r["batch_id"], r["ingest_seq"]):
             best[key] = r
-    return sorted(((r["video_id"], "~null" if r["keyword"] is None else r["keyword"], _normalize(r["title"]), _normalize(r["description"]),
-                    r["batch_id"], r["ingest_seq"], r["views"]) for r in best.values()), key=repr)
+    return sorted(((r["video_id"], "~null" if r["keyword"] is None else r["keyword"], _normalize(r["title"]),
+                    _normalize(r["description"]), r["batch_id"], r["ingest_seq"], r["views"])
+                   for r in best.values()), key=repr)
 
 
 def _spark_clean(df):

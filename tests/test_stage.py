@@ -157,4 +157,5 @@ def test_drain_in_bounded_micro_batches(spark):
     drain.drain_stage(spark, drain.stage_line_stream(spark, src, files_per_batch=1), os.path.join(work, "raw"),
                       os.path.join(work, "q"), os.path.join(work, "ckpt"))
     assert sorted(r.ingest_seq for r in lake.read_raw(spark, os.path.join(work, "raw")).collect()) == [3, 4, 5]
-    assert sorted(p for p in os.listdir(os.path.join(work, "ckpt", "sink-commits")) if not p.startswith(".")) == ["0", "1", "2"]
+    commits = os.listdir(os.path.join(work, "ckpt", "sink-commits"))
+    assert sorted(p for p in commits if not p.startswith(".")) == ["0", "1", "2"]
