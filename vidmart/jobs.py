@@ -424,6 +424,11 @@ def channel_engagement(spark, folder):
     return marts.channel_engagement(wh["fact_video"], wh["dim_channel"])
 
 
+def channel_activity_by_day(spark, folder):
+    """Fact rows and views per channel and publication day of the landed warehouse."""
+    return marts.channel_activity_by_day(_table(spark, folder, "wh_videos"))
+
+
 def keyword_totals(spark, folder):
     """Distinct videos and counter sums per keyword of the landed warehouse."""
     wh = _warehouse(spark, folder)

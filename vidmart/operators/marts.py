@@ -96,6 +96,17 @@ def video_count_by_day(fact: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("publish_date")))
 
 
+def channel_activity_by_day(fact: DataFrame) -> DataFrame:
+    """Fact rows and views per (channel_id, publish_date): the daily mart by channel.
+
+    Null channels and days form their own groups; repeated fact rows count.
+    Partial aggregation before the shuffle keeps a hot channel cheap.
+    """
+    return (stg_fact_video(fact).groupBy("channel_id", "publish_date")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("video_count"),
+                 F.sum("views").cast("bigint").alias("total_views")))
+
+
 # Top-k marts.  Ties are broken by the key so the result is deterministic.
 
 def top_videos_by_views(fact: DataFrame, channels: DataFrame, k: int = 20) -> DataFrame:
