@@ -234,3 +234,12 @@ def test_stored_reach_sketches_merge_to_the_full_estimate(spark, folder):
     from vidmart.operators.reach import approx_keyword_reach, keyword_reach_by_day, merge_keyword_reach
     raw = landed_table(spark, folder, "video_observations")
     assert _rows(merge_keyword_reach(keyword_reach_by_day(raw))) == _rows(approx_keyword_reach(raw))
+
+
+def test_build_marts_publishes_the_mart_queries(spark, folder):
+    summary = {r.mart: r for r in jobs.build_marts(spark, folder).collect()}
+    assert set(summary) == set(schemas.MARTS)
+    for name in schemas.MARTS:
+        published = spark.table(f"marts.{name}")
+        assert _rows(published) == _rows(getattr(jobs, name)(spark, folder))
+        assert summary[name].row_count == published.count()

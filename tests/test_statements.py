@@ -10,7 +10,7 @@ from tests.compare import assert_same
 
 # Queries whose result order is part of their definition.
 ORDERED = {"top_videos_by_views", "top_channels_by_engagement", "top_keywords_by_total_views",
-           "video_count_by_day"}
+           "video_count_by_day", "top_channels_from_raw"}
 JOB_NAMES = {"normalize_text": "normalize_text_compact"}
 
 
