@@ -337,6 +337,11 @@ def foreign_key_violations(spark, folder):
     return quality.foreign_key_violations(_warehouse(spark, folder))
 
 
+def warehouse_drift(spark, folder):
+    """What a reload from raw would change in the landed warehouse, per table."""
+    return quality.warehouse_drift(_warehouse(spark, folder), star.build_star(_clean(spark, folder)))
+
+
 def reload_warehouse(spark, folder):
     """Rebuild the star from clean, validate it and replace the warehouse tables."""
     out = run_folder(spark, "reload")
