@@ -156,6 +156,11 @@ def channel_renames(spark, folder):
     return quality.channel_renames(_clean(spark, folder))
 
 
+def keyword_channel_concentration(spark, folder):
+    """Per keyword of the cleaned raw table, the share of its videos from its largest channel."""
+    return quality.keyword_channel_concentration(_clean(spark, folder))
+
+
 def raw_quality_report(spark, folder):
     """Accounting of every raw row: copies, incomplete, negative, superseded and kept."""
     return quality.raw_quality_report(_raw(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidmart.operators.clean import has_valid_metrics, is_complete
@@ -164,3 +164,23 @@ def warehouse_drift(current: dict[str, DataFrame], rebuilt: dict[str, DataFrame]
             .agg(F.first("v"))
             .select("table_name", *[F.col(c).cast("bigint").alias(c)
                                     for c in ("current_rows", "rebuilt_rows", "only_current", "only_rebuilt")]))
+
+
+def keyword_channel_concentration(clean: DataFrame) -> DataFrame:
+    """Per non-null keyword: its videos, the channel with most of them (ties by
+    channel id) and that channel's share.  A share near 1 means one channel
+    dominates the keyword's results.
+
+    Totals come from a partial aggregation and the top channel from a limited
+    window, so neither keeps all of a keyword's channels in one task.
+    """
+    per_channel = (clean.where(F.col("keyword").isNotNull())
+                   .groupBy("keyword", "channel_id").agg(F.count(F.lit(1)).alias("_n")))
+    totals = per_channel.groupBy("keyword").agg(F.sum("_n").cast("bigint").alias("videos"))
+    first = Window.partitionBy("keyword").orderBy(F.desc("_n"), F.asc("channel_id"))
+    top = (per_channel.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
+           .select("keyword", F.col("channel_id").alias("top_channel_id"),
+                   F.col("_n").cast("bigint").alias("top_channel_videos")))
+    return (totals.join(top, "keyword")
+            .select("keyword", "videos", "top_channel_id", "top_channel_videos",
+                    (F.col("top_channel_videos") / F.col("videos")).alias("top_share")))
