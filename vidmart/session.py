@@ -22,11 +22,12 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
-    Only when the setting is absent (a bare local session, as in tests) a fresh
-    folder is created and registered as the checkpoint directory, so that
-    ``DataFrame.checkpoint`` works as well.
+    The ``spark.checkpoint.dir`` setting comes first, then a checkpoint
+    directory set on the context.  Only when neither exists (a bare local
+    session, as in tests) a fresh folder is created and registered as the
+    checkpoint directory, so that ``DataFrame.checkpoint`` works as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="vidmart-")
     if spark.sparkContext.getCheckpointDir() is None:
