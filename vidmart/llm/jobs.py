@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidmart.llm import byte_pairs, fingerprints, languages, mixing, neighbours, shingle_join, url_filters
+from vidmart.llm import (byte_pairs, fingerprints, languages, mixing, neighbours, pseudo_likelihood, repeats,
+                         shingle_join, url_filters)
 from vidmart.llm.storage import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -51,3 +52,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return shingle_join.similar_groups(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long strings that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model trained on the collection finds every document."""
+    return pseudo_likelihood.score_texts(read_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -123,26 +123,29 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 250) -> ByteNet
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
-def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """doc_id, lang_pred and score (mean probability over the windows) of every whole text.
-
-    ``docs`` needs doc_id and text; other columns are ignored.  A text that is null or has no letter, or any text when there is no
-    network, gives ``und`` with score 0.  Rows are judged one by one, repeated ones alike.
-    """
-    spark = docs.sparkSession
+def language_of(text: Column, network: ByteNetwork | None, spark: SparkSession) -> Column:
+    """Predicted language of a text as a struct of lang_pred and score, the mean probability over its windows."""
     shipped = spark.sparkContext.broadcast(network)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         net = shipped.value
-        for rows in batches:
-            guesses = [guess(net, text) if known else (UNDETERMINED, 0.0)
-                       for text, known in zip(rows["text"], rows["known"])]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": [g[0] for g in guesses],
-                                "score": [g[1] for g in guesses]})
-
-    known = has_letter(F.col("text")) & F.lit(network is not None)
-    return docs.select("doc_id", "text", known.alias("known")).mapInPandas(
-        predict, "doc_id long, lang_pred string, score double")
+        for texts in batches:
+            yield pd.DataFrame([(UNDETERMINED, 0.0) if text is None else guess(net, text) for text in texts],
+                               columns=["lang_pred", "score"])
+
+    return predict(F.when(has_letter(text) & F.lit(network is not None), text))
+
+
+def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """doc_id, lang_pred and score of every whole text.
+
+    ``docs`` needs doc_id and text; other columns are ignored.  A text that is
+    null or has no letter gives ``und`` with score 0, and so does any text when
+    there is no network.  Rows are judged one by one, repeated ones alike.
+    """
+    found = docs.select("doc_id", language_of(F.col("text"), network, docs.sparkSession).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
 
 def guess(net: ByteNetwork, text: str) -> tuple[str, float]:
