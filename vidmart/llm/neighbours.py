@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+#: Parts of the candidates that meet the queries independently of each other.
+SLOTS = 32
 FOUND = "query_id long, vec_id long, score double"
 FOUND_ARROW = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -93,7 +95,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, query_block: in
 
     query_blocks = blocks(ready(queries), query_block, "query")
     candidate_blocks = blocks(ready(vectors), candidate_block, "candidate")
-    tiles = candidate_blocks.join(query_blocks, "dimension")
+    slots = F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))
+    tiles = (candidate_blocks.withColumn("slot", F.pmod(F.xxhash64("candidate_ids"), F.lit(SLOTS)).cast("int"))
+             .join(query_blocks.withColumn("slot", slots), ["dimension", "slot"]))
     found = tiles.mapInArrow(search, FOUND).distinct()
     best_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
