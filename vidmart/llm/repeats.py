@@ -30,8 +30,8 @@ REACH = LENGTH - ANCHOR
 WIDTH = LENGTH + REACH
 #: Segments sorted together.
 SORTED_AT_ONCE = 20_000
-#: Anchors with more different segments than this are resolved by counting strings instead.
-CROWDED = 10_000
+#: Anchors with more different segments than a task can hold (65 MB) are resolved by counting strings instead.
+CROWDED = 100_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -158,6 +158,15 @@ def string_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     "string": hashes.view(np.int64)})
 
 
+def join_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches covered by strings that start at neighbouring places."""
+    for rows in batches:
+        for anchor, segment, starts in zip(rows["anchor"], rows["segment"], rows["starts"]):
+            parts = np.split(np.sort(starts), np.flatnonzero(np.diff(np.sort(starts)) > 1) + 1)
+            yield pd.DataFrame({"anchor": anchor, "segment": segment, "first": [p[0] for p in parts],
+                                "last": [p[-1] + LENGTH for p in parts]})
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id and ``spans``, the (start, end) byte ranges covered by repeated strings; they may overlap."""
     found = written(docs.mapInPandas(find_anchors, "doc_id long, at int, anchor long, segment long"), "anchors")
@@ -184,7 +193,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         string_hashes, "anchor long, segment long, first int, string long")
     repeated = (strings.groupBy("anchor", "first", "string").agg(F.count("*").alias("n")).filter("n > 1").drop("n"))
     counted = (strings.join(repeated, ["anchor", "first", "string"])
-               .select("anchor", "segment", "first", (F.col("first") + LENGTH).alias("last")))
+               .groupBy("anchor", "segment").agg(F.collect_list("first").alias("starts")).mapInPandas(join_starts, stretch))
     partly = (meeting.join(sorted_out.unionByName(counted), ["anchor", "segment"])
               .select("doc_id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last")).alias("end")))
     return copied.union(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
