@@ -8,9 +8,10 @@ bits in which two sets' hashed bitmaps differ bound their overlap from above.
 Pairs that stay possible are checked by intersecting the sorted shingles of
 the two texts.
 
-A tile does not propose pairs that are connected already.  The first pass
-proposes one link per pair of groups; a last pass proposes every pair still possible between different groups, so
-no link that matters for the result is left out.
+Pairs that are connected already need no check.  So the first pass takes one
+possible link between any two groups of a tile.  The last pass goes through every pair that is
+still possible between different groups, inside the tiles, and returns only
+links; none that matters for the result is left out.
 
 Keys: two sets of similarity s share none of their k smallest hashes with a
 probability below (1 - s)**k, 3e-10 for the default values, and never if the sets have fewer
@@ -19,7 +20,8 @@ than k / (1 - s) shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,8 @@ KEYS = 16
 TILE_ROWS = 1024
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[32, *range(9, 14)]] = True
+#: The columns of one tile's rows.
+Tile = dict[str, np.ndarray]
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -61,7 +65,7 @@ def bitmap(hashes: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def folded(maps: list[bytes]) -> np.ndarray:
+def folded(maps: Sequence[bytes]) -> np.ndarray:
     """All maps at the width of the shortest, halves of longer ones laid over each other."""
     width = min(map(len, maps)) // 8
     return np.stack([np.bitwise_or.reduce(np.frombuffer(m, dtype=np.uint64).reshape(-1, width), axis=0) for m in maps])
@@ -78,15 +82,14 @@ def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["doc_id", "n_shingles", "sum_a", "sum_b", "keys", "bits"])
 
 
-def possible_links(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, home: np.ndarray, groups: np.ndarray,
-                   one_per_group: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of one tile that may be similar enough, from rows in order of size.
+def possible_partners(sizes: np.ndarray, bits: np.ndarray, home: np.ndarray,
+                      groups: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row of a tile, in order of size: later rows of other groups that may be similar enough, and their distance.
 
-    With ``one_per_group``, the closest row stands for its whole group, and groups with a possible link count as
-    joined from then on.
+    ``groups`` may change between steps; rows of one group are not paired.
     """
     reach = np.searchsorted(sizes, sizes * 100 // PERCENT, side="right")
-    for i in range(len(ids)):
+    for i in range(len(sizes)):
         later = slice(i + 1, reach[i])
         others = i + 1 + np.flatnonzero((groups[later] != groups[i]) & (home[later] | home[i]))
         if not len(others):
@@ -95,38 +98,97 @@ def possible_links(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, home: n
         total = sizes[others] + sizes[i]
         overlap = (total - apart) // 2
         fits = 100 * overlap >= PERCENT * (total - overlap)
-        others, apart = others[fits], apart[fits]
-        if one_per_group and len(others):
-            others = others[np.argsort(apart, kind="stable")]
-            joined, first = np.unique(groups[others], return_index=True)
-            others = others[first]
-            groups[np.isin(groups, joined)] = groups[i]
-        for j in others:
-            yield int(ids[i]), int(ids[j])
-
-
-def propose(batches: Iterator[pd.DataFrame], one_per_group: bool) -> Iterator[pd.DataFrame]:
-    """Possible links of every tile; rows come sorted by tile, then size."""
+        if fits.any():
+            yield i, others[fits], apart[fits]
+
+
+def each_tile(batches: Iterator[pd.DataFrame]) -> Iterator[Tile]:
+    """The rows of every tile that holds more than one group; rows come sorted by tile."""
     rest = None
     for rows in batches:
         rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
         tile = rows["tile"].to_numpy()
         starts = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]]))
         rest = rows.iloc[starts[-1]:]
-        yield from tile_links(rows.iloc[:starts[-1]], starts, one_per_group)
+        yield from several_groups(rows, starts)
     if rest is not None:
-        yield from tile_links(rest, np.zeros(1, dtype=int), one_per_group)
+        yield from several_groups(rest, np.array([0, len(rest)]))
 
 
-def tile_links(rows: pd.DataFrame, starts: np.ndarray, one_per_group: bool) -> Iterator[pd.DataFrame]:
-    ids, sizes, home, groups = (rows[c].to_numpy() for c in ("id", "n_shingles", "home", "component"))
-    bits, groups, found = rows["bits"].to_numpy(), groups.copy(), []
-    for start, end in zip(starts, [*starts[1:], len(rows)]):
+def several_groups(rows: pd.DataFrame, edges: np.ndarray) -> Iterator[Tile]:
+    columns = {name: rows[name].to_numpy() for name in rows}
+    home, groups = columns["home"], columns["component"]
+    for start, end in zip(edges[:-1], edges[1:]):
         if end - start > 1 and home[start:end].any() and (groups[start:end] != groups[start]).any():
-            found.extend(possible_links(ids[start:end], sizes[start:end], folded(list(bits[start:end])),
-                                        home[start:end], groups[start:end].copy(), one_per_group))
-    if found:
-        yield pd.DataFrame(found, columns=["left", "right"]).drop_duplicates()
+            yield {name: values[start:end] for name, values in columns.items()}
+
+
+def gathered(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows in frames of a bounded size."""
+    rows = iter(rows)
+    while some := list(islice(rows, 50_000)):
+        yield pd.DataFrame(some, columns=columns)
+
+
+def closest_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Possible links, one for each row and group: the closest row stands for its group, which counts as joined from then on."""
+    def links() -> Iterator[tuple[int, int]]:
+        for tile in each_tile(batches):
+            ids, groups = tile["id"], tile["component"].copy()
+            for i, others, apart in possible_partners(tile["n_shingles"], folded(tile["bits"]), tile["home"], groups):
+                others = others[np.argsort(apart, kind="stable")]
+                joined, first = np.unique(groups[others], return_index=True)
+                yield from ((ids[i], ids[j]) for j in others[first])
+                groups[np.isin(groups, joined)] = groups[i]
+
+    return gathered(links(), ["left", "right"])
+
+
+def open_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows that may still be similar enough to a row of another group in their tile."""
+    columns = ["tile", "key", "id", "home", "n_shingles", "component"]
+
+    def still_open() -> Iterator[tuple]:
+        for tile in each_tile(batches):
+            still = np.zeros(len(tile["id"]), dtype=bool)
+            for i, others, _ in possible_partners(tile["n_shingles"], folded(tile["bits"]), tile["home"],
+                                                  tile["component"]):
+                still[i] = True
+                still[others] = True
+            if still.any():
+                yield from zip(*[tile[c][still] for c in columns])
+
+    return gathered(still_open(), columns)
+
+
+def remaining_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the groups of each tile, by intersecting the shingles of every pair that is still possible.
+
+    Two sets may meet under several keys; only the smallest one that they share counts.
+    """
+    def links() -> Iterator[tuple[int, int]]:
+        for tile in each_tile(batches):
+            sets = [shingles(text) for text in tile["text"]]
+            keys = [set(hashes[:KEYS].view(np.int64).tolist()) for hashes in sets]
+            ids, groups, key = tile["id"], tile["component"].copy(), tile["key"][0]
+            for i, others, _ in possible_partners(tile["n_shingles"], folded([bitmap(s) for s in sets]), tile["home"],
+                                                  groups):
+                for j in others:
+                    if (groups[i] != groups[j] and min(keys[i] & keys[j], key=unsigned, default=None) == key
+                            and similar(sets[i], sets[j])):
+                        yield ids[i], ids[j]
+                        groups[groups == groups[j]] = groups[i]
+
+    return gathered(links(), ["left", "right"])
+
+
+def unsigned(key: int) -> int:
+    return key % (1 << 64)
+
+
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= PERCENT * (len(one) + len(other) - shared)
 
 
 def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,14 +197,12 @@ def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, known, linked = None, None, []
         for left, text, other in zip(rows["left"], rows["left_text"], rows["right_text"]):
             known, last = (known if left == last else shingles(text)), left
-            theirs = shingles(other)
-            shared = len(np.intersect1d(known, theirs, assume_unique=True))
-            linked.append(100 * shared >= PERCENT * (len(known) + len(theirs) - shared))
+            linked.append(similar(known, shingles(other)))
         yield rows[["left", "right"]].assign(linked=linked)
 
 
 def tiles(sets: DataFrame) -> DataFrame:
-    """Where sets meet: (id, tile, home) for every key that at least two sets of fitting size share.
+    """Where sets meet: (id, tile, home, key) for every key that at least two sets of fitting size share.
 
     A size band reaches from one size to the next that could be similar.  A
     set is at home in its own band's tile and visits the band below.  Crowded keys are
@@ -161,7 +221,7 @@ def tiles(sets: DataFrame) -> DataFrame:
     met = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
                                 lambda other: F.struct(F.least(own, other), F.greatest(own, other))))
     return (placed.join(crowds, ["key", "band"]).select("id", "home", "key", "band", met.alias("blocks"))
-            .select("id", "home", F.xxhash64("key", "band", "blocks").alias("tile")))
+            .select("id", "home", "key", F.xxhash64("key", "band", "blocks").alias("tile")))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -181,20 +241,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                    .select("id", "n_shingles", "keys", "bits").dropDuplicates(["id"]), "distinct-sets")
     placed = written(tiles(sets), "tiles")
 
-    groups, tested = None, None
-    for one_per_group in (True, False):
-        labelled = sets.select("id", "n_shingles", "bits", F.col("id").alias("component"))
-        if groups is not None:
-            labelled = (labelled.drop("component").join(groups, "id", "left")
-                        .withColumn("component", F.coalesce("component", "id")))
-        candidates = (placed.join(labelled, "id").repartition("tile").sortWithinPartitions("tile", "n_shingles", "id")
-                      .mapInPandas(lambda rows, one=one_per_group: propose(rows, one), "left long, right long").distinct())
-        if tested is not None:
-            candidates = candidates.join(tested, ["left", "right"], "left_anti")
-        checked = written(with_texts(written(candidates, "possible-links"), texts)
-                          .mapInPandas(confirm, "left long, right long, linked boolean"), "checked-links")
-        tested = checked if tested is None else tested.union(checked)
-        groups = components(tested.filter("linked").select("left", "right"))
+    def in_tiles(rows: DataFrame) -> DataFrame:
+        return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles", "id")
+
+    singles = in_tiles(placed.join(sets.drop("keys"), "id").withColumn("component", F.col("id")))
+    possible = written(singles.mapInPandas(closest_links, "left long, right long").distinct(), "possible-links")
+    links = written(with_texts(possible, texts).mapInPandas(confirm, "left long, right long, linked boolean")
+                    .filter("linked").select("left", "right"), "links")
+    grouped = sets.drop("keys").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    remaining = written(in_tiles(placed.join(grouped, "id")).mapInPandas(
+        open_rows, "tile long, key long, id long, home boolean, n_shingles long, component long"), "open-rows")
+    last = in_tiles(remaining.join(texts.withColumnRenamed("doc_id", "id"), "id")).mapInPandas(
+        remaining_links, "left long, right long")
+    groups = components(links.union(last))
     by_class = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     return (described.select("doc_id", *same_set).join(by_class, same_set, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
