@@ -260,6 +260,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Both texts of every pair; texts that no pair needs are left behind first."""
+    needed = pairs.select(F.col("left").alias("doc_id")).union(pairs.select("right")).distinct()
+    texts = written(texts.join(needed, "doc_id", "left_semi"), "linked-texts")
     right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
     left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
     return pairs.join(right, "right").join(left, "left").select("left", "left_text", "right", "right_text")

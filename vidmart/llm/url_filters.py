@@ -49,7 +49,9 @@ def sweep(urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
         while open_rules and not key.startswith(open_rules[-1][0]):
             open_rules.pop()
         found.append(longest_fit(open_rules, path))
-    return urls[["page_id", "host", "path"]].assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+    judged = zip(urls["page_id"], urls["host"], urls["path"], found)
+    return pd.DataFrame([(*page, *by_rule) for *page, by_rule in judged],
+                        columns=["page_id", "host", "path", "rule", "verdict"], dtype=object)
 
 
 def longest_fit(open_rules: list, path: str) -> tuple[str | None, str | None]:
