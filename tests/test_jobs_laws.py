@@ -67,11 +67,11 @@ def test_refresh_clean_days_equals_rebuild_and_keeps_other_days(spark, folder):
     lake.raw_append(old, raw_dir)
     lake.clean_write(clean_videos(lake.read_raw(spark, raw_dir)), clean_dir, replace_days_only=False)
     new_rows = stage.loadable_stage_rows(landed_table(spark, folder, "stage_lines"))
-    touched = {r.publish_date.isoformat() for r in refresh_plan.touched_days(new_rows).collect()}
+    touched = {r.publish_date.isoformat() for r in clean_stream.touched_days(new_rows).collect()}
     before = {k: v for k, v in _listing(clean_dir).items()
               if k.startswith("publish_date=") and k.split("/")[0].split("=")[1] not in touched}
     lake.raw_append(new_rows, raw_dir)
-    refresh_plan.refresh_clean_days(spark, raw_dir, clean_dir, new_rows)
+    refresh_plan.refresh_clean_days(spark, clean_dir, new_rows)
     after = _listing(clean_dir)
     assert all(after.get(k) == v for k, v in before.items())
     full = clean_videos(old.unionByName(new_rows.select(*schemas.RAW_COLUMNS)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional surrounding spaces, optional sign, ASCII digits only.
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def safe_int(c: Column | str) -> Column:

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date and time with an optional fraction and an optional 'Z' or
-# numeric offset (a text without offset is read as UTC).
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+# ISO-8601 date and time with an optional fraction, and 'Z' or a numeric offset.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?"
+_OFFSET = r"(Z|[+-]\d{2}:?\d{2})"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_utc(c: Column | str) -> Column:
-    """ISO-8601 text to a UTC timestamp; unreadable text gives null."""
+def parse_utc(c: Column | str, need_offset: bool = False) -> Column:
+    """ISO-8601 text to a UTC timestamp; unreadable text gives null.
+
+    A text without an offset is read as UTC, or is unreadable if ``need_offset``.
+    """
     col = _col(c)
-    return F.when(col.rlike(_ISO_INSTANT), col.try_cast("timestamp"))
+    return F.when(col.rlike(_ISO_TIME + _OFFSET + (r"\z" if need_offset else r"?\z")), col.try_cast("timestamp"))
 
 
 def format_utc(c: Column | str, zulu: bool = False) -> Column:

@@ -107,16 +107,14 @@ def normalize_text_spaced(spark, folder):
 
 
 def refresh_clean_days(spark, folder):
-    """Drain the stage into raw, then replace only the clean days it touched."""
+    """Drain the stage, then merge what it loaded into the clean table, replacing only the days it touches."""
+    use_utc(spark)
     out = run_folder(spark, "clean-days")
-    raw_dir, clean_dir = f"{out}/raw", f"{out}/clean"
-    lake.raw_append(_raw(spark, folder), raw_dir)
-    lake.clean_write(clean_ops.clean_videos(lake.read_raw(spark, raw_dir)), clean_dir, replace_days_only=False)
+    lake.clean_write(clean_ops.clean_videos(_raw(spark, folder)), f"{out}/clean", replace_days_only=False)
     stage_path = f"{folder.rstrip('/')}/stage_lines.parquet"
-    drain.drain_stage(spark, drain.stage_line_stream(spark, stage_path), raw_dir, f"{out}/quarantine",
+    drain.drain_stage(spark, drain.stage_line_stream(spark, stage_path), f"{out}/drained", f"{out}/quarantine",
                       f"{out}/checkpoints/drain")
-    new_rows = stage.loadable_stage_rows(_table(spark, folder, "stage_lines"))
-    return refresh_plan.refresh_clean_days(spark, raw_dir, clean_dir, new_rows)
+    return refresh_plan.refresh_clean_days(spark, f"{out}/clean", lake.read_raw(spark, f"{out}/drained"))
 
 
 def stream_clean(spark, folder):

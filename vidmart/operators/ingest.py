@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidmart.functions.numbers import safe_int
 from vidmart.functions.times import parse_utc
 from vidmart.operators.latest import latest_per_key
 from vidmart.operators.running import max_before
-from vidmart.schemas import SEARCH_JSON, STATISTICS_JSON
+from vidmart.schemas import (COUNTERS_JSON, ITEM_ID_JSON, PAYLOAD_JSON, SEARCH_ITEM_JSON, SNIPPET_JSON,
+                             STATISTICS_ITEM_JSON)
 
 DEFAULT_MAX_PAGES = 4
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -37,21 +38,27 @@ def _parsed_pages(search_pages: DataFrame) -> DataFrame:
     ``nextPageToken``, or is not valid JSON.  ``items`` keeps only the fields the
     library reads, so later shuffles carry a slim projection, not the payload.
     """
-    parsed = search_pages.select(*PAGE_KEY, F.from_json("payload", SEARCH_JSON, _JSON_OPTIONS).alias("_j"))
+    parsed = search_pages.select(*PAGE_KEY, F.from_json("payload", PAYLOAD_JSON, _JSON_OPTIONS).alias("_j"))
     ok = F.col("_j._corrupt_record").isNull() & F.col("_j").isNotNull()
     token = F.col("_j.nextPageToken")
-    items = F.transform(F.col("_j.items"), lambda i: F.struct(
-        i["id"]["kind"].alias("kind"),
-        i["id"]["videoId"].alias("video_id"),
-        i["snippet"]["publishedAt"].alias("published_at_text"),
-        i["snippet"]["channelId"].alias("channel_id"),
-        i["snippet"]["title"].alias("title"),
-        i["snippet"]["description"].alias("description"),
-        i["snippet"]["channelTitle"].alias("channel_title"),
-    ))
     return parsed.select(*PAGE_KEY,
                          F.coalesce(ok & token.isNotNull() & (token != ""), F.lit(False)).alias("has_next"),
-                         F.when(ok, items).alias("items"))
+                         F.when(ok, F.transform("_j.items", _search_item)).alias("items"))
+
+
+def _search_item(item: Column) -> Column:
+    """The fields of one item's text; what is missing or not an object gives nulls."""
+    parts = F.from_json(item, SEARCH_ITEM_JSON)
+    found, snippet = F.from_json(parts["id"], ITEM_ID_JSON), F.from_json(parts["snippet"], SNIPPET_JSON)
+    return F.struct(
+        found["kind"].alias("kind"),
+        found["videoId"].alias("video_id"),
+        snippet["publishedAt"].alias("published_at_text"),
+        snippet["channelId"].alias("channel_id"),
+        snippet["title"].alias("title"),
+        snippet["description"].alias("description"),
+        snippet["channelTitle"].alias("channel_title"),
+    )
 
 
 def search_page_items(search_pages: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def video_records(search_pages: DataFrame, runs: DataFrame, strict: bool = False
     time is missing or unreadable is dropped, or fails the job when ``strict``.
     """
     items = drop_idless_items(_explode_items(capped_pages(search_pages, runs)))
-    published = parse_utc("published_at_text")
+    published = parse_utc("published_at_text", need_offset=True)
     if strict:
         published = F.when(published.isNotNull(), published).otherwise(
             F.raise_error(F.concat(F.lit("unreadable publishedAt for video "), F.col("video_id"))))
@@ -128,15 +135,17 @@ def video_statistics(stat_responses: DataFrame) -> DataFrame:
     without statistics gives three nulls.
     """
     parsed = stat_responses.select("batch_id", "keyword", "response_no",
-                                   F.from_json("payload", STATISTICS_JSON, _JSON_OPTIONS).alias("_j"))
+                                   F.from_json("payload", PAYLOAD_JSON, _JSON_OPTIONS).alias("_j"))
     ok = F.col("_j._corrupt_record").isNull() & F.col("_j").isNotNull()
     items = (parsed.select("batch_id", "keyword", "response_no",
                            F.posexplode(F.when(ok, F.col("_j.items"))).alias("_pos", "_i"))
+             .withColumn("_i", F.from_json("_i", STATISTICS_ITEM_JSON))
              .where(F.col("_i.id").isNotNull())
+             .withColumn("_counts", F.from_json("_i.statistics", COUNTERS_JSON))
              .select("batch_id", "keyword", F.col("_i.id").alias("video_id"), "response_no", "_pos",
-                     safe_int("_i.statistics.viewCount").alias("views"),
-                     safe_int("_i.statistics.likeCount").alias("likes"),
-                     safe_int("_i.statistics.commentCount").alias("comments")))
+                     safe_int("_counts.viewCount").alias("views"),
+                     safe_int("_counts.likeCount").alias("likes"),
+                     safe_int("_counts.commentCount").alias("comments")))
     return latest_per_key(items, ["batch_id", "keyword", "video_id"], order=("response_no", "_pos"),
                           values=["views", "likes", "comments"]).drop("response_no", "_pos")
 

@@ -8,75 +8,50 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.operators.clean import clean_videos, has_valid_metrics, is_complete
+from vidmart.operators.clean import clean_videos
 from vidmart.plans.fetch import fetched_rows
 from vidmart.plans.landed import Landed
 from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
-from vidmart.schemas import CLEAN_COLUMNS
 from vidmart.session import shared_root
-from vidmart.sources.lake import (clean_write, clear_clean_days, emptied_days, mark_applied,
-                                  pending_appends, read_batches, read_clean, read_raw)
+from vidmart.sources.lake import clean_write, mark_applied, pending_appends, read_batches, read_clean, read_raw
 from vidmart.sources.landed import path_exists
 from vidmart.sources.stage import stage_folder_lines, stage_write
+from vidmart.streaming.clean_stream import merge_into_clean
 from vidmart.streaming.drain import drain_stage, stage_line_stream
 
 
-def touched_days(new_rows: DataFrame) -> DataFrame:
-    """Distinct UTC publication days of the new rows that pass the clean filters."""
-    return (new_rows.where(is_complete() & has_valid_metrics())
-            .select(F.to_date("published_at").alias("publish_date")).distinct())
+def refresh_clean_days(spark: SparkSession, clean_dir: str, new_rows: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` into the clean table, writing only their own publication days.
 
+    Returns those days of the clean table.
+    """
+    shared_root(spark)
+    days = merge_into_clean(spark, new_rows, clean_dir, own_days_only=True)
+    return read_clean(spark, clean_dir).where(F.col("publish_date").isin(days))
 
-def replace_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, days: DataFrame) -> None:
-    """Recompute and replace the clean partitions of ``days`` (a frame of ``publish_date``).
 
-    Raw is partitioned by publication day, so the recomputation reads only
-    those days' raw partitions (the day set prunes the scan at run time), plus
-    rows landed without a partition value.  Other clean partitions are not
-    rewritten, and a day left without rows is emptied.  Exact when each video
-    keeps one publication day.
-    """
-    days = days.select("publish_date").distinct().persist()
-    day_text = days.select(F.date_format("publish_date", "yyyy-MM-dd").alias("ingestion_date"))
+def appended_rows(spark: SparkSession, raw_dir: str, appends: DataFrame) -> DataFrame:
+    """Raw rows of the batches in ``appends`` (side-table rows), read from their days' partitions only."""
+    days = [r[0] for r in appends.select(F.date_format("publish_day", "yyyy-MM-dd")).distinct().collect()]
     raw = read_raw(spark, raw_dir)
-    in_days = raw.join(day_text, "ingestion_date", "left_semi").select(*raw.columns)
-    unplaced = raw.where(F.col("ingestion_date").isNull())
-    affected_raw = (in_days.unionByName(unplaced)
-                    .join(days.select(F.col("publish_date").alias("_day")),
-                          F.to_date("published_at") == F.col("_day"), "left_semi"))
-    refreshed = clean_videos(affected_raw).persist()
-    clean_write(refreshed, clean_dir, replace_days_only=True)
-    clear_clean_days(spark, clean_dir, emptied_days(days, refreshed))
-    refreshed.unpersist()
-    days.unpersist()
-
-
-def refresh_clean_days(spark: SparkSession, raw_dir: str, clean_dir: str, new_rows: DataFrame) -> DataFrame:
-    """Recompute and replace only the clean days touched by ``new_rows`` (already in raw).
-
-    Returns the replaced days of the clean table.
-    """
-    replace_clean_days(spark, raw_dir, clean_dir, touched_days(new_rows))
-    return (read_clean(spark, clean_dir).join(touched_days(new_rows), "publish_date", "left_semi")
-            .select(*CLEAN_COLUMNS))
+    in_days = F.col("ingestion_date").isin([d for d in days if d]) | F.col("ingestion_date").isNull()
+    return raw.where(in_days).join(appends.select("batch_id").distinct(), "batch_id", "left_semi").select(*raw.columns)
 
 
 def bring_clean_up_to_date(spark: SparkSession, raw_dir: str, clean_dir: str) -> None:
     """Make the clean table reflect every raw append.
 
-    The first time the whole table is built; afterwards only the publication
-    days touched by appends not yet reflected are recomputed.  The pending
-    appends are fixed (checkpointed) before the work, so appends that land
-    meanwhile are left for the next call.
+    The first time the whole table is built; afterwards the rows of appends not
+    yet reflected are merged in, which also moves videos whose publication day
+    changed.  The pending appends are fixed (checkpointed) before the work, so
+    appends that land meanwhile are left for the next call.
     """
     shared_root(spark)
     pending = pending_appends(spark, raw_dir, clean_dir).checkpoint(eager=True)
     if not path_exists(spark, clean_dir):
         clean_write(clean_videos(read_raw(spark, raw_dir)), clean_dir, replace_days_only=False)
-    else:
-        days = pending.where(F.col("publish_day").isNotNull()).select(F.col("publish_day").alias("publish_date"))
-        if days.limit(1).count():
-            replace_clean_days(spark, raw_dir, clean_dir, days)
+    elif not pending.isEmpty():
+        merge_into_clean(spark, appended_rows(spark, raw_dir, pending), clean_dir)
     mark_applied(pending, clean_dir)
 
 

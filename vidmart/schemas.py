@@ -114,19 +114,17 @@ LANDED = {
 
 # Payload shapes (only the fields the library reads).
 FEED_XML = "channel STRUCT<item: ARRAY<STRUCT<title: STRING>>>, _corrupt_record STRING"
-SEARCH_JSON = (
-    "nextPageToken STRING, "
-    "items ARRAY<STRUCT<id: STRUCT<kind: STRING, videoId: STRING>, "
-    "snippet: STRUCT<publishedAt: STRING, channelId: STRING, title: STRING, description: STRING, "
-    "channelTitle: STRING>>>, _corrupt_record STRING"
-)
-STATISTICS_JSON = (
-    "items ARRAY<STRUCT<id: STRING, statistics: STRUCT<viewCount: STRING, likeCount: STRING, "
-    "commentCount: STRING>>>, _corrupt_record STRING"
-)
+# Items, and the objects within them, stay text at first, so that an odd one costs only its own fields.
+PAYLOAD_JSON = "nextPageToken STRING, items ARRAY<STRING>, _corrupt_record STRING"
+SEARCH_ITEM_JSON = "id STRING, snippet STRING"
+ITEM_ID_JSON = "kind STRING, videoId STRING"
+SNIPPET_JSON = "publishedAt STRING, channelId STRING, title STRING, description STRING, channelTitle STRING"
+STATISTICS_ITEM_JSON = "id STRING, statistics STRING"
+COUNTERS_JSON = "viewCount STRING, likeCount STRING, commentCount STRING"
 # A stage line as text; counters must be JSON integers, so they are parsed as bigint.
+# The line is read as the only element of an array, which shows whether anything else is on it.
 STAGE_LINE_JSON = (
-    "video_id STRING, title STRING, description STRING, published_at STRING, channel_id STRING, "
+    "line ARRAY<STRUCT<video_id STRING, title STRING, description STRING, published_at STRING, channel_id STRING, "
     "channel_title STRING, views BIGINT, likes BIGINT, comments BIGINT, keyword STRING, "
-    "batch_id BIGINT, ingest_seq BIGINT, _corrupt_record STRING"
+    "batch_id BIGINT, ingest_seq BIGINT>>, _corrupt_record STRING"
 )

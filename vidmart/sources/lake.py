@@ -132,12 +132,6 @@ def clear_clean_days(spark: SparkSession, clean_dir: str, days: list) -> None:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 
 
-def emptied_days(days: DataFrame, result: DataFrame) -> list:
-    """Days of ``days`` (a ``publish_date`` frame) with no row in ``result``; a short list."""
-    return [r.publish_date for r in days.select("publish_date").distinct()
-            .join(result.select("publish_date").distinct(), "publish_date", "left_anti").collect()]
-
-
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
     """The clean table with its declared column order (absent reads as empty)."""
     return table_scan(spark, clean_dir, CLEAN).select(*CLEAN_COLUMNS)

@@ -16,43 +16,60 @@ table that can be queried.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vidmart.operators.clean import clean_videos
+from vidmart.operators.clean import clean_videos, has_valid_metrics, is_complete
 from vidmart.operators.latest import latest_per_key
 from vidmart.schemas import CLEAN_COLUMNS, RAW
-from vidmart.sources.lake import clean_write, clear_clean_days, emptied_days, read_clean
+from vidmart.sources.lake import clean_write, clear_clean_days, read_clean
 from vidmart.sources.landed import file_stream, path_exists
 
 
+def touched_days(new_rows: DataFrame) -> DataFrame:
+    """Distinct UTC publication days of the new rows that pass the clean filters."""
+    return (new_rows.where(is_complete() & has_valid_metrics())
+            .select(F.to_date("published_at").alias("publish_date")).distinct())
+
+
 def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
-                     track_moved_keys: bool = True) -> None:
-    """Merge a set of raw rows into the clean table, rewriting only touched days.
+                     track_moved_keys: bool = True, own_days_only: bool = False) -> list[date]:
+    """Merge a set of raw rows into the clean table, rewriting only touched days; returns those.
 
     With ``track_moved_keys`` (the default) the days where the new rows' keys
     currently live are touched too, which keeps the result exact when a
     video's publication day changes between observations; finding them reads
     the key columns of the whole clean table.  Without it only the new rows'
     own days are read and rewritten, which is exact when videos keep their day.
+
+    With ``own_days_only`` the rows on those other days are compared but left
+    in place: a new row that is older than one of them is not added, and one
+    that is newer is added without removing it.
     """
-    fresh = clean_videos(new_raw)
+    fresh = clean_videos(new_raw).select(*CLEAN_COLUMNS).checkpoint(eager=True)
+    days = {r.publish_date for r in touched_days(new_raw).collect()}
+    merged = fresh
     if path_exists(spark, clean_dir):
         current = read_clean(spark, clean_dir)
-        days = fresh.select("publish_date")
+        pool = fresh
         if track_moved_keys:
             keys = fresh.select("video_id", "keyword")
             same_key = (current["video_id"] == keys["video_id"]) & current["keyword"].eqNullSafe(keys["keyword"])
-            days = days.unionByName(current.join(keys, same_key, "left_semi").select("publish_date"))
-        days = days.distinct()
-        affected = current.join(days, "publish_date", "left_semi").select(*CLEAN_COLUMNS)
-        merged = latest_per_key(affected.unionByName(fresh.select(*CLEAN_COLUMNS)),
-                                ["video_id", "keyword"]).select(*CLEAN_COLUMNS)
-        merged = merged.checkpoint(eager=True)
-        emptied = emptied_days(days, merged)
-    else:
-        merged, emptied = fresh, []
+            known = current.join(keys, same_key, "left_semi")
+            if own_days_only:
+                pool = pool.unionByName(known.where(~F.col("publish_date").isin(days)))
+            else:
+                days |= {r.publish_date for r in known.select("publish_date").distinct().collect()}
+        # the calendar bounds the list, and literal days prune the scan to their partitions
+        affected = current.where(F.col("publish_date").isin(days))
+        merged = latest_per_key(pool.unionByName(affected), ["video_id", "keyword"]).select(*CLEAN_COLUMNS)
+        merged = merged.where(F.col("publish_date").isin(days)).checkpoint(eager=True)
+    kept = {r.publish_date for r in merged.select("publish_date").distinct().collect()}
     clean_write(merged, clean_dir, replace_days_only=True)
-    clear_clean_days(spark, clean_dir, emptied)
+    clear_clean_days(spark, clean_dir, sorted(days - kept))
+    return sorted(days)
 
 
 def raw_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
