@@ -19,7 +19,8 @@ def _plan(df) -> str:
 def _lazy_jobs():
     writing = {"clean_videos", "refresh_clean_days", "stream_clean", "fetch_batch", "replay_landed_runs",
                "stage_roundtrip", "drain_stage", "drain_stage_strict", "reload_warehouse", "build_marts",
-               "refresh_analytics", "export_star_jdbc", "ensure_tables", "top_videos_by_views",
+               "refresh_analytics", "export_star_jdbc", "reload_star_database", "repair_raw", "scheduled_refresh",
+               "top_channels_history", "ensure_tables", "top_videos_by_views",
                "top_channels_by_engagement", "top_keywords_by_total_views", "video_count_by_day"}
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__ and name not in writing)

@@ -139,12 +139,36 @@ def test_a_retried_micro_batch_with_finished_writes_is_skipped(spark):
     src = _landed_lines(spark, [GOOD])
     work = tempfile.mkdtemp(prefix="drain-")
     raw, ckpt = os.path.join(work, "raw"), os.path.join(work, "ckpt")
-    # The writes of micro-batch 0 finished, but the stream's own commit did not
-    # (simulated by a marker without a stream checkpoint).
-    os.makedirs(os.path.join(ckpt, "sink-commits"))
-    open(os.path.join(ckpt, "sink-commits", "0"), "w").close()
+
+    def run():
+        drain.drain_stage(spark, drain.stage_line_stream(spark, src), raw, os.path.join(work, "q"), ckpt)
+        return lake.read_raw(spark, raw).count()
+
+    assert run() == 1
+    # as if the stream had stopped between the writes of micro-batch 0 and its own commit
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "stream", "commits", name))
+    assert run() == 1
+
+
+def test_markers_of_another_stream_hide_no_lines(spark):
+    src = _landed_lines(spark, [GOOD])
+    work = tempfile.mkdtemp(prefix="drain-")
+    raw, ckpt = os.path.join(work, "raw"), os.path.join(work, "ckpt")
+    for left_over in ("0", "another-stream/0"):
+        os.makedirs(os.path.join(ckpt, "sink-commits", left_over))
     drain.drain_stage(spark, drain.stage_line_stream(spark, src), raw, os.path.join(work, "q"), ckpt)
-    assert lake.read_raw(spark, raw).count() == 0
+    assert lake.read_raw(spark, raw).count() == 1
+
+
+def test_strict_reading_refuses_a_second_object_on_a_line(spark):
+    stage_dir = tempfile.mkdtemp(prefix="stage-")
+    os.makedirs(os.path.join(stage_dir, "batch=1"))
+    with open(os.path.join(stage_dir, "batch=1", "part.json"), "w") as file:
+        file.write(GOOD + "\n" + GOOD + " " + GOOD + "\n")
+    assert stage_read(spark, stage_dir, strict=False).count() == 1
+    with pytest.raises(Exception, match="unreadable stage line"):
+        stage_read(spark, stage_dir).count()
 
 
 def test_drain_in_bounded_micro_batches(spark):
@@ -157,5 +181,6 @@ def test_drain_in_bounded_micro_batches(spark):
     drain.drain_stage(spark, drain.stage_line_stream(spark, src, files_per_batch=1), os.path.join(work, "raw"),
                       os.path.join(work, "q"), os.path.join(work, "ckpt"))
     assert sorted(r.ingest_seq for r in lake.read_raw(spark, os.path.join(work, "raw")).collect()) == [3, 4, 5]
-    commits = os.listdir(os.path.join(work, "ckpt", "sink-commits"))
+    stream = drain.stream_id(spark, os.path.join(work, "ckpt"))
+    commits = os.listdir(os.path.join(work, "ckpt", "sink-commits", stream))
     assert sorted(p for p in commits if not p.startswith(".")) == ["0", "1", "2"]

@@ -1,12 +1,16 @@
 """Command line: run a vidmart job over a folder of landed tables.
 
     python -m vidmart refresh /path/to/landed --root /shared/vidmart-prod
+    python -m vidmart fetch|load|clean|warehouse|marts /path/to/landed --root /shared/vidmart-prod
+    python -m vidmart export /path/to/landed --root /shared/vidmart-prod --database jdbc:...
     python -m vidmart <job> /path/to/landed [--show 20]
 
 ``refresh`` runs the full refresh into ``--root`` (stage, raw, clean,
 warehouse, marts and checkpoints live there and persist between runs, so a
 second refresh only adds what is new; the first run seeds raw from the landed
-``video_observations``).  Any other name runs that job from
+``video_observations``).  The five tasks of a refresh also run one by one over
+the same ``--root``, and ``export`` replaces the star tables of a database with
+those of the store.  Any other name runs that job from
 ``vidmart.jobs`` and prints its first rows.  The Spark session comes from the
 environment (``spark-submit`` or a local default).
 """
@@ -22,9 +26,18 @@ from pyspark.sql import SparkSession
 from vidmart import jobs
 from vidmart.plans import refresh as refresh_plan
 from vidmart.plans.landed import Landed
+from vidmart.plans.star_database import reload_star_database
+from vidmart.plans.warehouse import read_mart, read_star
 from vidmart.session import use_utc
-from vidmart.sources import lake
-from vidmart.sources.landed import landed_table
+
+
+TASKS = {
+    "fetch": lambda spark, landed, layout: refresh_plan.fetch_task(spark, Landed.read(spark, landed), layout),
+    "load": lambda spark, landed, layout: refresh_plan.load_task(spark, f"{landed}/stage_lines.parquet", layout),
+    "clean": lambda spark, landed, layout: refresh_plan.clean_task(spark, layout),
+    "warehouse": lambda spark, landed, layout: refresh_plan.warehouse_task(spark, layout),
+    "marts": lambda spark, landed, layout: refresh_plan.marts_task(spark, layout),
+}
 
 
 def _job_names() -> list[str]:
@@ -34,9 +47,10 @@ def _job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vidmart", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["refresh"] + _job_names())
+    parser.add_argument("job", choices=["refresh", *TASKS, "export"] + _job_names())
     parser.add_argument("landed", help="folder holding <table>.parquet landed tables")
-    parser.add_argument("--root", help="refresh: folder for the lake, warehouse and marts")
+    parser.add_argument("--root", help="refresh, its tasks and export: folder for the lake, warehouse and marts")
+    parser.add_argument("--database", help="export: JDBC address of the database")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
 
@@ -44,15 +58,20 @@ def main(argv: list[str] | None = None) -> int:
              .config("spark.ui.enabled", "false")
              .getOrCreate())
     use_utc(spark)
-    if args.job == "refresh":
+    if args.job in ("refresh", *TASKS, "export"):
         if not args.root:
-            parser.error("refresh needs --root")
+            parser.error(f"{args.job} needs --root")
         layout = refresh_plan.RefreshLayout(args.root.rstrip("/"))
-        if not lake.read_batches(spark, layout.raw).limit(1).count():
-            # First run: the landed raw history seeds the raw table.
-            lake.raw_append(landed_table(spark, args.landed, "video_observations"), layout.raw)
-        result = refresh_plan.refresh_analytics(spark, Landed.read(spark, args.landed),
-                                                f"{args.landed.rstrip('/')}/stage_lines.parquet", layout)
+        if args.job == "export":
+            if not args.database:
+                parser.error("export needs --database")
+            reload_star_database(spark, read_star(spark, layout.warehouse), args.database)
+        else:
+            refresh_plan.seed_raw(spark, args.landed, layout)
+            for task in TASKS if args.job == "refresh" else [args.job]:
+                TASKS[task](spark, args.landed.rstrip("/"), layout)
+        result = (read_mart(spark, layout.marts, "top_channels_by_engagement") if args.job == "refresh"
+                  else refresh_plan.table_sizes(spark, layout))
     else:
         result = getattr(jobs, args.job)(spark, args.landed)
     result.show(args.show, truncate=False)

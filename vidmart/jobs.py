@@ -20,11 +20,13 @@ from vidmart.functions.text import normalize_text
 from vidmart.functions.times import format_utc
 from vidmart.operators import clean as clean_ops
 from vidmart.operators import ingest, keywords, marts, quality, star
-from vidmart.operators import growth
+from vidmart.operators import growth, history, overlap
 from vidmart.operators.reach import approx_keyword_reach as _approx_keyword_reach
 from vidmart.plans import fetch as fetch_plan
 from vidmart.plans import refresh as refresh_plan
+from vidmart.plans import repair as repair_plan
 from vidmart.plans import replay as replay_plan
+from vidmart.plans import star_database as database_plan
 from vidmart.plans import warehouse as warehouse_plan
 from vidmart.plans.landed import Landed
 from vidmart.session import run_folder, use_utc
@@ -289,6 +291,32 @@ def replay_landed_runs(spark, folder):
     return replay_plan.replay_landed_runs(spark, _landed(spark, folder), raw_dir, f"{out}/stage")
 
 
+# History.
+
+def channel_name_history(spark, folder):
+    """Every name a channel has carried, with the time it was valid."""
+    return history.channel_name_history(_raw(spark, folder), _table(spark, folder, "fetch_runs"))
+
+
+def channel_view_growth(spark, folder):
+    """Views gained per channel and run since its videos were last observed."""
+    return growth.channel_view_growth(_raw(spark, folder))
+
+
+def top_channels_history(spark, folder):
+    """Write the top channels of every day of the run history as a table and read it back."""
+    out = f"{run_folder(spark, 'history')}/top_channels_history"
+    days = history.top_channels_history(_raw(spark, folder), _table(spark, folder, "fetch_runs"))
+    schema = days.schema
+    lake.write_table(days, out)
+    return spark.read.schema(schema).parquet(out)
+
+
+def keyword_redundancy(spark, folder):
+    """Per keyword, the videos only it finds and the keyword that overlaps it most."""
+    return overlap.keyword_redundancy(star.bridge_video_keyword(_clean(spark, folder)))
+
+
 # Stage.
 
 def stage_roundtrip(spark, folder):
@@ -304,6 +332,11 @@ def stage_line_errors(spark, folder):
     return stage.stage_line_errors(_table(spark, folder, "stage_lines"))
 
 
+def stage_backlog(spark, folder):
+    """Per staged batch, how many lines are pending, already in raw, or unloadable."""
+    return stage.stage_backlog(_table(spark, folder, "stage_lines"), _raw(spark, folder))
+
+
 def _drain(spark, folder, strict):
     use_utc(spark)
     out = run_folder(spark, "drain")
@@ -375,16 +408,50 @@ def refresh_analytics(spark, folder):
                                           f"{folder.rstrip('/')}/stage_lines.parquet", layout)
 
 
+def scheduled_refresh(spark, folder):
+    """The refresh as five separate tasks that share only the store; returns its tables' row counts."""
+    layout = refresh_plan.RefreshLayout(run_folder(spark, "scheduled"))
+    landed = _landed(spark, folder)
+    refresh_plan.seed_raw(spark, folder, layout)
+    refresh_plan.fetch_task(spark, landed, layout)
+    refresh_plan.load_task(spark, f"{folder.rstrip('/')}/stage_lines.parquet", layout)
+    refresh_plan.clean_task(spark, layout)
+    refresh_plan.warehouse_task(spark, layout)
+    refresh_plan.marts_task(spark, layout)
+    return refresh_plan.table_sizes(spark, layout)
+
+
+def repair_raw(spark, folder):
+    """Remove the copies that replayed batches left in the raw table, rewriting only their days."""
+    raw_dir = f"{run_folder(spark, 'repair')}/raw"
+    lake.raw_append(_raw(spark, folder), raw_dir)
+    repair_plan.repair_raw(spark, raw_dir)
+    return lake.read_raw(spark, raw_dir).select("batch_id", "ingest_seq", *[
+        c for c in schemas.RAW_COLUMNS if c not in ("batch_id", "ingest_seq")])
+
+
+def _database() -> tuple[str, dict[str, str]]:
+    """A fresh in-memory database that only this process sees."""
+    return (f"jdbc:derby:memory:vidmart_{uuid.uuid4().hex[:12]};create=true",
+            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
 def export_star_jdbc(spark, folder):
     """Append the rebuilt fact table to an in-process database table and read it back."""
-    url = f"jdbc:derby:memory:vidmart_{uuid.uuid4().hex[:12]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url, props = _database()
     jdbc.jdbc_sink(star.fact_video(_clean(spark, folder)), url, "FACT_VIDEO", props)
-    return jdbc.jdbc_table(spark, url, "FACT_VIDEO", props).select(
+    return jdbc.jdbc_table(spark, url, "FACT_VIDEO", props, split_on="publish_date").select(
         F.col("video_id"), F.col("channel_id"), F.col("publish_date").cast("date"),
         *[F.col(c).cast("bigint") for c in schemas.COUNTERS])
 
 
+def reload_star_database(spark, folder):
+    """Replace all four star tables in an in-process database and read them back."""
+    url, props = _database()
+    database_plan.reload_star_database(spark, star.build_star(_clean(spark, folder)), url, props)
+    return database_plan.read_star_database(spark, url, props)
+
+
 def ensure_tables(spark, folder):
     """Declare lake, warehouse and mart tables (if missing) and the landed tables;
     returns every declared table with its row count."""

@@ -32,3 +32,20 @@ def video_view_growth(raw: DataFrame) -> DataFrame:
         F.lag("views").over(previous).alias("previous_views"),
         (F.col("views") - F.lag("views").over(previous)).alias("views_gain"),
     )
+
+
+def channel_view_growth(raw: DataFrame) -> DataFrame:
+    """Per channel and run: the views its videos gained since they were last observed.
+
+    Columns (channel_id, batch_id, views_gained, videos).  A video's first run
+    gives no gain; a later loss of views counts as a negative gain.  A video
+    that changed channel counts for the channel it has in the later run.
+    """
+    valid = raw.where(is_complete() & has_valid_metrics() & F.col("views").isNotNull())
+    per_run = latest_per_key(valid.select("video_id", "batch_id", "ingest_seq", "views", "channel_id"),
+                             ["video_id", "batch_id"], order=("ingest_seq",), values=["views", "channel_id"])
+    previous = Window.partitionBy("video_id").orderBy("batch_id")
+    return (per_run.withColumn("_gain", F.col("views") - F.lag("views").over(previous))
+            .where(F.col("_gain").isNotNull())
+            .groupBy("channel_id", "batch_id")
+            .agg(F.sum("_gain").alias("views_gained"), F.count(F.lit(1)).alias("videos")))

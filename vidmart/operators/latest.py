@@ -45,10 +45,12 @@ def latest_per_key(
         values = [c for c in df.columns if c not in skip]
     # Two different rows may claim the same observation (a batch loaded once
     # from raw and again from the stage with finer times); the remaining
-    # values, descending, break such ties so the pick never depends on
-    # partitioning.  They are compared only when the order columns tie.
+    # values, descending and the publication time first, break such ties so the
+    # pick never depends on partitioning.  They are compared only when the order
+    # columns tie.
+    ties = sorted(values, key=lambda c: c != "published_at")
     best_first = Window.partitionBy(*key_names).orderBy(
-        *[F.desc(c) for c in order], *[F.desc_nulls_last(c) for c in values])
+        *[F.desc(c) for c in order], *[F.desc_nulls_last(c) for c in ties])
     return (named.withColumn("_rn", F.row_number().over(best_first))
             .where(F.col("_rn") == 1)
             .select(*key_names, *order, *values))

@@ -141,29 +141,26 @@ def replayed_batches(raw: DataFrame) -> DataFrame:
     return per_batch.where(F.col("row_count") > F.col("distinct_rows"))
 
 
+def _table_drift(name: str, current: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One table's row counts and multiset differences, from one aggregation over both versions."""
+    both = current.withColumn("_old", F.lit(True)).unionByName(rebuilt.withColumn("_old", F.lit(False)))
+    per_row = both.groupBy(*current.columns).agg(F.count_if("_old").alias("_was"), F.count_if(~F.col("_old")).alias("_is"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return per_row.agg(
+        total("_was").alias("current_rows"), total("_is").alias("rebuilt_rows"),
+        total(F.greatest(F.col("_was") - F.col("_is"), F.lit(0))).alias("only_current"),
+        total(F.greatest(F.col("_is") - F.col("_was"), F.lit(0))).alias("only_rebuilt"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
 
 def warehouse_drift(current: dict[str, DataFrame], rebuilt: dict[str, DataFrame]) -> DataFrame:
     """Per star table: row counts of the current and the rebuilt table, and the rows
     only in one of them (multiset differences, nulls compare equal).
 
-    Shows what the next reload will change; each difference is one shuffle of
-    both sides by all columns.
+    Shows what the next reload will change.
     """
-    parts = []
-    for name in ("dim_channel", "dim_keyword", "fact_video", "bridge_video_keyword"):
-        old, new = current[name], rebuilt[name].select(*current[name].columns)
-        counts = [old.agg(F.count(F.lit(1)).alias("v")), new.agg(F.count(F.lit(1)).alias("v")),
-                  old.exceptAll(new).agg(F.count(F.lit(1)).alias("v")),
-                  new.exceptAll(old).agg(F.count(F.lit(1)).alias("v"))]
-        labelled = [c.select(F.lit(name).alias("table_name"), F.lit(label).alias("measure"), "v")
-                    for c, label in zip(counts, ("current_rows", "rebuilt_rows", "only_current", "only_rebuilt"))]
-        parts.extend(labelled)
-    long = reduce(DataFrame.unionByName, parts)
-    return (long.groupBy("table_name")
-            .pivot("measure", ["current_rows", "rebuilt_rows", "only_current", "only_rebuilt"])
-            .agg(F.first("v"))
-            .select("table_name", *[F.col(c).cast("bigint").alias(c)
-                                    for c in ("current_rows", "rebuilt_rows", "only_current", "only_rebuilt")]))
+    return reduce(DataFrame.unionByName, [_table_drift(name, current[name], rebuilt[name].select(*current[name].columns))
+                                          for name in current])
 
 
 def keyword_channel_concentration(clean: DataFrame) -> DataFrame:

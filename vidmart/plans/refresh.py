@@ -4,17 +4,21 @@ refresh from landed runs to marts."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidmart.operators.clean import clean_videos
-from vidmart.plans.fetch import fetched_rows
+from vidmart.plans.fetch import fetched_rows, pages_per_run
 from vidmart.plans.landed import Landed
 from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
-from vidmart.session import shared_root
-from vidmart.sources.lake import clean_write, mark_applied, pending_appends, read_batches, read_clean, read_raw
-from vidmart.sources.landed import path_exists
+from vidmart.schemas import FETCHED, MARTS
+from vidmart.session import catalog_root, shared_root
+from vidmart.sources.catalog import LAKE_TABLES, publish_table
+from vidmart.sources.lake import (clean_write, mark_applied, pending_appends, raw_append, read_batches, read_clean,
+                                  read_raw)
+from vidmart.sources.landed import landed_table, path_exists, table_scan
 from vidmart.sources.stage import stage_folder_lines, stage_write
 from vidmart.streaming.clean_stream import merge_into_clean
 from vidmart.streaming.drain import drain_stage, stage_line_stream
@@ -65,6 +69,11 @@ class RefreshLayout:
     def stage(self) -> str:
         return f"{self.root}/stage"
 
+    @property
+    def fetched(self) -> str:
+        """The log of fetched runs."""
+        return f"{self.root}/stage_fetched"
+
     @property
     def raw(self) -> str:
         return f"{self.root}/lake/raw_videos"
@@ -90,25 +99,70 @@ class RefreshLayout:
         return f"{self.root}/checkpoints/drain"
 
 
-def refresh_analytics(spark: SparkSession, landed: Landed, stage_lines_path: str,
-                      layout: RefreshLayout, k: int = 20) -> DataFrame:
-    """One full refresh; returns the top channels by engagement.
-
-    1. fetch landed runs not yet in raw (cursors from raw as it stands) and stage them;
-    2. drain every pending stage batch (landed stage lines and staged folders) into raw;
-    3. bring clean up to date (built in full the first time, then only the
-       publication days touched since; partitioned by publish_date);
-    4. rebuild, validate and replace the star;
-    5. rebuild the four marts.
-    A second refresh with no new landed or staged input changes no mart.
-    """
-    stage_write(fetched_rows(landed, read_batches(spark, layout.raw), only_new=True), layout.stage)
+def seed_raw(spark: SparkSession, folder: str, layout: RefreshLayout) -> None:
+    """Start an empty store with the landed raw history; a store that holds raw rows is left alone."""
+    if read_batches(spark, layout.raw).isEmpty():
+        raw_append(landed_table(spark, folder, "video_observations"), layout.raw)
+
+
+# The five tasks of a refresh.  Each needs only the store (and the landed inputs, where it takes them), so
+# they can run in separate sessions, and a failed one can be repeated without those before it.
+
+def fetch_task(spark: SparkSession, landed: Landed, layout: RefreshLayout) -> None:
+    """Stage the batches of landed runs not fetched yet, and of runs for which more pages have landed since."""
+    shared_root(spark)
+    fetched = table_scan(spark, layout.fetched, FETCHED)
+    due = pages_per_run(landed.search_pages).join(fetched, ["batch_id", "pages"], "left_anti").checkpoint()
+    if due.isEmpty():
+        return
+    stage_write(fetched_rows(landed, read_batches(spark, layout.raw), due), layout.stage)
+    due.repartition(1).write.mode("append").parquet(layout.fetched)
+
+
+def load_task(spark: SparkSession, stage_lines_path: str, layout: RefreshLayout) -> None:
+    """Append every pending stage line, landed or staged by a fetch, to raw."""
     pending = stage_line_stream(spark, stage_lines_path).unionByName(
         stage_folder_lines(spark, layout.stage, streaming=True))
     drain_stage(spark, pending, layout.raw, layout.quarantine, layout.drain_checkpoint)
+    publish_table(spark, catalog_root(spark), "lake", "raw_videos", layout.raw, *LAKE_TABLES["raw_videos"])
+
+
+def clean_task(spark: SparkSession, layout: RefreshLayout) -> None:
+    """Bring the clean table up to date with raw."""
     bring_clean_up_to_date(spark, layout.raw, layout.clean)
+    publish_table(spark, catalog_root(spark), "lake", "clean_videos", layout.clean, *LAKE_TABLES["clean_videos"])
+
+
+def warehouse_task(spark: SparkSession, layout: RefreshLayout) -> None:
+    """Rebuild, validate and replace the star."""
     reload_warehouse(spark, read_clean(spark, layout.clean), layout.warehouse)
+
+
+def marts_task(spark: SparkSession, layout: RefreshLayout, k: int = 20) -> None:
+    """Rebuild the four marts."""
     publish_marts(spark, read_star(spark, layout.warehouse), layout.marts, k)
+
+
+def table_sizes(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
+    """(table_name, row_count) of raw, clean, the star and the marts in the store."""
+    tables = {"raw_videos": read_raw(spark, layout.raw), "clean_videos": read_clean(spark, layout.clean),
+              **read_star(spark, layout.warehouse),
+              **{name: read_mart(spark, layout.marts, name) for name in MARTS}}
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, table in tables.items()])
+
+
+def refresh_analytics(spark: SparkSession, landed: Landed, stage_lines_path: str,
+                      layout: RefreshLayout, k: int = 20) -> DataFrame:
+    """One full refresh: the five tasks in order; returns the top channels by engagement.
+
+    A second refresh with no new landed or staged input changes no mart.
+    """
+    fetch_task(spark, landed, layout)
+    load_task(spark, stage_lines_path, layout)
+    clean_task(spark, layout)
+    warehouse_task(spark, layout)
+    marts_task(spark, layout, k)
     return (read_mart(spark, layout.marts, "top_channels_by_engagement")
             .orderBy(F.desc("total_engagement"), F.asc("channel_id"), F.asc_nulls_first("channel_name")))
-

@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vidmart import schemas
 from vidmart.operators.marts import build_marts, staging_views
@@ -53,19 +52,22 @@ def reload_warehouse(spark: SparkSession, clean: DataFrame, warehouse_dir: str)
     source = clean.select(*STAR_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
     star = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in build_star(source).items()}
     try:
-        failing = star_violations(star).where(F.col("violations") != 0).limit(1).collect()
+        checks = star_violations(star)
+        report = checks.collect()
+        failing = [check.asDict() for check in report if check.violations]
         if failing:
-            raise WarehouseValidationError(f"star has violations, e.g. {failing[0].asDict()}")
+            raise WarehouseValidationError(f"star has violations: {failing}")
+
         def replace(name: str) -> None:
             write_table(star[name], f"{warehouse_dir}/{name}")
-            publish_table(spark, catalog_root(spark), "warehouse", name, f"{warehouse_dir}/{name}")
+            publish_table(spark, catalog_root(spark), "warehouse", name, f"{warehouse_dir}/{name}", schemas.STAR[name])
 
         in_parallel(replace, list(star))
     finally:
         for df in star.values():
             df.unpersist()
         source.unpersist()
-    return star_violations(read_star(spark, warehouse_dir))
+    return spark.createDataFrame(report, checks.schema)
 
 
 def publish_marts(spark: SparkSession, star: dict[str, DataFrame], marts_dir: str, k: int = 20) -> dict[str, str]:
@@ -86,7 +88,7 @@ def publish_mart(spark: SparkSession, mart: DataFrame, marts_dir: str, name: str
     path = f"{marts_dir}/{name}"
     # Marts are small by construction (k rows, or one row per day): one file each.
     write_table(mart.coalesce(1), path)
-    publish_table(spark, catalog_root(spark), "marts", name, path)
+    publish_table(spark, catalog_root(spark), "marts", name, path, schemas.MARTS[name])
     return path
 
 

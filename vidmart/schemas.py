@@ -32,6 +32,10 @@ RAW_COLUMNS = RAW.fieldNames()
 BATCHES = _schema(("append_id", S), ("batch_id", L), ("publish_day", D), ("max_published_at", TS), ("rows", L))
 # Appends already reflected in the clean table.
 APPLIED = _schema(("append_id", S))
+# Runs fetched so far, with the number of search pages each had.
+FETCHED = _schema(("batch_id", L), ("pages", L))
+# Repairs of the raw table: rows saved, then days replaced ("done").
+REPAIRS = _schema(("repair_id", S), ("state", S))
 
 # Order in which drained and appended rows are reported.
 APPENDED_COLUMNS = [

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,18 +46,15 @@ def raw_append(rows: DataFrame, raw_dir: str) -> str:
     touched since it was last brought up to date.
     """
     append_id = uuid.uuid4().hex
-    rows = rows.select(*RAW_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (rows.hint("rebalance", "ingestion_date")
-         .sortWithinPartitions("ingestion_date", "channel_id")
-         .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
-        # One row per (batch, day) of this append: a handful of rows, written as one file.
-        (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
-         .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
-         .select(F.lit(append_id).alias("append_id"), "batch_id", "publish_day", "max_published_at", "rows")
-         .coalesce(1).write.mode("append").parquet(batches_dir(raw_dir)))
-    finally:
-        rows.unpersist()
+    rows = rows.select(*RAW_COLUMNS)
+    (rows.hint("rebalance", "ingestion_date")
+     .sortWithinPartitions("ingestion_date", "channel_id")
+     .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
+    # One row per (batch, day) of this append: a second, narrow pass, written as one file.
+    (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
+     .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
+     .select(F.lit(append_id).alias("append_id"), "batch_id", "publish_day", "max_published_at", "rows")
+     .repartition(1).write.mode("append").parquet(batches_dir(raw_dir)))
     return append_id
 
 
@@ -81,7 +77,7 @@ def pending_appends(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFr
 
 def mark_applied(appends: DataFrame, clean_dir: str) -> None:
     """Record raw appends as reflected in the clean table."""
-    (appends.select("append_id").distinct().coalesce(1)
+    (appends.select("append_id").distinct().repartition(1)
      .write.mode("append").parquet(applied_dir(clean_dir)))
 
 
@@ -90,6 +86,14 @@ def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return table_scan(spark, raw_dir, RAW).select(*RAW_COLUMNS)
 
 
+def raw_replace_days(rows: DataFrame, raw_dir: str) -> None:
+    """Replace the publication days present in ``rows``; other days' files stay as they are."""
+    (rows.select(*RAW_COLUMNS).hint("rebalance", "ingestion_date")
+     .sortWithinPartitions("ingestion_date", "channel_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingestion_date").parquet(raw_dir))
+
+
 def clean_write(clean: DataFrame, clean_dir: str, replace_days_only: bool = True) -> None:
     """Write the clean table partitioned by ``publish_date``.
 

@@ -5,7 +5,8 @@ files were consumed: a rerun with nothing new appends nothing, and a restart
 after a failure resumes without re-appending committed micro-batches.  Each
 micro-batch validates its lines, appends the loadable ones to raw and writes
 the others with their reason to a quarantine table.  A marker per committed
-micro-batch makes a retried micro-batch whose writes already finished a no-op.
+micro-batch makes a retried micro-batch whose writes already finished a no-op;
+markers belong to one stream, so a stream with a new checkpoint starts afresh.
 
 In strict mode any unloadable line fails the micro-batch before anything is
 written, so the run appends nothing.
@@ -39,6 +40,11 @@ def stage_line_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return file_stream(spark, path, STAGE_LINES, files_per_batch).select("batch_id", "line_no", "line")
 
 
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream when it first used this checkpoint."""
+    return spark.read.json(f"{checkpoint_dir}/stream/metadata").first()["id"]
+
+
 def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_dir: str,
                 checkpoint_dir: str, strict: bool = False) -> None:
     """Run the drain until every pending line is processed, then stop.
@@ -46,10 +52,8 @@ def drain_stage(spark: SparkSession, lines: DataFrame, raw_dir: str, quarantine_
     ``lines`` is a streaming frame of (batch_id, line_no, line).  Raises
     :class:`StageValidationError` in strict mode when a line cannot be loaded.
     """
-    commits = f"{checkpoint_dir}/sink-commits"
-
     def load(batch: DataFrame, epoch: int) -> None:
-        marker = f"{commits}/{epoch}"
+        marker = f"{checkpoint_dir}/sink-commits/{stream_id(spark, checkpoint_dir)}/{epoch}"
         if files.exists(spark, marker):
             return
         parsed = parse_stage_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
