@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from vidmart import schemas
+from vidmart.sources import files
 
 LAKE_TABLES = {
     "raw_videos": (schemas.RAW, "ingestion_date"),
@@ -38,8 +39,9 @@ def _declare(spark: SparkSession, name: str, schema: StructType, partition: str
 
 
 def _find_partitions(spark: SparkSession, name: str) -> None:
-    """Bring the catalog's own list of partitions in line with those on storage."""
-    if spark.conf.get("spark.sql.hive.manageFilesourcePartitions") == "true":
+    """Bring the catalog's own list of partitions in line with those on storage, if anything was written yet."""
+    listed = spark.conf.get("spark.sql.hive.manageFilesourcePartitions") == "true"
+    if listed and files.exists(spark, table_location(spark, name)):
         spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
