@@ -174,7 +174,7 @@ def remaining_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for i, others, _ in possible_partners(tile["n_shingles"], folded([bitmap(s) for s in sets]), tile["home"],
                                                   groups):
                 for j in others:
-                    if (groups[i] != groups[j] and min(keys[i] & keys[j], key=unsigned, default=None) == key
+                    if (groups[i] != groups[j] and min(keys[i] & keys[j], default=None) == key
                             and similar(sets[i], sets[j])):
                         yield ids[i], ids[j]
                         groups[groups == groups[j]] = groups[i]
@@ -182,10 +182,6 @@ def remaining_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return gathered(links(), ["left", "right"])
 
 
-def unsigned(key: int) -> int:
-    return key % (1 << 64)
-
-
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
     shared = len(np.intersect1d(one, other, assume_unique=True))
     return 100 * shared >= PERCENT * (len(one) + len(other) - shared)
@@ -202,20 +198,26 @@ def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def tiles(sets: DataFrame) -> DataFrame:
-    """Where sets meet: (id, tile, home, key) for every key that at least two sets of fitting size share.
+    """Where sets meet: (id, tile, home, key) for the keys that at least two sets of fitting size share.
 
     A size band reaches from one size to the next that could be similar.  A
-    set is at home in its own band's tile and visits the band below.  Crowded keys are
+    set is at home in its own band's tile and visits the band below.  Similar sets share many keys, so
+    of all keys under which the very same sets meet only the smallest is used.  Crowded keys are
     cut into blocks, with a tile for each pair of blocks.
     """
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(100 / PERCENT)))
     keyed = sets.select("id", F.explode("keys").alias("key"), band.alias("own_band"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("rows")).filter("rows > 1").select("key")
+    keyed = written(keyed.join(shared, "key"), "shared-keys")
     placed = keyed.select("id", "key", F.explode(F.array(
         F.struct(F.col("own_band").alias("band"), F.lit(True).alias("home")),
         F.struct((F.col("own_band") - 1).alias("band"), F.lit(False).alias("home")))).alias("at"))
     placed = placed.select("id", "key", "at.band", "at.home")
-    crowds = (placed.groupBy("key", "band").agg(F.count("*").alias("rows"), F.max("home").alias("used"))
-              .filter((F.col("rows") > 1) & F.col("used")))
+    crowds = (placed.groupBy("key", "band")
+              .agg(F.count("*").alias("rows"), F.max("home").alias("used"),
+                   F.bit_xor(F.xxhash64("id", "home")).alias("members"))
+              .filter((F.col("rows") > 1) & F.col("used"))
+              .groupBy("band", "rows", "members").agg(F.min("key").alias("key")).drop("members"))
     blocks = F.ceil(F.col("rows") / TILE_ROWS)
     own = F.pmod(F.xxhash64("id"), blocks)
     met = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
@@ -236,22 +238,30 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     described = written(texts.mapInPandas(
         describe, "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>, bits binary"), "shingle-sets")
     same_set = ["n_shingles", "sum_a", "sum_b"]
-    classes = (described.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id")))
-    sets = written(described.join(classes, same_set).filter(F.col("doc_id") == F.col("id"))
-                   .select("id", "n_shingles", "keys", "bits").dropDuplicates(["id"]), "distinct-sets")
+    # equal sets have equal keys and bitmaps, so any row's will do
+    sets = written(described.filter("n_shingles > 0").groupBy(*same_set)
+                   .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits")),
+                   "distinct-sets")
+    classes = sets.select(*same_set, "id")
     placed = written(tiles(sets), "tiles")
+    bitmaps = sets.select("id", "n_shingles", "bits")
 
     def in_tiles(rows: DataFrame) -> DataFrame:
         return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles", "id")
 
-    singles = in_tiles(placed.join(sets.drop("keys"), "id").withColumn("component", F.col("id")))
+    singles = in_tiles(placed.join(bitmaps, "id").withColumn("component", F.col("id")))
     possible = written(singles.mapInPandas(closest_links, "left long, right long").distinct(), "possible-links")
-    links = written(with_texts(possible, texts).mapInPandas(confirm, "left long, right long, linked boolean")
+    # every set with a possible partner is in one of these links, so no other text is needed from here on
+    needed = possible.select(F.col("left").alias("doc_id")).union(possible.select("right")).distinct()
+    linked_texts = written(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                           .withColumnRenamed("doc_id", "id"), "linked-texts")
+    links = written(with_texts(possible, linked_texts).mapInPandas(confirm, "left long, right long, linked boolean")
                     .filter("linked").select("left", "right"), "links")
-    grouped = sets.drop("keys").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = (bitmaps.join(components(links), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
     remaining = written(in_tiles(placed.join(grouped, "id")).mapInPandas(
         open_rows, "tile long, key long, id long, home boolean, n_shingles long, component long"), "open-rows")
-    last = in_tiles(remaining.join(texts.withColumnRenamed("doc_id", "id"), "id")).mapInPandas(
+    last = in_tiles(remaining.join(linked_texts, "id")).mapInPandas(
         remaining_links, "left long, right long")
     groups = components(links.union(last))
     by_class = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
@@ -260,9 +270,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Both texts of every pair; texts that no pair needs are left behind first."""
-    needed = pairs.select(F.col("left").alias("doc_id")).union(pairs.select("right")).distinct()
-    texts = written(texts.join(needed, "doc_id", "left_semi"), "linked-texts")
-    right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
-    left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
+    """Both texts (columns id, text) of every pair."""
+    right = texts.select(F.col("id").alias("right"), F.col("text").alias("right_text"))
+    left = texts.select(F.col("id").alias("left"), F.col("text").alias("left_text"))
     return pairs.join(right, "right").join(left, "left").select("left", "left_text", "right", "right_text")
