@@ -22,11 +22,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
             .withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(COLUMNS))
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row``, which differs for every row: the id if all rows have one of their own, else a number."""
+    rows, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row", F.col("doc_id"))
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = shingle_join.similar_groups(docs)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
+
+    Repeated rows of one id are near-duplicates like any others.  A row without an id is
+    kept unless its group has one with an id or another without.
+    """
+    rows = with_row_keys(docs.select(COLUMNS))
+    groups = shingle_join.similar_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
