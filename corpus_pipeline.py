@@ -15,8 +15,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language; give unlabelled ones their predicted language."""
+    """Drop documents without any letter; give unlabelled ones their predicted language.
+
+    Without labelled documents there is nothing to predict from, and ``lang`` stays null.
+    """
     network = languages.fit_languages(docs)
+    if network is None:
+        return docs.filter(languages.has_letter(F.col("text"))).select(COLUMNS)
     found = docs.select(*COLUMNS, languages.language_of(F.col("text"), network, spark).alias("found"))
     return (found.filter(F.col("found.lang_pred") != languages.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(COLUMNS))

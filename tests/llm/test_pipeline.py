@@ -23,3 +23,9 @@ def test_repeated_rows_and_rows_without_id_reach_the_mix(spark, tmp_path):
             (None, long_text("mountain"), "en"), (None, long_text("window"), "en"), (None, long_text("window"), "en")]
     encoded = corpus_pipeline.run(spark, stored(spark, tmp_path, rows)).collect()
     assert sorted(bytes(r.decoded).decode() for r in encoded) == sorted({text for _, text, _ in rows})
+
+
+def test_collection_without_labels_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "the river", None, "s", 9), (2, "12 !", None, "s", 4), (3, None, None, "s", 0)], SCHEMA)
+    rows = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert [(r.doc_id, r.text, r.lang) for r in rows] == [(1, "the river", None)]
