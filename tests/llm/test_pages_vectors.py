@@ -37,6 +37,16 @@ def test_nearest_equal_brute_force(spark):
     assert not [r for r in found if r.query_id == 10]
 
 
+def test_repeated_vectors_take_one_place(spark):
+    vectors = {i: [math.sin(i * 1.7), math.cos(i * i), (i % 5) / 3] for i in range(40)}
+    rows = [row for row in vectors.items() for _ in range(1 + row[0] % 4 * 3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, frame.filter("vec_id < 8"), k=4, query_block=3, candidate_block=50).collect()
+    for query in range(8):
+        best = sorted((math.dist(vectors[query], v), i) for i, v in vectors.items() if i != query)[:4]
+        assert sorted((r.rank, r.vec_id) for r in found if r.query_id == query) == [(n, i) for n, (_, i) in enumerate(best, 1)]
+
+
 def test_audit_finds_each_damaged_record(spark):
     pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("http://a/").alias("url"),
                                     F.repeat(F.lit("<p>é</p>"), (F.col("id") * 7 % 90).cast("int")).alias("html"))

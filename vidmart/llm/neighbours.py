@@ -29,9 +29,13 @@ def usable(vector: Column) -> Column:
 
 
 def blocks(vectors: DataFrame, rows_per_block: int, prefix: str) -> DataFrame:
-    """One row per block of vectors of one dimension: their ids, and their components end to end."""
+    """One row per block of vectors of one dimension: their ids, and their components end to end.
+
+    Repeated rows fall into one block and enter it once.
+    """
     n = max(1, -(-vectors.count() // rows_per_block))
-    packed = (vectors.groupBy("dimension", F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("block"))
+    packed = (vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n))).repartition("dimension", "block")
+              .dropDuplicates(["dimension", "block", "vec_id", "embedding"]).groupBy("dimension", "block")
               .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")))
     return packed.select("dimension", F.col("rows.vec_id").alias(f"{prefix}_ids"),
                          F.flatten("rows.embedding").alias(f"{prefix}_values"))
