@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from vidmart.llm import byte_pairs, fingerprints, languages, mixing, pseudo_likelihood, repeats, shingle_join
 
@@ -105,13 +106,21 @@ def test_edited_texts_and_fingerprints(spark):
 
 def test_fingerprints_add_and_subtract(spark):
     f = fingerprints.fingerprint
-    from pyspark.sql import functions as F
     whole, part, rest = F.lit("a\nb\nc"), F.lit("b"), F.lit("c\na")
     row = spark.range(1).select((fingerprints.combine(f(part), f(rest)) == f(whole)).alias("added"),
                                 (fingerprints.combine(f(whole), f(part), -1) == f(rest)).alias("taken")).first()
     assert row.added and row.taken
 
 
+def test_counters_and_likeness_of_very_long_texts(spark):
+    texts = [("same\n" * 70_000,), *[("\n".join(f"{name}{i}" for i in range(70_000)),) for name in "ab"]]
+    vectors = [r.v for r in spark.createDataFrame(texts, "text string").select(fingerprints.fingerprint(F.col("text")).alias("v")).collect()]
+    frame = spark.createDataFrame([tuple(vectors)], "same array<long>, one array<long>, other array<long>")
+    same, one, other = (fingerprints.signed_counters(frame[c]) for c in frame.columns)
+    row = frame.select(same.alias("same"), fingerprints.likeness(one, other).alias("unrelated")).first()
+    assert {abs(v) for v in row.same} == {70_000} and row.unrelated < 0.3
+
+
 def test_mix_reaches_its_targets_and_repeats_itself(spark):
     docs = documents(spark, ["w " * (1 + i % 17) for i in range(900)] + [None, ""])
     rows = mixing.mix_sources(docs).collect()

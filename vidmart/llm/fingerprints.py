@@ -1,7 +1,7 @@
 """Document fingerprints as a homomorphic multiset hash of paragraphs.
 
 A paragraph is a non-empty line.  Two 64-bit hashes spread each paragraph over a
-wide vector of small counters, packed four to an integer; a document's
+wide vector of counters, packed two to an integer; a document's
 fingerprint is the sum of its paragraphs' vectors, modulo a power of two.  So
 the order of paragraphs does not matter, and adding or removing a paragraph is
 one vector addition or subtraction.  Because every counter is a sum of random
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SEEDS = (11, 23)
-#: Four counters of 15 bits in each packed integer, which leaves room to add two without overflow.
-COUNTER_BITS, COUNTERS = 15, 4
+#: Two counters of 30 bits in each packed integer.  No text has enough lines to fill one, and two integers can be added.
+COUNTER_BITS, COUNTERS = 30, 2
 MODULUS_MASK = (1 << COUNTER_BITS * COUNTERS) - 1
 LOWEST_BITS = sum(1 << COUNTER_BITS * i for i in range(COUNTERS))
 
@@ -51,7 +51,7 @@ def combine(left: Column, right: Column, sign: int = 1) -> Column:
 
 def as_text(vector: Column) -> Column:
     """Fixed-width lowercase hexadecimal."""
-    return F.array_join(F.transform(vector, lambda v: F.lower(F.lpad(F.hex(v), COUNTER_BITS, "0"))), "")
+    return F.array_join(F.transform(vector, lambda v: F.lower(F.lpad(F.hex(v), COUNTER_BITS * COUNTERS // 4, "0"))), "")
 
 
 def signed_counters(vector: Column) -> Column:
