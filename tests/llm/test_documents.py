@@ -155,6 +155,16 @@ def test_likely_texts_score_higher(spark):
     assert (rows[201].n_words, rows[201].log_likelihood, rows[201].per_word) == (0, 0.0, None)
 
 
+def test_rare_words_count_by_their_spelling(spark):
+    # Made-up words: more frequent ones than have a class of their own, and two texts of words seen once.
+    common = [" ".join(f"w{i}" for i in range(1500))] * 6
+    rare = ["banana bandana anagram", "xqjz#9 kv%wpfy zzq!x~h"]
+    plain = "w1 w2 w3"
+    rows = {r.doc_id: r for r in pseudo_likelihood.score_texts(documents(spark, [*common, *rare, plain]), rounds=1).collect()}
+    assert rows[6].n_words == rows[7].n_words == rows[8].n_words == 3
+    assert rows[8].log_likelihood > rows[6].log_likelihood > rows[7].log_likelihood
+
+
 def test_empty_tables_give_no_rows(empty):
     for result in (byte_pairs.encode_and_decode(empty, byte_pairs.read_ranks()), shingle_join.similar_groups(empty),
                    repeats.remove_repeats(empty), fingerprints.compare_with_edits(empty), mixing.mix_sources(empty),
