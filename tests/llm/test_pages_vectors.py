@@ -57,3 +57,25 @@ def test_audit_finds_each_damaged_record(spark):
     found = {(r.left_page_id, r.fault) for r in fixity.audit(records, copy).collect()}
     assert found == {(5, "missing"), (17, "altered"), (250, "altered")}
     assert {r.fault for r in fixity.audit(records.limit(0), records.filter("page_id = 1")).collect()} == {"added"}
+
+
+def test_audit_of_written_archives_ignores_moved_records(spark, tmp_path):
+    pages = spark.range(300).select(F.col("id").alias("page_id"), F.lit("http://a/").alias("url"),
+                                    F.repeat(F.lit("<p>é</p>\r\n\r\n"), (F.col("id") * 7 % 90).cast("int")).alias("html"))
+    shorter = pages.filter("page_id <> 5").withColumn(
+        "html", F.when(F.col("page_id") == 117, F.lit("<p>")).otherwise(F.col("html")))
+    stored = []
+    for name, some in (("whole", pages), ("damaged", shorter)):
+        fixity.write_archives(fixity.warc_records(some, pages_per_archive=100), str(tmp_path / name))
+        stored.append(fixity.read_archives(spark, str(tmp_path / name)))
+    laid_out = fixity.warc_records(pages, pages_per_archive=100).withColumn("record", F.col("record").cast("binary"))
+    assert sorted(stored[0].collect()) == sorted(laid_out.collect())
+    found = [(r.left_page_id, r.right_page_id, r.fault) for r in fixity.audit(*stored).collect()]
+    assert sorted(found) == [(5, None, "missing"), (117, 117, "altered")]
+
+
+def test_records_with_damaged_heads_end_at_the_next_one():
+    # Deliberately corrupted records, made up for the test.
+    record = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %s\r\n\r\nbody\r\n\r\n"
+    parts = [record % (1, b"4"), record % (2, b"9"), record % (3, b"?"), (record % (4, b"4"))[:-6]]
+    assert [(page, data) for _, _, page, data in fixity.split_records(b"".join(parts))] == list(enumerate(parts, 1))

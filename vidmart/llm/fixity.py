@@ -4,17 +4,27 @@ Pages are laid out as WARC records in archives.  Each record has a hash; records
 one stretch of bytes form a leaf, and every further level joins a fixed number of
 neighbouring ranges, up to one root per archive.  Two replicas are compared from their
 roots down: only branches whose hashes differ are followed, until the records
-that are altered, missing or added are found.
+that are altered, missing or added are found.  Records of these branches are matched
+by content and id, so one that only moved to another offset is intact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from vidmart.llm.storage import written
 
 FAN_OUT = 16
 LEAF_BYTES = 64 * 1024
+BLANK_LINE, FIRST_LINE = b"\r\n\r\n", b"WARC/1.1\r\n"
+RECORD_ID = re.compile(rb"\r\nWARC-Record-ID: <urn:page:(-?\d{1,18})>\r\n")
+BODY_LENGTH = re.compile(rb"\r\nContent-Length: (\d{1,18})\r\n\r\n")
+STORED = pa.schema([("archive", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()), ("page_id", pa.int64()),
+                    ("record", pa.binary())])
 
 
 def warc_records(pages: DataFrame, pages_per_archive: int = 1000) -> DataFrame:
@@ -42,7 +52,38 @@ def write_archives(records: DataFrame, path: str) -> None:
     """Write the records as WARC text files, one folder per archive, in order of their offsets."""
     (records.repartition("archive").sortWithinPartitions("archive", "offset")
      .select("archive", F.expr("left(record, length(record) - 4)").alias("record"))
-     .write.partitionBy("archive").option("lineSep", "\r\n\r\n").text(path))
+     .write.partitionBy("archive").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", 0).text(path))
+
+
+def split_records(data: bytes) -> Iterator[tuple[int, int, int | None, bytes]]:
+    """offset, length, page id and bytes of every record of an archive.
+
+    A record whose stated length does not lead to the next one ends where the next one
+    begins; one whose id cannot be read has none.
+    """
+    at = 0
+    while at < len(data):
+        head = data[at:data.find(BLANK_LINE, at) + 4]
+        stated, page = BODY_LENGTH.search(head), RECORD_ID.search(head)
+        end = at + len(head) + int(stated[1]) + 4 if stated else 0
+        if not stated or data[end - 4:end] != BLANK_LINE or end < len(data) and not data.startswith(FIRST_LINE, end):
+            following = data.find(BLANK_LINE + FIRST_LINE, at)
+            end = len(data) if following < 0 else following + 4
+        yield at, end - at, int(page[1]) if page else None, data[at:end]
+        at = end
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The records of archives that ``write_archives`` wrote, like ``warc_records`` but with ``record`` as bytes."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, data in zip(batch.column("archive"), batch.column("content")):
+                rows = [(archive.as_py(), *record) for record in split_records(data.as_py())]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), STORED)], schema=STORED)
+
+    files = spark.read.format("binaryFile").load(path).select(F.col("archive").cast("long"), "content")
+    return files.mapInArrow(split, "archive long, offset long, length long, page_id long, record binary")
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
@@ -62,7 +103,9 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records in which two replicas differ: archive, offset, both page ids and hashes, and ``fault``.
 
     Inputs are ``warc_records``-like tables (archive, offset, length, page_id,
-    record).  ``fault`` is altered, missing (not in the right replica) or added (only there).
+    record).  ``fault`` is altered, missing (not in the right replica) or added (only there);
+    ``offset`` is the left one unless the record is added.  Records that only moved are no faults.
+    One whose id is unreadable on the right is missing under its id and added without one.
     Equal replicas, also empty ones, give no rows; repeated records at one offset
     count as one.
     """
@@ -80,17 +123,30 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
         branches = [side.withColumn("parent", parent).join(
             suspect.withColumnRenamed("offset", "parent"), ["archive", "parent"], "left_semi").drop("parent")
             for side in below]
-        found = differing(*branches)
-        suspect, width = found.select("archive", "offset").distinct(), max(LEAF_BYTES, width // FAN_OUT)
-    return found
+        if below is levels[0]:
+            return differing_records(*branches)
+        suspect, width = differing(*branches), max(LEAF_BYTES, width // FAN_OUT)
 
 
 def differing(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of two levels whose hash at one archive and offset is not the same on both sides."""
-    ids = [c for c in ("page_id",) if c in left.columns]
-    named = [side.select("archive", "offset", *[F.col(c).alias(f"{name}_{c}") for c in (*ids, "hash")])
-             for name, side in (("left", left), ("right", right))]
+    """archive and offset of the ranges whose hash is not the same on both sides."""
+    return (left.withColumnRenamed("hash", "left_hash")
+            .join(right.withColumnRenamed("hash", "right_hash"), ["archive", "offset"], "full_outer")
+            .filter(~F.col("left_hash").eqNullSafe(F.col("right_hash"))).select("archive", "offset"))
+
+
+def differing_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records without an equal one on the other side, paired by page id; equal copies match one to one."""
+    def numbered(side: DataFrame, key: str) -> DataFrame:
+        return side.withColumn("copy", F.row_number().over(Window.partitionBy("archive", key).orderBy("offset", "hash")))
+
+    sides = [numbered(side, "hash") for side in (left, right)]
+    changed = [numbered(one.join(other.select("archive", "hash", "copy"), ["archive", "hash", "copy"], "left_anti"), "page_id")
+               .select("archive", "copy", "page_id", *[F.col(c).alias(f"{name}_{c}") for c in ("offset", "hash")],
+                       F.col("page_id").alias(f"{name}_page_id"))
+               for name, one, other in (("left", *sides), ("right", *reversed(sides)))]
     fault = (F.when(F.col("right_hash").isNull(), "missing").when(F.col("left_hash").isNull(), "added")
              .otherwise("altered"))
-    return (named[0].join(named[1], ["archive", "offset"], "full_outer")
-            .filter(~F.col("left_hash").eqNullSafe(F.col("right_hash"))).withColumn("fault", fault))
+    return (changed[0].join(changed[1], ["archive", "page_id", "copy"], "full_outer")
+            .select("archive", F.coalesce("left_offset", "right_offset").alias("offset"), "left_page_id", "left_hash",
+                    "right_page_id", "right_hash", fault.alias("fault")))
