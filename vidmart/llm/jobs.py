@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidmart.llm import (byte_pairs, fingerprints, languages, mixing, neighbours, pseudo_likelihood, repeats,
-                         shingle_join, url_filters)
+from vidmart.llm import (byte_pairs, decontamination, divergence, fingerprints, languages, mixing, neighbours,
+                         pseudo_likelihood, repeats, resampling, shingle_join, url_filters)
 from vidmart.llm.storage import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -62,3 +62,23 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a language model trained on the collection finds every document."""
     return pseudo_likelihood.score_texts(read_table(spark, folder, "documents"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that those that look like the benchmark's texts come first."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is text of benchmark items, and of which."""
+    found = decontamination.with_leaks(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                       read_table(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort("leaks.items"), ",")
+    return found.select("doc_id", "leaks.n_words", decontamination.n_hit().alias("n_hit"),
+                        F.size("leaks.items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"),
+                        (F.size("leaks.hits") > 0).alias("contaminated"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms typical of each."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
