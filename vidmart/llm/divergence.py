@@ -10,7 +10,6 @@ documents (``doc`` is null) and are added up by source.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,8 +20,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from vidmart.llm.storage import written
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
+#: Lower-cases ASCII letters and turns all other ASCII characters but the line end into spaces.
+TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() or b == 0x0A else 0x20 for b in bytes(range(256)).lower())
 #: Bytes of text, rows of counts and terms that a task handles at once.
 TEXT_AT_ONCE, COUNTS_AT_ONCE, TERMS_AT_ONCE = 32_000_000, 2_000_000, 20_000
 UNITS = 10**9
@@ -34,8 +33,8 @@ def combined(counts: pd.DataFrame, enough: int) -> pd.DataFrame:
 
     Words that occur in ``enough`` documents of a language lose the names of these documents.
     """
-    known = counts.assign(docs=np.where(counts["doc"] < 0, enough, 1)).groupby(["word", "lang"])["docs"].transform("sum") >= enough
-    common = counts[known].groupby(["word", "lang", "source"], as_index=False)["n"].sum()
+    known = counts.assign(docs=np.where(counts["doc"] < 0, enough, 1)).groupby(["word", "lang"], sort=False)["docs"].transform("sum") >= enough
+    common = counts[known].groupby(["word", "lang", "source"], as_index=False, sort=False)["n"].sum()
     return pd.concat([counts[~known], common.assign(doc=-1)], ignore_index=True)
 
 
@@ -47,55 +46,72 @@ def as_rows(counts: pd.DataFrame, **names: pa.Array) -> pa.RecordBatch:
                            names=["word", "lang", "source", "doc", "n"])
 
 
-def chunk_counts(documents: Iterator[tuple], enough: int) -> pa.RecordBatch:
-    """Counts of the chunks in some documents (doc, lang, source, text)."""
-    places: defaultdict[bytes, int] = defaultdict()
-    places.default_factory = places.__len__
-    docs, langs, sources, texts = zip(*documents)
-    found = [Counter(text.split()) for text in texts]
-    sizes = [len(chunks) for chunks in found]
-    lang, source = (pa.array(names, pa.string()).dictionary_encode() for names in (langs, sources))
-    counts = pd.DataFrame({
-        "word": np.fromiter((places[chunk] for chunks in found for chunk in chunks), np.int64, sum(sizes)),
-        "lang": np.repeat(np.asarray(lang.indices), sizes), "source": np.repeat(np.asarray(source.indices), sizes),
-        "doc": np.repeat(np.array(docs, dtype=np.int64), sizes),
-        "n": np.fromiter((n for chunks in found for n in chunks.values()), np.int64, sum(sizes))})
-    return as_rows(combined(counts, enough), word=pa.array(places, pa.binary()).cast(pa.string()),
-                   lang=lang.dictionary, source=source.dictionary)
+class ChunkCounts:
+    """Counts of the chunks in some documents, one document after another."""
+
+    def __init__(self) -> None:
+        self.places: defaultdict[bytes, int] = defaultdict()
+        self.places.default_factory = self.places.__len__
+        self.documents: list[tuple] = []
+        self.size = 0
+
+    def add(self, doc: int, lang: str, source: str, text: bytes) -> None:
+        chunks = Counter(text.split())
+        self.documents.append((doc, lang, source, np.fromiter(map(self.places.__getitem__, chunks), np.int32, len(chunks)),
+                               np.fromiter(chunks.values(), np.int32, len(chunks))))
+        self.size += len(text)
+
+    def rows(self, enough: int) -> pa.RecordBatch:
+        docs, langs, sources, words, n = zip(*self.documents)
+        sizes = [len(found) for found in words]
+        lang, source = (pa.array(names, pa.string()).dictionary_encode() for names in (langs, sources))
+        counts = pd.DataFrame({
+            "word": np.concatenate(words), "lang": np.repeat(np.asarray(lang.indices), sizes),
+            "source": np.repeat(np.asarray(source.indices), sizes), "doc": np.repeat(np.array(docs, dtype=np.int64), sizes),
+            "n": np.concatenate(n).astype(np.int64)})
+        return as_rows(combined(counts, enough), word=pa.array(self.places, pa.binary()).cast(pa.string()),
+                       lang=lang.dictionary, source=source.dictionary)
+
+
+def terms_of(chunks: list[str]) -> list[list[bytes]]:
+    """The terms of each chunk; chunks hold no white space, so they can share lines of one text."""
+    return [line.split() for line in "\n".join(chunks).encode("utf-8", "replace").translate(TERM_BYTES).split(b"\n")]
 
 
 def term_counts(rows: pa.Table, enough: int) -> pa.RecordBatch:
     """Counts of terms from those of chunks; each distinct chunk is split once."""
     chunk, lang, source = (rows[name].combine_chunks().dictionary_encode() for name in ("word", "lang", "source"))
-    places: dict[str, int] = {}
-    terms = [[places.setdefault(term, len(places)) for term in TERM.findall(text.translate(LOWER))]
-             for text in chunk.dictionary.to_pylist()]
-    of_chunk = np.asarray(chunk.indices)
-    sizes = np.array([len(found) for found in terms], dtype=np.int64)
-    starts, flat = np.cumsum(sizes) - sizes, np.array([term for found in terms for term in found], dtype=np.int64)
-    row = np.repeat(np.arange(len(of_chunk)), sizes[of_chunk])
-    within = np.arange(len(row)) - np.repeat(np.cumsum(sizes[of_chunk]) - sizes[of_chunk], sizes[of_chunk])
+    places: defaultdict[bytes, int] = defaultdict()
+    places.default_factory = places.__len__
+    terms = terms_of(chunk.dictionary.to_pylist())
+    sizes = np.fromiter(map(len, terms), np.int64, len(terms))
+    flat = np.fromiter((places[term] for found in terms for term in found), np.int64, int(sizes.sum()))
+    of_chunk, starts = np.asarray(chunk.indices), np.cumsum(sizes) - sizes
+    each = sizes[of_chunk]
+    row = np.repeat(np.arange(len(of_chunk)), each)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
     counts = pd.DataFrame({
         "word": flat[starts[of_chunk[row]] + within], "lang": np.asarray(lang.indices)[row],
         "source": np.asarray(source.indices)[row], "doc": rows["doc"].fill_null(-1).to_numpy()[row],
         "n": rows["n"].to_numpy()[row]})
     # a document may hold a term in several chunks
-    counts = counts.groupby(["word", "lang", "source", "doc"], as_index=False)["n"].sum()
-    return as_rows(combined(counts, enough), word=pa.array(places, pa.string()), lang=lang.dictionary, source=source.dictionary)
+    counts = counts.groupby(["word", "lang", "source", "doc"], as_index=False, sort=False)["n"].sum()
+    return as_rows(combined(counts, enough), word=pa.array(places, pa.binary()).cast(pa.string()),
+                   lang=lang.dictionary, source=source.dictionary)
 
 
 def count_chunks(enough: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        counts = ChunkCounts()
         for rows in batches:
-            for doc, lang, source, text in zip(*(column.to_pylist() for column in rows.columns)):
-                waiting.append((doc, lang, source, text.encode("utf-8", "replace")))
-                size += len(waiting[-1][-1])
-                if size >= TEXT_AT_ONCE:
-                    yield chunk_counts(waiting, enough)
-                    waiting, size = [], 0
-        if waiting:
-            yield chunk_counts(waiting, enough)
+            for i in range(len(rows)):
+                doc, lang, source, text = (column[i].as_py() for column in rows.columns)
+                counts.add(doc, lang, source, text.encode("utf-8", "replace"))
+                if counts.size >= TEXT_AT_ONCE:
+                    yield counts.rows(enough)
+                    counts = ChunkCounts()
+        if counts.documents:
+            yield counts.rows(enough)
     return count
 
 
