@@ -56,7 +56,7 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without long strings that occur more than once."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    return repeats.remove_repeats(read_table(spark, folder, "documents"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,8 @@ ANCHOR = 150
 #: An anchor may start this far from the start of a string that contains it.
 REACH = LENGTH - ANCHOR
 WIDTH = LENGTH + REACH
+#: Fills up segments cut short by the start or end of a text; no byte has this value.
+NOTHING = 256
 #: Segments sorted together.
 SORTED_AT_ONCE = 20_000
 #: Anchors with more different segments than a task can hold (65 MB) are resolved by counting strings instead.
@@ -129,7 +131,7 @@ def compare_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_stretches(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if len(rows) < 2:
         return
-    columns = np.zeros((len(rows), WIDTH), dtype=np.uint8)
+    columns = np.full((len(rows), WIDTH), NOTHING, dtype=np.uint16)
     for row, indent, data in zip(columns, rows["indent"], rows["data"]):
         row[indent:indent + len(data)] = np.frombuffer(data, dtype=np.uint8)
     indents = rows["indent"].to_numpy()
