@@ -134,6 +134,8 @@ def language_of(text: Column, network: ByteNetwork | None, spark: SparkSession)
             yield pd.DataFrame([(UNDETERMINED, 0.0) if text is None else guess(net, text) for text in texts],
                                columns=["lang_pred", "score"])
 
+    # so that Spark does not run the network again for a filter on its result
+    predict = predict.asNondeterministic()
     return predict(F.when(has_letter(text) & F.lit(network is not None), text))
 
 
