@@ -16,7 +16,7 @@ BASE = " ".join(f"word{i}" for i in range(60))
 PASSAGE = " ".join(f"shared{i}" for i in range(70))
 TEXTS = [None, "", " \n\t ", "one two", "ONE two", BASE, BASE.replace("word30", "other"), BASE.replace("word3", "x"),
          BASE.upper(), f"Före {PASSAGE} nachher", f"{PASSAGE}{PASSAGE}", "é" * 500, "a" * 900, "日本語 text, isn't it?  \n\n",
-         PASSAGE * 40, "\u00a0\u2003 mixed \x1c spaces 12345 ½²"]
+         PASSAGE * 40, " ".join(f"end{i}" for i in range(99)) + "\0" * 450, "\u00a0\u2003 mixed \x1c spaces 12345 ½²"]
 #: ``size``, ``bin`` and ``text_hash`` are names that the operators might use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, bin string"
 
@@ -49,6 +49,18 @@ def test_encoding_equals_the_tokenizer_library_and_decodes_back(docs):
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, row.tokens)).encode()).hexdigest()
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 2)
+    ranks = byte_pairs.read_ranks()
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pairs = byte_pairs.BytePairs(ranks)
+    for words in (["the", " river", "s"], ["the", " house"], [" garden", " wall"], [" river", "the"]):
+        pairs.learn(words)
+        assert len(pairs.words) <= 5
+        for word in words:
+            assert pairs.words[word] == (",".join(map(str, library.encode_ordinary(word))), word.encode())
+
+
 def shingle_set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

@@ -5,7 +5,7 @@ In each Spark task DuckDB holds the merge table.  A recursive query starts from
 row per byte of each new word and, in each step, joins neighbouring tokens with
 the merge table and contracts the word's lowest-ranked pair, the leftmost if it occurs more than
 once, until no pair can be merged.  Decoding joins tokens with their bytes and
-aggregates them in order.  A task remembers the words it has seen, within a fixed limit.
+aggregates them in order.  A worker remembers the words it meets often, within a fixed limit.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Words remembered by a task before it starts anew, and words encoded by one query.
-REMEMBERED, AT_ONCE = 700_000, 50_000
+#: Words that a worker learns before it forgets those not met since the last such moment (some 350 bytes each), and words
+#: encoded by one query.
+REMEMBERED, AT_ONCE = 150_000, 50_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, pos, token, step) AS (
@@ -70,8 +71,9 @@ class BytePairs:
         self.load("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                           "bytes": [token.hex() for token in ranks]}))
         self.byte_tokens = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int32)
-        self.tokens: dict[str, str] = {}
-        self.bytes: dict[str, bytes] = {}
+        #: Ids (decimal, joined by commas) and decoded bytes of each word met lately, and of those met before.
+        self.words: dict[str, tuple[str, bytes]] = {}
+        self.older: dict[str, tuple[str, bytes]] = {}
 
     def load(self, name: str, rows: pa.Table) -> None:
         self.db.register("loading", rows)
@@ -96,19 +98,21 @@ class BytePairs:
         return self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist()
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode the words not seen yet, and decode what came out."""
-        new = [word for word in words if word not in self.tokens]
-        if len(self.tokens) + len(new) > REMEMBERED:
-            self.tokens.clear()
-            self.bytes.clear()
-            new = list(words)
+        """Encode the words not remembered, and decode what came out; ``self.words`` has all of ``words`` then."""
+        if len(self.words) > REMEMBERED:
+            self.words, self.older = {}, self.words
+        new = []
+        for word in words:
+            if word not in self.words:
+                if (known := self.older.get(word)) is not None:
+                    self.words[word] = known
+                else:
+                    new.append(word)
         for i in range(0, len(new), AT_ONCE):
             some = new[i:i + AT_ONCE]
             encoded = self.encode_words(some)
             for word, tokens, data in zip(some, encoded.to_pylist(), self.decode_items(encoded)):
-                ids = ",".join(map(str, tokens))
-                self.tokens[word] = ids
-                self.bytes[ids] = data
+                self.words[word] = ",".join(map(str, tokens)), data
 
 
 #: One per Python worker and vocabulary, so that tasks which follow each other share what was learnt.
@@ -149,8 +153,8 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: boo
                                     for doc_id, text in zip(some["doc_id"], some["text"])], columns=columns)
 
     def digest(doc_id: int, words: list[str], pairs: BytePairs) -> tuple:
-        encoded = [pairs.tokens[word] for word in words]
-        ids, decoded = ",".join(encoded), b"".join([pairs.bytes[e] for e in encoded])
+        encoded = [pairs.words[word] for word in words]
+        ids, decoded = ",".join([ids for ids, _ in encoded]), b"".join([data for _, data in encoded])
         found = (doc_id, ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
                  hashlib.sha256(decoded).hexdigest())
         return (*found, [int(i) for i in ids.split(",")] if ids else [], decoded) if keep_tokens else found
