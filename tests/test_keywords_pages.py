@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vidmart import schemas
 from vidmart.operators.ingest import capped_search_pages, dedup_batch, video_records
-from vidmart.operators.keywords import feed_keywords, manual_keywords, resolve_keywords
+from vidmart.operators.keywords import feed_keyword_lists, feed_keywords, manual_keywords, resolve_keywords
 
 T0 = dt.datetime(2025, 4, 1)
 
@@ -31,6 +31,22 @@ def test_feed_titles_entities_cdata_blank_and_missing(spark):
     assert got == [(1, "US", 0, "a & b"), (1, "US", 1, "c<d"), (1, "US", 2, "007")]
 
 
+def test_only_whole_feed_documents_count(spark):
+    # Made-up feeds, most of them broken on purpose.
+    one = "<rss><channel><item><title>q</title></item></channel></rss>"
+    head = '<?xml version="1.0"?>'
+    payloads = {f"{head}\n<!-- c -->{one}\n": ["q"], f"\ufeff{head}{one}": ["q"], f"<!DOCTYPE rss>{one}": ["q"],
+                one.replace("rss", "feed"): [], f"{one} text": [], f"{one}<rss/>": [], f"{one}<other/>": [], f"text {one}": [],
+                f" {head}{one}": [], f"</feed>{one}<feed>": [], "": [], "text": [],
+                one.replace(">q<", ">a <b>bold</b>tail<"): ["a tail"], one.replace(">q<", "><b>x</b><"): [],
+                one.replace(">q<", ">a <![CDATA[<b>]]><!-- no --> &amp; c<"): ["a <b> & c"],
+                one.replace("<title>q</title>", "<title>1</title><title>2</title>"): ["1"],
+                one.replace("</channel>", "</channel><channel/><channel><item/><item><title>r</title></item></channel>"): ["q", "r"]}
+    feeds = spark.createDataFrame([(i, "US", T0, p) for i, p in enumerate(payloads)], schemas.TREND_FEEDS)
+    found = {r.batch_id: r.keywords for r in feed_keyword_lists(feeds).collect()}
+    assert [found[i] for i in range(len(payloads))] == list(payloads.values())
+
+
 def _settings(spark, rows):
     return spark.createDataFrame(rows, schemas.KEYWORD_SETTINGS)
 

@@ -71,10 +71,15 @@ def test_line_errors(spark):
         GOOD.replace('"title": "t"', '"title": null'),          # required field null
         GOOD.replace('"channel_id": "c", ', ""),                # required field absent
         "[1, 2]",                                               # not an object
+        GOOD + '], "x": [1',                                    # closes what it is read in, and opens it again
+        GOOD + '}, "x": {"y": 1',
+        GOOD + ", " + GOOD,                                     # two objects
+        GOOD + " x",
     ]
     got = sorted(tuple(r) for r in stage_line_errors(_lines(spark, lines)).collect())
     assert got == [(9, 1, "malformed"), (9, 2, "malformed"), (9, 3, "malformed"), (9, 4, "malformed"),
-                   (9, 5, "missing_required"), (9, 6, "missing_required"), (9, 7, "malformed")]
+                   (9, 5, "missing_required"), (9, 6, "missing_required"),
+                   *[(9, i, "malformed") for i in range(7, 12)]]
 
 
 def _landed_lines(spark, lines):

@@ -24,6 +24,8 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_corrupt_record",
     "ignoreSurroundingSpaces": "false",
 }
+#: What may stand before a document's root and nowhere else.
+_PROLOG = r"^\uFEFF?(<\?xml\s[^>]*\?>)?\s*(<!DOCTYPE[^>\[]*>)?"
 
 
 def _clean_list(items: Column) -> Column:
@@ -32,20 +34,25 @@ def _clean_list(items: Column) -> Column:
                     lambda x: x.isNotNull() & (x != ""))
 
 
+def _feed_titles(payload: str) -> Column:
+    """The first title of each item of a feed; null unless the payload is one XML document with the root ``rss``."""
+    inside = F.concat(F.lit("<feed>"), F.regexp_replace(payload, _PROLOG, ""), F.lit("</feed>"))
+    feed = F.from_xml(inside, FEED_XML, _XML_OPTIONS)
+    alone = (feed["_corrupt_record"].isNull() & feed["_VALUE"].isNull() & feed["xs_any"].isNull() & (F.size(feed["rss"]) == 1))
+    items = F.flatten(F.transform(feed["rss"][0]["channel"], lambda channel: F.coalesce(channel["item"], F.array())))
+    return F.when(alone, F.transform(items, lambda item: F.array_join(F.get(item["title"], F.lit(0))["_VALUE"], "")))
+
+
 def feed_keyword_lists(feeds: DataFrame) -> DataFrame:
     """(batch_id, geo, keywords): kept item titles of each landed feed, in document order.
 
-    Only ``item`` elements directly under ``rss/channel`` count.  A payload that
-    is not well-formed XML, or has no channel, gives an empty list.  Feeds
-    landed twice are identical copies; they are parsed first and the small
+    Only ``item`` elements directly under ``rss/channel`` count, and of a title only its own text, not that of
+    elements inside it.  A payload that is not one well-formed XML document, or has no channel, gives an
+    empty list.  Feeds landed twice are identical copies; they are parsed first and the small
     title lists are deduplicated afterwards.
     """
-    parsed = feeds.select("batch_id", "geo",
-                          F.from_xml("payload", FEED_XML, _XML_OPTIONS).alias("_x"))
-    titles = F.when(F.col("_x._corrupt_record").isNull(),
-                    _clean_list(F.col("_x.channel.item.title")))
-    return (parsed.select("batch_id", "geo", F.coalesce(titles, F.array().cast("array<string>"))
-                          .alias("keywords"))
+    titles = feeds.select("batch_id", "geo", _clean_list(_feed_titles("payload")).alias("keywords"))
+    return (titles.withColumn("keywords", F.coalesce("keywords", F.array().cast("array<string>")))
             .dropDuplicates(["batch_id"]))
 
 

@@ -117,7 +117,10 @@ LANDED = {
 }
 
 # Payload shapes (only the fields the library reads).
-FEED_XML = "channel STRUCT<item: ARRAY<STRUCT<title: STRING>>>, _corrupt_record STRING"
+# A feed is read inside an element of its own, which shows whether anything stands beside its root: text comes as
+# _VALUE, other elements as xs_any.  A title's own text comes in pieces if other markup interrupts it.
+FEED_XML = ("rss ARRAY<STRUCT<channel: ARRAY<STRUCT<item: ARRAY<STRUCT<title: ARRAY<STRUCT<_VALUE: ARRAY<STRING>>>>>>>>>, "
+            "_VALUE STRING, xs_any ARRAY<STRING>, _corrupt_record STRING")
 # Items, and the objects within them, stay text at first, so that an odd one costs only its own fields.
 PAYLOAD_JSON = "nextPageToken STRING, items ARRAY<STRING>, _corrupt_record STRING"
 SEARCH_ITEM_JSON = "id STRING, snippet STRING"
@@ -126,7 +129,7 @@ SNIPPET_JSON = "publishedAt STRING, channelId STRING, title STRING, description
 STATISTICS_ITEM_JSON = "id STRING, statistics STRING"
 COUNTERS_JSON = "viewCount STRING, likeCount STRING, commentCount STRING"
 # A stage line as text; counters must be JSON integers, so they are parsed as bigint.
-# The line is read as the only element of an array, which shows whether anything else is on it.
+# The line is read as the only element of an array, which shows whether anything follows the first object on it.
 STAGE_LINE_JSON = (
     "line ARRAY<STRUCT<video_id STRING, title STRING, description STRING, published_at STRING, channel_id STRING, "
     "channel_title STRING, views BIGINT, likes BIGINT, comments BIGINT, keyword STRING, "
