@@ -2,7 +2,7 @@
 
     python -m vidmart refresh /path/to/landed --root /shared/vidmart-prod
     python -m vidmart fetch|load|clean|warehouse|marts /path/to/landed --root /shared/vidmart-prod
-    python -m vidmart export /path/to/landed --root /shared/vidmart-prod --database jdbc:...
+    python -m vidmart export|sync /path/to/landed --root /shared/vidmart-prod --database jdbc:... --property driver=...
     python -m vidmart <job> /path/to/landed [--show 20]
 
 ``refresh`` runs the full refresh into ``--root`` (stage, raw, clean,
@@ -27,6 +27,7 @@ from vidmart import jobs
 from vidmart.plans import refresh as refresh_plan
 from vidmart.plans.landed import Landed
 from vidmart.plans.star_database import reload_star_database
+from vidmart.plans.star_sync import sync_star_database
 from vidmart.plans.warehouse import read_mart, read_star
 from vidmart.session import use_utc
 
@@ -40,6 +41,9 @@ TASKS = {
 }
 
 
+EXPORTS = {"export": reload_star_database, "sync": sync_star_database}
+
+
 def _job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if not name.startswith("_") and fn.__module__ == jobs.__name__)
@@ -47,10 +51,12 @@ def _job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vidmart", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["refresh", *TASKS, "export"] + _job_names())
+    parser.add_argument("job", choices=["refresh", *TASKS, *EXPORTS] + _job_names())
     parser.add_argument("landed", help="folder holding <table>.parquet landed tables")
-    parser.add_argument("--root", help="refresh, its tasks and export: folder for the lake, warehouse and marts")
-    parser.add_argument("--database", help="export: JDBC address of the database")
+    parser.add_argument("--root", help="refresh, its tasks, export and sync: folder for the lake, warehouse and marts")
+    parser.add_argument("--database", help="export and sync: JDBC address of the database")
+    parser.add_argument("--property", action="append", default=[], metavar="NAME=VALUE",
+                        help="export and sync: property of the database connection; may be repeated")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
 
@@ -58,20 +64,25 @@ def main(argv: list[str] | None = None) -> int:
              .config("spark.ui.enabled", "false")
              .getOrCreate())
     use_utc(spark)
-    if args.job in ("refresh", *TASKS, "export"):
+    if args.job in ("refresh", *TASKS, *EXPORTS):
         if not args.root:
             parser.error(f"{args.job} needs --root")
         layout = refresh_plan.RefreshLayout(args.root.rstrip("/"))
-        if args.job == "export":
+        changes = None
+        if args.job in EXPORTS:
             if not args.database:
-                parser.error("export needs --database")
-            reload_star_database(spark, read_star(spark, layout.warehouse), args.database)
+                parser.error(f"{args.job} needs --database")
+            properties = dict(text.split("=", 1) for text in args.property)
+            changes = EXPORTS[args.job](spark, read_star(spark, layout.warehouse), args.database, properties)
         else:
             refresh_plan.seed_raw(spark, args.landed, layout)
             for task in TASKS if args.job == "refresh" else [args.job]:
                 TASKS[task](spark, args.landed.rstrip("/"), layout)
-        result = (read_mart(spark, layout.marts, "top_channels_by_engagement") if args.job == "refresh"
-                  else refresh_plan.table_sizes(spark, layout))
+        if args.job == "sync":
+            result = changes
+        else:
+            result = (read_mart(spark, layout.marts, "top_channels_by_engagement") if args.job == "refresh"
+                      else refresh_plan.table_sizes(spark, layout))
     else:
         result = getattr(jobs, args.job)(spark, args.landed)
     result.show(args.show, truncate=False)

@@ -27,6 +27,7 @@ from vidmart.plans import refresh as refresh_plan
 from vidmart.plans import repair as repair_plan
 from vidmart.plans import replay as replay_plan
 from vidmart.plans import star_database as database_plan
+from vidmart.plans import star_sync as sync_plan
 from vidmart.plans import warehouse as warehouse_plan
 from vidmart.plans.landed import Landed
 from vidmart.session import run_folder, use_utc
@@ -452,6 +453,18 @@ def reload_star_database(spark, folder):
     return database_plan.read_star_database(spark, url, props)
 
 
+def sync_star_database(spark, folder):
+    """Bring star tables with declared keys, in an in-process database, up to date after a drain; returns the changed rows."""
+    url, props = _database()
+    raw = _raw(spark, folder)
+    sync_plan.declare_star_tables(spark, url, props, blank_padded=True)
+    for name, table in database_plan.in_load_order(star.build_star(clean_ops.clean_videos(raw))):
+        jdbc.jdbc_sink(table, url, name, props)
+    drained = stage.loadable_stage_rows(_table(spark, folder, "stage_lines"))
+    new = clean_ops.clean_videos(raw.unionByName(drained))
+    return sync_plan.sync_star_database(spark, star.build_star(new), url, props)
+
+
 def ensure_tables(spark, folder):
     """Declare lake, warehouse and mart tables (if missing) and the landed tables;
     returns every declared table with its row count."""
