@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from vidmart.operators.clean import clean_videos
 from vidmart.plans.fetch import fetched_rows, pages_per_run
 from vidmart.plans.landed import Landed
-from vidmart.plans.warehouse import publish_marts, read_mart, read_star, reload_warehouse
-from vidmart.schemas import FETCHED, MARTS
+from vidmart.plans.warehouse import (publish_marts, read_mart, read_star, reload_warehouse, star_buckets,
+                                     update_star)
+from vidmart.schemas import APPLIED, FETCHED, MARTS
 from vidmart.session import catalog_root, shared_root
 from vidmart.sources.catalog import LAKE_TABLES, publish_table
-from vidmart.sources.lake import (clean_write, mark_applied, pending_appends, raw_append, read_batches, read_clean,
-                                  read_raw)
+from vidmart.sources.clean_keys import bucket_count, build_keys, has_keys
+from vidmart.sources.lake import (applied_dir, clean_write, mark_applied, pending_appends, raw_append, read_batches,
+                                  read_clean, read_raw)
 from vidmart.sources.landed import landed_table, path_exists, table_scan
 from vidmart.sources.stage import stage_folder_lines, stage_write
 from vidmart.streaming.clean_stream import merge_into_clean
@@ -54,11 +56,35 @@ def bring_clean_up_to_date(spark: SparkSession, raw_dir: str, clean_dir: str) ->
     pending = pending_appends(spark, raw_dir, clean_dir).checkpoint(eager=True)
     if not path_exists(spark, clean_dir):
         clean_write(clean_videos(read_raw(spark, raw_dir)), clean_dir, replace_days_only=False)
+        build_keys(spark, clean_dir)
     elif not pending.isEmpty():
+        if not has_keys(spark, clean_dir):
+            build_keys(spark, clean_dir)
         merge_into_clean(spark, appended_rows(spark, raw_dir, pending), clean_dir)
     mark_applied(pending, clean_dir)
 
 
+def bring_star_up_to_date(spark: SparkSession, raw_dir: str, clean_dir: str, warehouse_dir: str) -> list[int] | None:
+    """Make the star reflect the clean table.
+
+    Everything is built the first time, and when the number of buckets has changed.  Otherwise only videos in raw appends
+    that came since are computed anew.
+    Returns the buckets of videos that were replaced; None if all were.
+    """
+    shared_root(spark)
+    merged = table_scan(spark, applied_dir(clean_dir), APPLIED)
+    pending = pending_appends(spark, raw_dir, warehouse_dir).join(merged, "append_id", "left_semi").checkpoint(eager=True)
+    replaced, buckets = [], bucket_count(spark, clean_dir) or 1
+    if star_buckets(spark, warehouse_dir) != buckets:
+        reload_warehouse(spark, read_clean(spark, clean_dir), warehouse_dir, buckets)
+        replaced = None
+    elif not pending.isEmpty():
+        replaced = update_star(spark, clean_dir, warehouse_dir,
+                               appended_rows(spark, raw_dir, pending).select("video_id").distinct())
+    mark_applied(pending, warehouse_dir)
+    return replaced
+
+
 @dataclass
 class RefreshLayout:
     """Where a refresh keeps its tables, all under one root folder."""
@@ -134,8 +160,8 @@ def clean_task(spark: SparkSession, layout: RefreshLayout) -> None:
 
 
 def warehouse_task(spark: SparkSession, layout: RefreshLayout) -> None:
-    """Rebuild, validate and replace the star."""
-    reload_warehouse(spark, read_clean(spark, layout.clean), layout.warehouse)
+    """Validate and replace the star rows of videos that changed."""
+    bring_star_up_to_date(spark, layout.raw, layout.clean, layout.warehouse)
 
 
 def marts_task(spark: SparkSession, layout: RefreshLayout, k: int = 20) -> None:

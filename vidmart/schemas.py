@@ -59,6 +59,11 @@ CLEAN = _schema(
 )
 CLEAN_COLUMNS = CLEAN.fieldNames()
 
+# What the star needs of clean rows, and the table that keeps it by bucket of videos.
+STAR_INPUT = ["video_id", "keyword", "channel_id", "channel_title", "publish_date",
+              "views", "likes", "comments", "batch_id", "ingest_seq"]
+CLEAN_KEYS = T.StructType([*[CLEAN[name] for name in STAR_INPUT], T.StructField("buckets", I), T.StructField("bucket", I)])
+
 # Warehouse star schema.
 DIM_CHANNEL = _schema(("channel_id", S), ("channel_name", S))
 DIM_KEYWORD = _schema(("keyword_name", S))
@@ -74,6 +79,9 @@ STAR = {
     "bridge_video_keyword": BRIDGE_VIDEO_KEYWORD,
 }
 
+# Which of its two folders each warehouse table is read from, and its buckets of videos; the last switch counts.
+SWITCHES = _schema(("switch", L), ("table_name", S), ("slot", S), ("buckets", I))
+
 # Marts.
 TOP_VIDEOS = _schema(
     ("video_id", S), ("channel_name", S), ("publish_date", D), ("views", L), ("likes", L), ("comments", L),

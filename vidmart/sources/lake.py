@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidmart.schemas import APPLIED, BATCHES, CLEAN, CLEAN_COLUMNS, RAW, RAW_COLUMNS
 from vidmart.sources.landed import table_scan
@@ -113,25 +114,29 @@ def clean_write(clean: DataFrame, clean_dir: str, replace_days_only: bool = True
 
 
 def clear_clean_days(spark: SparkSession, clean_dir: str, days: list) -> None:
-    """Empty the clean partitions of ``days`` (dates whose every row moved to another day).
+    """Empty the clean partitions of ``days`` (dates whose every row moved to another day)."""
+    rest = StructType([field for field in CLEAN if field.name != "publish_date"])
+    clear_partitions(spark, clean_dir, rest, "publish_date DATE", [f"DATE'{day.isoformat()}'" for day in days])
 
-    A dynamic overwrite cannot empty a partition (it only replaces the days
-    present in its input), so each day is overwritten with no rows through a
+
+def clear_partitions(spark: SparkSession, path: str, schema: StructType, partition: str, values: list[str]) -> None:
+    """Empty some partitions of a Parquet table, given as SQL values of the partition column.
+
+    A dynamic overwrite cannot empty a partition (it only replaces those
+    present in its input), so each one is overwritten with no rows through a
     static-partition ``INSERT OVERWRITE`` on a temporary catalog entry for the
-    table.  Dropping that entry leaves the data alone.
+    table.  Dropping that entry leaves the data alone.  ``schema`` has the other columns.
     """
-    if not days:
+    if not values:
         return
-    name = f"vidmart_clean_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CLEAN.fields)
-    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet PARTITIONED BY (publish_date) "
-              f"LOCATION '{clean_dir}'")
+    name = f"vidmart_parts_{uuid.uuid4().hex[:12]}"
+    column = partition.split()[0]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE `{name}` ({columns}, {partition}) USING parquet PARTITIONED BY ({column}) LOCATION '{path}'")
     try:
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in CLEAN.fields if f.name != "publish_date")
-        for day in days:
-            spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION (publish_date = DATE'{day.isoformat()}') "
-                      f"SELECT * FROM (SELECT {nothing}) WHERE false")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION ({column} = {value}) SELECT * FROM (SELECT {nothing}) WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
 

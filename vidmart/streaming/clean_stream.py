@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from vidmart.operators.clean import clean_videos, has_valid_metrics, is_complete
 from vidmart.operators.latest import latest_per_key
 from vidmart.schemas import CLEAN_COLUMNS, RAW
+from vidmart.sources.clean_keys import (bucket_count, build_keys, has_keys, keys_in, replace_keys, same_key,
+                                        touched_buckets)
 from vidmart.sources.lake import clean_write, clear_clean_days, read_clean
 from vidmart.sources.landed import file_stream, path_exists
 
@@ -40,8 +42,9 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
 
     With ``track_moved_keys`` (the default) the days where the new rows' keys
     currently live are touched too, which keeps the result exact when a
-    video's publication day changes between observations; finding them reads
-    the key columns of the whole clean table.  Without it only the new rows'
+    video's publication day changes between observations.  A table that keeps its keys apart
+    (``vidmart.sources.clean_keys``) tells these days from the buckets of the new rows' videos;
+    otherwise the key columns of the whole clean table are read.  Without it only the new rows'
     own days are read and rewritten, which is exact when videos keep their day.
 
     With ``own_days_only`` the rows on those other days are compared but left
@@ -51,13 +54,16 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
     fresh = clean_videos(new_raw).select(*CLEAN_COLUMNS).checkpoint(eager=True)
     days = {r.publish_date for r in touched_days(new_raw).collect()}
     merged = fresh
+    keyed = has_keys(spark, clean_dir)
     if path_exists(spark, clean_dir):
         current = read_clean(spark, clean_dir)
         pool = fresh
         if track_moved_keys:
             keys = fresh.select("video_id", "keyword")
-            same_key = (current["video_id"] == keys["video_id"]) & current["keyword"].eqNullSafe(keys["keyword"])
-            known = current.join(keys, same_key, "left_semi")
+            places = current
+            if keyed and not own_days_only:
+                places = keys_in(spark, clean_dir, touched_buckets(fresh, bucket_count(spark, clean_dir)))
+            known = places.join(keys, same_key(places, keys), "left_semi")
             if own_days_only:
                 pool = pool.unionByName(known.where(~F.col("publish_date").isin(days)))
             else:
@@ -69,6 +75,11 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
     kept = {r.publish_date for r in merged.select("publish_date").distinct().collect()}
     clean_write(merged, clean_dir, replace_days_only=True)
     clear_clean_days(spark, clean_dir, sorted(days - kept))
+    if keyed and track_moved_keys and not own_days_only:
+        keys = fresh.select("video_id", "keyword")
+        replace_keys(spark, clean_dir, keys, merged.join(keys, same_key(merged, keys), "left_semi"))
+    elif keyed:
+        build_keys(spark, clean_dir)
     return sorted(days)
 
 
@@ -89,6 +100,3 @@ def stream_clean(spark: SparkSession, raw: DataFrame, clean_dir: str, checkpoint
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-
-
-
