@@ -35,6 +35,8 @@ WORDS = 5
 PERCENT = 75
 KEYS = 16
 TILE_ROWS = 1024
+#: At most so many ids of texts, 16 bytes each, are sent to every executor.
+BROADCAST_IDS = 4_000_000
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[32, *range(9, 14)]] = True
 #: The columns of one tile's rows.
@@ -252,7 +254,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     singles = in_tiles(placed.join(bitmaps, "id").withColumn("component", F.col("id")))
     possible = written(singles.mapInPandas(closest_links, "left long, right long").distinct(), "possible-links")
     # every set with a possible partner is in one of these links, so no other text is needed from here on
-    needed = possible.select(F.col("left").alias("doc_id")).union(possible.select("right")).distinct()
+    needed = written(possible.select(F.col("left").alias("doc_id")).union(possible.select("right")).distinct(), "needed-ids")
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)  # else all texts would be shuffled to find a few
     linked_texts = written(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                            .withColumnRenamed("doc_id", "id"), "linked-texts")
     links = written(with_texts(possible, linked_texts).mapInPandas(confirm, "left long, right long, linked boolean")
