@@ -66,14 +66,21 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_similar_groups_equal_brute_force(docs):
-    sets = [shingle_set(t) for t in TEXTS]
-    group = list(range(len(TEXTS)))
-    for a, b in combinations(range(len(TEXTS)), 2):
+#: Made-up near copies: a row of texts in which each is close to the next, and texts that share a part with all of them.
+CROWD = [" ".join(f"w{i}" for i in range(n, n + 60)) for n in range(0, 60, 4)]
+CROWD += [" ".join(f"w{i}" for i in range(30, 90)) + f" own{n}" * (n % 9) for n in range(25)] + [" ".join(f"w{i}" for i in range(40, 60))]
+
+
+@pytest.mark.parametrize("texts, tile_rows", [(TEXTS, 1024), (CROWD, 1024), (CROWD, 4), (CROWD, 11)])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, texts, tile_rows):
+    monkeypatch.setattr(shingle_join, "TILE_ROWS", tile_rows)
+    sets = [shingle_set(t) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(docs).collect()}
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(documents(spark, texts)).collect()}
     assert rows == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 

@@ -8,10 +8,12 @@ bits in which two sets' hashed bitmaps differ bound their overlap from above.
 Pairs that stay possible are checked by intersecting the sorted shingles of
 the two texts.
 
-Pairs that are connected already need no check.  So the first pass takes one
-possible link between any two groups of a tile.  The last pass goes through every pair that is
+Pairs that are connected already need no check.  So the first passes take one
+possible link between any two groups of a tile: among the rows of each block of a crowded key, then among
+one row for each group found in these blocks.  The last pass goes through every pair that is
 still possible between different groups, inside the tiles, and returns only
-links; none that matters for the result is left out.
+links; none that matters for the result is left out.  There the rows of a crowd's largest group stay in their block, and
+only the others visit every block.
 
 Keys: two sets of similarity s share none of their k smallest hashes with a
 probability below (1 - s)**k, 3e-10 for the default values, and never if the sets have fewer
@@ -25,7 +27,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from vidmart.llm.components import components
 from vidmart.llm.hashing import prefix_sums, range_hashes, scrambled
@@ -199,13 +201,12 @@ def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[["left", "right"]].assign(linked=linked)
 
 
-def tiles(sets: DataFrame) -> DataFrame:
-    """Where sets meet: (id, tile, home, key) for the keys that at least two sets of fitting size share.
+def meetings(sets: DataFrame) -> DataFrame:
+    """Where sets meet: (id, home, key, band, rows) for the keys that at least two sets of fitting size share.
 
     A size band reaches from one size to the next that could be similar.  A
-    set is at home in its own band's tile and visits the band below.  Similar sets share many keys, so
-    of all keys under which the very same sets meet only the smallest is used.  Crowded keys are
-    cut into blocks, with a tile for each pair of blocks.
+    set is at home in its own band and visits the band below.  Similar sets share many keys, so
+    of all keys under which the very same sets meet only the smallest is used.  ``rows`` is the size of the crowd.
     """
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / float(np.log(100 / PERCENT)))
     keyed = sets.select("id", F.explode("keys").alias("key"), band.alias("own_band"))
@@ -220,12 +221,41 @@ def tiles(sets: DataFrame) -> DataFrame:
                    F.bit_xor(F.xxhash64("id", "home")).alias("members"))
               .filter((F.col("rows") > 1) & F.col("used"))
               .groupBy("band", "rows", "members").agg(F.min("key").alias("key")).drop("members"))
-    blocks = F.ceil(F.col("rows") / TILE_ROWS)
-    own = F.pmod(F.xxhash64("id"), blocks)
-    met = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
-                                lambda other: F.struct(F.least(own, other), F.greatest(own, other))))
-    return (placed.join(crowds, ["key", "band"]).select("id", "home", "key", "band", met.alias("blocks"))
-            .select("id", "home", "key", F.xxhash64("key", "band", "blocks").alias("tile")))
+    return placed.join(crowds, ["key", "band"]).select("id", "home", "key", "band", "rows")
+
+
+def block_of(row: str, rows: str) -> Column:
+    """The block of its crowd that a row belongs to."""
+    return F.pmod(F.xxhash64(row), F.ceil(F.col(rows) / TILE_ROWS))
+
+
+def in_blocks(met: DataFrame) -> DataFrame:
+    """Every row in the tile of its own block."""
+    return met.withColumn("tile", F.xxhash64("key", "band", block_of("id", "rows")))
+
+
+def one_per_group(met: DataFrame) -> DataFrame:
+    """For crowds of several blocks, one row of each group (``component``), in tiles of groups."""
+    groups = (met.filter(F.col("rows") > TILE_ROWS).groupBy("key", "band", "component")
+              .agg(F.min(F.struct("id", "home")).alias("first")))
+    sizes = groups.groupBy("key", "band").agg(F.count("*").alias("groups")).filter("groups > 1")
+    return (groups.join(sizes, ["key", "band"])
+            .select("first.id", F.lit(True).alias("home"), "key", "component",
+                    F.xxhash64("key", "band", F.lit("groups"), block_of("component", "groups")).alias("tile")))
+
+
+def across_blocks(met: DataFrame) -> DataFrame:
+    """Tiles in which all rows of different groups meet: rows of the largest group are in one block, others in all."""
+    groups = met.groupBy("key", "band", "component").agg(F.count("*").alias("n"))
+    largest = (groups.groupBy("key", "band").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                                 F.count("*").alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    own = block_of("id", "rows")
+    blocks = F.when(F.col("component") == F.col("largest"), F.array(own)).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.ceil(F.col("rows") / TILE_ROWS) - 1))
+    return (met.join(largest, ["key", "band"])
+            .select("id", "home", "key", "band", "component", F.explode(blocks).alias("block"))
+            .select("id", "home", "key", "component", F.xxhash64("key", "band", "block").alias("tile")))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -245,27 +275,29 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                    .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("bits").alias("bits")),
                    "distinct-sets")
     classes = sets.select(*same_set, "id")
-    placed = written(tiles(sets), "tiles")
+    met = written(meetings(sets), "meetings")
     bitmaps = sets.select("id", "n_shingles", "bits")
 
     def in_tiles(rows: DataFrame) -> DataFrame:
         return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles", "id")
 
-    singles = in_tiles(placed.join(bitmaps, "id").withColumn("component", F.col("id")))
-    possible = written(singles.mapInPandas(closest_links, "left long, right long").distinct(), "possible-links")
-    # every set with a possible partner is in one of these links, so no other text is needed from here on
-    needed = written(possible.select(F.col("left").alias("doc_id")).union(possible.select("right")).distinct(), "needed-ids")
-    if needed.count() <= BROADCAST_IDS:
-        needed = F.broadcast(needed)  # else all texts would be shuffled to find a few
-    linked_texts = written(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                           .withColumnRenamed("doc_id", "id"), "linked-texts")
-    links = written(with_texts(possible, linked_texts).mapInPandas(confirm, "left long, right long, linked boolean")
-                    .filter("linked").select("left", "right"), "links")
-    grouped = (bitmaps.join(components(links), "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    remaining = written(in_tiles(placed.join(grouped, "id")).mapInPandas(
+    def linked(placed: DataFrame) -> DataFrame:
+        """Links between the groups of each tile, one at most for any two groups."""
+        possible = written(in_tiles(placed.select("id", "home", "key", "component", "tile").join(bitmaps, "id"))
+                           .mapInPandas(closest_links, "left long, right long").distinct(), "possible-links")
+        return written(with_texts(possible, texts_of(texts, possible.select(F.col("left").alias("id")).union(possible.select("right"))))
+                       .mapInPandas(confirm, "left long, right long, linked boolean").filter("linked").select("left", "right"), "links")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return met.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    links = linked(in_blocks(met).withColumn("component", F.col("id")))
+    if not met.filter(F.col("rows") > TILE_ROWS).isEmpty():
+        few = written(one_per_group(grouped(links)), "group-rows")
+        links = links.union(linked(F.broadcast(few) if few.count() <= BROADCAST_IDS // 4 else few))
+    remaining = written(in_tiles(across_blocks(grouped(links)).join(bitmaps, "id")).mapInPandas(
         open_rows, "tile long, key long, id long, home boolean, n_shingles long, component long"), "open-rows")
-    last = in_tiles(remaining.join(linked_texts, "id")).mapInPandas(
+    last = in_tiles(remaining.join(texts_of(texts, remaining.select("id")), "id")).mapInPandas(
         remaining_links, "left long, right long")
     groups = components(links.union(last))
     by_class = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
@@ -273,6 +305,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Id and text of some documents."""
+    ids = written(ids.distinct(), "wanted-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)  # else all texts would be shuffled to find a few
+    return written(texts.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").dropDuplicates(["id"]), "wanted-texts")
+
+
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Both texts (columns id, text) of every pair."""
     right = texts.select(F.col("id").alias("right"), F.col("text").alias("right_text"))
