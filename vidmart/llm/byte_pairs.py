@@ -26,7 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words that a worker learns before it forgets those not met since the last such moment (some 350 bytes each), and words
 #: encoded by one query.
-REMEMBERED, AT_ONCE = 150_000, 50_000
+REMEMBERED, AT_ONCE = 300_000, 50_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, pos, token, step) AS (
@@ -115,6 +115,13 @@ class BytePairs:
                 self.words[word] = ",".join(map(str, tokens)), data
 
 
+    def rest(self) -> None:
+        """Give back what queries have left in memory: the worker may stay on next to other work."""
+        self.db.execute("SET memory_limit = '64MB'")
+        self.db.execute("RESET memory_limit")
+        pa.default_memory_pool().release_unused()
+
+
 #: One per Python worker and vocabulary, so that tasks which follow each other share what was learnt.
 WORKER_PAIRS: dict[str, BytePairs] = {}
 
@@ -145,12 +152,10 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: boo
         for rows in batches:
             for start in range(0, len(rows), 1000):
                 some = rows.iloc[start:start + 1000]
-                words = set()
-                for text in some["text"]:
-                    words.update(split.findall(text))
-                pairs.learn(words)
-                yield pd.DataFrame([digest(doc_id, split.findall(text), pairs)
-                                    for doc_id, text in zip(some["doc_id"], some["text"])], columns=columns)
+                words = [split.findall(text) for text in some["text"]]
+                pairs.learn(set().union(*words))
+                yield pd.DataFrame([digest(doc_id, found, pairs) for doc_id, found in zip(some["doc_id"], words)], columns=columns)
+        pairs.rest()
 
     def digest(doc_id: int, words: list[str], pairs: BytePairs) -> tuple:
         encoded = [pairs.words[word] for word in words]
