@@ -62,7 +62,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    return byte_pairs.encode_and_decode(docs, byte_pairs.read_ranks())
+    return byte_pairs.encode_and_decode(docs, byte_pairs.read_ranks(), keep_words=False)
 
 
 STAGES = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Default normalisation keeps ASCII letters, ASCII digits and the backslash;
 # everything else, white space included, is deleted.  Java's POSIX class
 # \p{Alnum} is exactly [a-zA-Z0-9] (ASCII only unless Unicode classes are
-# requested) and is matched many times faster than the spelled-out ranges.
+# requested) and is matched about 1.5 times faster than the spelled-out ranges.
 _KEEP_COMPACT = r"[^\p{Alnum}\\]"
 # Spaced normalisation keeps ASCII letters, digits and the six ASCII white
 # space characters (space, tab, newline, carriage return, form feed, vertical tab).
