@@ -154,6 +154,30 @@ def test_mix_reaches_its_targets_and_repeats_itself(spark):
     assert target["s1"] == pytest.approx(2 * target["s0"]) and target["s2"] == pytest.approx(3 * target["s0"])
 
 
+def test_longer_texts_are_likelier_in_the_mix(spark):
+    docs = spark.createDataFrame([(i, "w " * (50 if i % 2 else 2000), "all" if i < 4000 else "other") for i in range(4400)],
+                                 "doc_id long, text string, source string")
+    sizes = docs.select("source", mixing.word_count(docs.text).alias("size"))
+    quotas = mixing.source_quotas(mixing.ranked_sizes(docs))
+    chances = sizes.join(quotas, "source").withColumn("chance", mixing.inclusion(F.col("size")))
+    for row in chances.groupBy("source").agg(F.sum(F.col("size") * F.col("chance")).alias("expected"),
+                                             F.first(F.col("share") * F.col("source_size")).alias("wanted")).collect():
+        assert row.expected == pytest.approx(row.wanted)
+    taken = {True: [], False: []}
+    for row in mixing.mix_sources(docs).filter("source = 'all'").collect():
+        taken[row.size > 50].append(row.copies)
+    long, short = (sum(taken[kind]) / len(taken[kind]) for kind in (True, False))
+    assert 0.65 < short < 0.75 < long < 0.85  # the small source is full at three times its size, which leaves 0.8
+
+
+def test_mix_is_the_same_with_more_bins(spark, monkeypatch):
+    docs = documents(spark, ["w " * (1 + i % 17) for i in range(900)])
+    plain = sorted(map(str, mixing.mix_sources(docs).collect()))
+    monkeypatch.setattr(mixing, "BINS", 1)
+    monkeypatch.setattr(mixing, "BIN_ROWS", 10)
+    assert sorted(map(str, mixing.mix_sources(docs).collect())) == plain
+
+
 def test_languages_of_unseen_texts(spark):
     # Made-up labelled sentences for the test.
     english, german = "the house and the garden are near the river", "das haus und der garten sind nahe am fluss"

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -29,3 +33,17 @@ def test_collection_without_labels_keeps_its_texts(spark):
     docs = spark.createDataFrame([(1, "the river", None, "s", 9), (2, "12 !", None, "s", 4), (3, None, None, "s", 0)], SCHEMA)
     rows = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert [(r.doc_id, r.text, r.lang) for r in rows] == [(1, "the river", None)]
+
+
+def test_only_texts_in_no_language_are_rejected(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    # A made-up text with an equal share of every language, so that none fits it.
+    parts = (docs.filter("lang is not null and n_chars > 1024").groupBy("lang")
+             .agg(F.substring(F.min_by("text", "doc_id"), 1, 1024).alias("part")))
+    mixed = parts.agg(F.lit(-1).cast("long").alias("doc_id"), F.concat_ws(" ", F.collect_list("part")).alias("text"),
+                      F.lit(None).cast("string").alias("lang"), F.lit("s").alias("source"), F.lit(4096).cast("long").alias("n_chars"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs.select(mixed.columns).union(mixed), "")
+    words = F.split("text", " ")
+    varied = F.size(F.array_distinct(words)) > 0.2 * F.size(words)
+    assert kept.filter("doc_id = -1").isEmpty()
+    assert kept.filter(varied).count() == docs.filter(varied & F.col("text").rlike(r"\p{L}")).count()

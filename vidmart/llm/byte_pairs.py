@@ -22,6 +22,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from vidmart.llm.storage import bound_batches
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words that a worker learns before it forgets those not met since the last such moment (some 350 bytes each), and words
@@ -143,6 +145,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: boo
     encoded one by one; an empty table gives no rows.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     shipped = spark.sparkContext.broadcast(ranks)
     key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
     split = regex.compile(SPLIT)

@@ -18,6 +18,8 @@ import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from vidmart.llm.storage import bound_batches
+
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -125,6 +127,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 250) -> ByteNet
 
 def language_of(text: Column, network: ByteNetwork | None, spark: SparkSession) -> Column:
     """Predicted language of a text as a struct of lang_pred and score, the mean probability over its windows."""
+    bound_batches(spark)
     shipped = spark.sparkContext.broadcast(network)
 
     @F.pandas_udf("lang_pred string, score double")

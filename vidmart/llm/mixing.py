@@ -9,8 +9,12 @@ odds divided by the odds of their inclusion probability, and the lowest ranks ar
 the target is reached.  One last document, the one whose size fits the
 remaining gap best, closes it.
 
-Only (id, source, size, rank) rows are shuffled.  Prefix sums run over fixed
-rank bins, so no source is ever sorted as a whole, and the decision per document
+Each document has an inclusion probability of its own, which grows with its length: of what is
+left out or not repeated, more are short texts.  The probabilities of a source are set so that the
+expected number of words is the number wanted.
+
+Only (id, source, size, rank) rows are shuffled.  Prefix sums run over bins of the
+rank, more of them for larger sources, so no source is ever sorted as a whole, and the decision per document
 follows from a few numbers per source.
 """
 
@@ -21,7 +25,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from vidmart.llm.storage import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-BINS = 1024
+#: Rank bins of a source: at least so many, and one for so many documents.
+BINS, BIN_ROWS = 1024, 10_000
+#: Words at which a text is half way between the least and the most preferred.
+HALF_PREFERRED = 500
 
 
 def word_count(text: Column) -> Column:
@@ -35,6 +42,21 @@ def uniform_draw(key: Column, seed: int) -> Column:
     return (top_bits + 0.5) / float(1 << 52)
 
 
+def preference(size: Column) -> Column:
+    """How much a document of this size is preferred, from 0 to 999; a whole number, so that sums are exact."""
+    return F.floor(size * 1000 / (size + HALF_PREFERRED)).cast("long")
+
+
+def inclusion(size: Column) -> Column:
+    """A document's probability of one more copy, from its source's ``share`` and mean ``preferred``.
+
+    It lies between share**2 and share * (2 - share); weighted by size, its mean is the share.
+    """
+    share = F.col("share")
+    own = share + share * (1 - share) * (preference(size) - F.col("preferred")) / 1000
+    return F.least(own, F.lit(1 - 1e-12))  # so that its odds stay finite
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_copies: int) -> DataFrame:
     """Per source: ``source_size`` and ``target``.
 
@@ -70,17 +92,24 @@ def source_quotas(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_co
     """What decides each source's documents.
 
     Columns: source, source_size, target, ``certain`` (whole copies of every
-    document), ``inclusion`` (probability of one more), ``cut`` (ranks below it
-    are included) and ``last_id`` (the document that closes the gap, or null).
+    document), ``share`` (part of the source's words to take once more), ``preferred`` (mean preference of
+    its words), ``cut`` (ranks below it are included) and ``last_id`` (the document that closes the gap, or null).
     """
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
+    sums = written(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("documents"),
+        F.sum(F.col("size") * preference(F.col("size"))).alias("preferences")), "mix-sums")
+    bins = F.greatest(F.lit(BINS), F.ceil(F.col("documents") / BIN_ROWS))
+    described = sums.select(F.col("source").alias("d"), bins.alias("bins"), F.coalesce(
+        F.col("preferences") / F.nullif("source_size", F.lit(0)), F.lit(0.0)).alias("preferred"))
+    targets = source_targets(sums.select("source", "source_size"), weights, max_copies)
+    targets = targets.join(described, targets.source.eqNullSafe(described.d)).drop("d")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plans = written(targets.withColumn("certain", F.floor(copies + 1e-9))
-                    .withColumn("inclusion", F.greatest(copies - F.col("certain"), F.lit(0.0)))
+                    .withColumn("share", F.greatest(copies - F.col("certain"), F.lit(0.0)))
                     .withColumn("wanted", F.greatest(F.col("target") - F.col("certain") * F.col("source_size"),
                                                      F.lit(0.0))), "mix-targets")
-    open_docs = with_rank(sized, plans).filter((F.col("size") > 0) & (F.col("inclusion") > 0))
-    binned = open_docs.withColumn("bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)))
+    open_docs = with_rank(sized, plans).filter((F.col("size") > 0) & (F.col("share") > 0))
+    binned = open_docs.withColumn("bin", F.least(F.floor(F.col("rank") * F.col("bins")), F.col("bins") - 1))
 
     running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bins = (binned.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
@@ -105,7 +134,7 @@ def source_quotas(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_co
                .select(F.col("source").alias("c"), F.col("best.doc_id").alias("last_id")))
     return written(plans.join(cuts, plans.source.eqNullSafe(cuts.s), "left")
                    .join(closing, plans.source.eqNullSafe(closing.c), "left")
-                   .select("source", "source_size", "target", "certain", "inclusion",
+                   .select("source", "source_size", "target", "certain", "share", "preferred",
                            F.coalesce("cut", F.lit(2.0)).alias("cut"), "last_id"), "mix-quotas")
 
 
@@ -114,12 +143,13 @@ def with_rank(docs: DataFrame, quotas: DataFrame) -> DataFrame:
     quotas = quotas.withColumnRenamed("source", "quota_source")
     joined = docs.join(quotas, docs.source.eqNullSafe(quotas.quota_source), "left").drop("quota_source")
     draw_odds = F.col("draw") / (1 - F.col("draw"))
-    odds = F.when(F.col("inclusion") > 0, F.col("inclusion") / (1 - F.col("inclusion")))
+    chance = F.when(F.col("share") > 0, inclusion(F.col("size")))
+    odds = chance / (1 - chance)
     return joined.withColumn("rank", draw_odds / odds / (1 + draw_odds / odds))
 
 
 def copies_taken(ranked: DataFrame) -> Column:
-    extra = (F.col("inclusion") > 0) & ((F.col("rank") < F.col("cut")) | F.col("doc_id").eqNullSafe(F.col("last_id"))
+    extra = (F.col("share") > 0) & ((F.col("rank") < F.col("cut")) | F.col("doc_id").eqNullSafe(F.col("last_id"))
                                         & F.col("last_id").isNotNull())
     return (F.col("certain") + F.coalesce(extra, F.lit(False)).cast("long")).cast("long")
 
@@ -149,8 +179,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_c
     quotas = source_quotas(written(ranked_sizes(docs, seed), "mix-sizes"), weights, max_copies)
     keyed = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source",
                         uniform_draw(F.col("doc_id"), seed).alias("draw"),
-                        F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("has_words"))
-    ranked = with_rank(keyed.filter("has_words"), quotas)
+                        word_count(F.col("text")).alias("size"))
+    ranked = with_rank(keyed.filter("size > 0"), quotas)
     repeated = ranked.withColumn("copies", copies_taken(ranked)).filter("copies > 0")
     return (repeated.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("document.*"))
