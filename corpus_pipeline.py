@@ -12,18 +12,23 @@ from vidmart.llm import byte_pairs, languages, mixing, repeats, shingle_join
 from vidmart.llm.storage import read_table, written
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Texts of at least so many characters must resemble one language at least so much; shorter ones say too little.
+JUDGED_CHARS, LEAST_LIKENESS = 512, 0.45
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter; give unlabelled ones their predicted language.
+    """Drop documents that are in no language; give unlabelled ones their predicted language.
 
+    These are texts without any letter, and longer ones that resemble no language more than the others
+    together, such as mixtures or many texts of one word over and over.
     Without labelled documents there is nothing to predict from, and ``lang`` stays null.
     """
     network = languages.fit_languages(docs)
     if network is None:
         return docs.filter(languages.has_letter(F.col("text"))).select(COLUMNS)
     found = docs.select(*COLUMNS, languages.language_of(F.col("text"), network, spark).alias("found"))
-    return (found.filter(F.col("found.lang_pred") != languages.UNDETERMINED)
+    known = (F.col("found.score") >= LEAST_LIKENESS) | (F.length("text") < JUDGED_CHARS)
+    return (found.filter((F.col("found.lang_pred") != languages.UNDETERMINED) & known)
             .withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(COLUMNS))
 
 
