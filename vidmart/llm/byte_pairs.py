@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words that a worker learns before it forgets those not met since the last such moment (some 350 bytes each), and words
 #: encoded by one query.
-REMEMBERED, AT_ONCE = 300_000, 50_000
+REMEMBERED, AT_ONCE = 150_000, 10_000
 
 CONTRACT = """
 WITH RECURSIVE state(word, pos, token, step) AS (
@@ -165,7 +165,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: boo
         ids, decoded = ",".join([ids for ids, _ in encoded]), b"".join([data for _, data in encoded])
         found = (doc_id, ids.count(",") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
                  hashlib.sha256(decoded).hexdigest())
-        return (*found, [int(i) for i in ids.split(",")] if ids else [], decoded) if keep_tokens else found
+        return (*found, np.fromstring(ids, dtype=np.int32, sep=",") if ids else np.empty(0, np.int32), decoded) if keep_tokens else found
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", tokens array<int>, decoded binary" if keep_tokens else ""

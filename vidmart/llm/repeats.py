@@ -233,7 +233,8 @@ def with_rest(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = written(repeated_spans(texts), "repeated-spans")
-    rest = F.pandas_udf(rest_of, "n_bytes long, n_removed long, n_spans long, text string, sha256 string")
+    # not deterministic to Spark, so that a filter on the result does not cut every text a second time
+    rest = F.pandas_udf(rest_of, "n_bytes long, n_removed long, n_spans long, text string, sha256 string").asNondeterministic()
     return (docs.join(spans, "doc_id", "left")
             .withColumn("rest", rest(F.coalesce("text", F.lit("")), "spans")).drop("spans"))
 
