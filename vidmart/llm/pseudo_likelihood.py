@@ -51,9 +51,21 @@ def new_weights(seed: int = 5) -> Weights:
             for name, shape in shapes.items()}
 
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
+def row_sums(table: np.ndarray) -> np.ndarray:
+    """Sum of each row, as a product: that is faster for many short rows."""
+    return table @ np.ones(table.shape[1], dtype=table.dtype)
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    powers /= row_sums(powers)[:, None]
+    return powers
+
+
+def log_shares(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of the softmax of one chosen column in each row."""
     scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores[np.arange(len(scores)), chosen] - np.log(row_sums(np.exp(scores)))
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +89,9 @@ def by_group(targets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def log_probabilities(net: Weights, targets: np.ndarray, context: np.ndarray) -> np.ndarray:
     """Log probability of each word's class given its neighbours."""
     hidden = np.tanh(net["words"][context].reshape(len(targets), -1) @ net["hidden"] + net["hidden_bias"])
-    found = log_softmax(hidden @ net["group"] + net["group_bias"])[np.arange(len(targets)), targets // IN_GROUP]
+    found = log_shares(hidden @ net["group"] + net["group_bias"], targets // IN_GROUP)
     for group, rows in by_group(targets):
-        inner = log_softmax(hidden[rows] @ net["member"][group] + net["member_bias"][group])
-        found[rows] += inner[np.arange(len(rows)), targets[rows] % IN_GROUP]
+        found[rows] += log_shares(hidden[rows] @ net["member"][group] + net["member_bias"][group], targets[rows] % IN_GROUP)
     return found
 
 
@@ -90,14 +101,15 @@ def gradients(net: Weights, targets: np.ndarray, context: np.ndarray) -> Weights
     seen = net["words"][context].reshape(n, -1)
     hidden = np.tanh(seen @ net["hidden"] + net["hidden_bias"])
     slopes = {name: np.zeros_like(w) for name, w in net.items()}
-    error = np.exp(log_softmax(hidden @ net["group"] + net["group_bias"]))
+    error = softmax(hidden @ net["group"] + net["group_bias"])
     error[np.arange(n), targets // IN_GROUP] -= 1
     slopes["group"], slopes["group_bias"] = hidden.T @ error, error.sum(axis=0)
     back = error @ net["group"].T
     for group, rows in by_group(targets):
-        error = np.exp(log_softmax(hidden[rows] @ net["member"][group] + net["member_bias"][group]))
+        own = hidden[rows]
+        error = softmax(own @ net["member"][group] + net["member_bias"][group])
         error[np.arange(len(rows)), targets[rows] % IN_GROUP] -= 1
-        slopes["member"][group], slopes["member_bias"][group] = hidden[rows].T @ error, error.sum(axis=0)
+        slopes["member"][group], slopes["member_bias"][group] = own.T @ error, error.sum(axis=0)
         back[rows] += error @ net["member"][group].T
     back *= 1 - hidden ** 2
     slopes["hidden"], slopes["hidden_bias"] = seen.T @ back, back.sum(axis=0)
