@@ -29,6 +29,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words that a worker learns before it forgets those not met since the last such moment (some 350 bytes each), and words
 #: encoded by one query.
 REMEMBERED, AT_ONCE = 150_000, 10_000
+#: Texts split into words at once.
+TEXTS_AT_ONCE = 200
 
 CONTRACT = """
 WITH RECURSIVE state(word, pos, token, step) AS (
@@ -65,9 +67,10 @@ class BytePairs:
     """Encodes words to token ids and back for one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.remembered = REMEMBERED
         merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1})
+        self.db = duckdb.connect(config={"threads": 1, "allocator_flush_threshold": "1MB"})
         self.load("merges", pa.table(dict(zip(("first", "second", "merged"),
                                               np.array(merges, dtype=np.int32).reshape(-1, 3).T))))
         self.load("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
@@ -101,7 +104,7 @@ class BytePairs:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words not remembered, and decode what came out; ``self.words`` has all of ``words`` then."""
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > self.remembered:
             self.words, self.older = {}, self.words
         new = []
         for word in words:
@@ -128,14 +131,16 @@ class BytePairs:
 WORKER_PAIRS: dict[str, BytePairs] = {}
 
 
-def worker_pairs(key: str, ranks: dict[bytes, int]) -> BytePairs:
+def worker_pairs(key: str, ranks: dict[bytes, int], remembered: int) -> BytePairs:
     if key not in WORKER_PAIRS:
         WORKER_PAIRS.clear()
         WORKER_PAIRS[key] = BytePairs(ranks)
+    WORKER_PAIRS[key].remembered = remembered
     return WORKER_PAIRS[key]
 
 
-def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: bool = True) -> DataFrame:
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: bool = True,
+                      remembered: int = REMEMBERED) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Columns:
@@ -143,6 +148,8 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: boo
     decoded_sha256 (of the decoded bytes) and, with ``keep_tokens``, the ids as
     ``tokens`` and the decoded ``decoded``.  A null or empty text has no tokens.  Repeated rows are
     encoded one by one; an empty table gives no rows.
+
+    A worker that may remember fewer words needs less memory and encodes some words again; the result is the same.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -151,10 +158,10 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], keep_tokens: boo
     split = regex.compile(SPLIT)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = worker_pairs(key, shipped.value)
+        pairs = worker_pairs(key, shipped.value, remembered)
         for rows in batches:
-            for start in range(0, len(rows), 1000):
-                some = rows.iloc[start:start + 1000]
+            for start in range(0, len(rows), TEXTS_AT_ONCE):
+                some = rows.iloc[start:start + TEXTS_AT_ONCE]
                 words = [split.findall(text) for text in some["text"]]
                 pairs.learn(set().union(*words))
                 yield pd.DataFrame([digest(doc_id, found, pairs) for doc_id, found in zip(some["doc_id"], words)], columns=columns)
