@@ -14,6 +14,8 @@ from vidmart.llm.storage import read_table, written
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Texts of at least so many characters must resemble one language at least so much; shorter ones say too little.
 JUDGED_CHARS, LEAST_LIKENESS = 512, 0.45
+#: Words that an encoding worker remembers: few, as the memory of its executor also serves the stages before.
+REMEMBERED_WORDS = 50_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,7 +69,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    return byte_pairs.encode_and_decode(docs, byte_pairs.read_ranks())
+    return byte_pairs.encode_and_decode(docs, byte_pairs.read_ranks(), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
