@@ -5,6 +5,7 @@ equals the sequential replay, and the JDBC export round-trips."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -22,6 +23,7 @@ from vidmart.sources import lake, stage
 from vidmart.sources.landed import landed_table
 from vidmart.streaming import clean_stream
 from tests.conftest import data_dir
+from tests.helpers import raw_frame, ts
 
 
 def _rows(df):
@@ -126,6 +128,36 @@ def test_replay_shortcut_equals_sequential_replay(spark, folder):
     assert len(results[0]) > 0
 
 
+def _invented_runs(spark, found):
+    """Landed inputs made up for the test: run i searches "k" and finds ``found[i]``, pairs of video id and time."""
+    pages = [(i, "k", 0, None, json.dumps({"items": [
+        {"id": {"kind": "youtube#video", "videoId": video}, "snippet": {"publishedAt": f"2025-05-{time}:00:00Z"}}
+        for video, time in items]})) for i, items in enumerate(found, 1)]
+    runs = [(i, "US", ts(f"2025-05-20 {i:02}:00:00"), "manual", 5, 7, 25, 4) for i in range(1, len(found) + 1)]
+    frame = lambda rows, name: spark.createDataFrame(rows, schemas.LANDED[name])
+    return Landed(frame(runs, "fetch_runs"), frame([], "trend_feeds"), frame([("US", "k", None)], "keyword_settings"),
+                  frame(pages, "search_pages"), frame([], "stat_responses"))
+
+
+@pytest.mark.parametrize("start", ["2025-05-14 00:00:00", None])
+def test_replay_needs_no_loop_when_a_repeat_displaces_the_latest_result(spark, monkeypatch, start):
+    # Run 1 finds "a" twice and keeps the last result, published earlier.  So run 2 still takes "b".  The cursor of run 3
+    # lies between the two results for "a", so there the first one stays.
+    landed = _invented_runs(spark, [[("a", "18T10"), ("a", "15T10")], [("b", "16T10"), ("c", "17T10")],
+                                    [("a", "18T10"), ("a", "15T10"), ("d", "17T09")], [("e", "18T09"), ("f", "18T11")]])
+    results = []
+    for replay in (replay_plan.replay_sequential, replay_plan.replay_landed_runs):
+        work = tempfile.mkdtemp(prefix="replay-")
+        if start:
+            lake.raw_append(raw_frame(spark, [{"batch_id": 0, "ingest_seq": 0, "video_id": "z", "published_at": ts(start)}]),
+                            f"{work}/raw")
+        replay(spark, landed, f"{work}/raw", f"{work}/stage")
+        results.append(_rows(stage.stage_read(spark, f"{work}/stage").select("batch_id", "video_id", "published_at")))
+        monkeypatch.setattr(replay_plan, "replay_sequential", None)
+    assert results[0] == results[1]
+    assert [row[:2] for row in results[1]] == [(1, "a"), (2, "b"), (2, "c"), (3, "a"), (4, "f")]
+
+
 def test_jdbc_export_round_trips(spark, folder):
     exported = jobs.export_star_jdbc(spark, folder)
     expected = fact_video(clean_videos(landed_table(spark, folder, "video_observations")))
