@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from vidmart import jobs
 from vidmart.operators import marts
+from vidmart.operators.clean import clean_videos
 from vidmart.sources.landed import landed_table
 
 
@@ -56,3 +59,22 @@ def test_clean_filters_reach_the_scan(spark, sf001):
 def test_keyword_reach_combines_sketches_map_side(spark, sf001):
     plan = _plan(jobs.approx_keyword_reach(spark, sf001))
     assert "partial_hll_sketch_agg" in plan
+
+
+def _tasks_per_video(df) -> int:
+    tasks = df.select("video_id", F.spark_partition_id().alias("task")).groupBy("video_id")
+    return tasks.agg(F.count_distinct("task").alias("tasks")).agg(F.max("tasks")).first()[0]
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Small exchanges keep their partitions, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_clean_keeps_rows_of_a_video_together(spark, sf001, many_tasks):
+    clean = clean_videos(landed_table(spark, sf001, "video_observations"))
+    assert _tasks_per_video(clean) == 1
+    assert re.search(r"Exchange hashpartitioning\(video_id#\d+, .*\n.*Sort \[video_id#\d+ ASC", _plan(clean))

@@ -56,6 +56,15 @@ def conform_raw(records: DataFrame) -> DataFrame:
     return with_day.select(*checked)
 
 
+def by_video(rows: DataFrame) -> DataFrame:
+    """Deal rows to tasks by video, the rows of one video side by side.
+
+    A video found by several keywords has the same texts in each of its rows.  Next to each other they
+    take a fraction of the space in this exchange and in the one that follows.
+    """
+    return rows.sortWithinPartitions("video_id").repartition("video_id")
+
+
 def dedup_clean(rows: DataFrame) -> DataFrame:
     """One row per (video_id, keyword) over all history: the latest observation.
 
@@ -63,7 +72,7 @@ def dedup_clean(rows: DataFrame) -> DataFrame:
     """
     values = [c for c in rows.columns if c not in ("video_id", "keyword", "batch_id", "ingest_seq")]
     ordered = [c for c in RAW_COLUMNS if c in values] + [c for c in values if c not in RAW_COLUMNS]
-    return latest_per_key(rows, ["video_id", "keyword"], values=ordered).select(*rows.columns)
+    return latest_per_key(by_video(rows), ["video_id", "keyword"], values=ordered).select(*rows.columns)
 
 
 def clean_videos(raw: DataFrame, keep_whitespace: bool = False) -> DataFrame:
