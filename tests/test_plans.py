@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vidmart import jobs
 from vidmart.operators import marts
 from vidmart.operators.clean import clean_videos
+from vidmart.sources.lake import raw_by_day
 from vidmart.sources.landed import landed_table
 
 
@@ -78,3 +79,8 @@ def test_clean_keeps_rows_of_a_video_together(spark, sf001, many_tasks):
     clean = clean_videos(landed_table(spark, sf001, "video_observations"))
     assert _tasks_per_video(clean) == 1
     assert re.search(r"Exchange hashpartitioning\(video_id#\d+, .*\n.*Sort \[video_id#\d+ ASC", _plan(clean))
+
+
+def test_raw_rows_of_a_video_enter_the_exchange_together(spark, sf001):
+    plan = _plan(raw_by_day(landed_table(spark, sf001, "video_observations")))
+    assert re.search(r"Exchange hashpartitioning\(ingestion_date(?s:.*)Sort \[video_id#\d+ ASC", plan)

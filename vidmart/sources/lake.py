@@ -37,6 +37,16 @@ def batch_maxima(raw: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("rows"))
 
 
+def raw_by_day(rows: DataFrame) -> DataFrame:
+    """Raw rows dealt by day and sorted by channel, as the raw table holds them.
+
+    Rows of one video repeat its texts, so they enter the exchange side by side, where they take less space.
+    Spark would drop that sort for the later one if nothing between them looked at the rows; hence the count.
+    """
+    return (rows.sortWithinPartitions("video_id").observe("raw_rows", F.count(F.lit(1)).alias("rows"))
+            .hint("rebalance", "ingestion_date").sortWithinPartitions("ingestion_date", "channel_id"))
+
+
 def raw_append(rows: DataFrame, raw_dir: str) -> str:
     """Append rows to the raw table with no check against existing rows.
 
@@ -48,9 +58,7 @@ def raw_append(rows: DataFrame, raw_dir: str) -> str:
     """
     append_id = uuid.uuid4().hex
     rows = rows.select(*RAW_COLUMNS)
-    (rows.hint("rebalance", "ingestion_date")
-     .sortWithinPartitions("ingestion_date", "channel_id")
-     .write.mode("append").partitionBy("ingestion_date").parquet(raw_dir))
+    raw_by_day(rows).write.mode("append").partitionBy("ingestion_date").parquet(raw_dir)
     # One row per (batch, day) of this append: a second, narrow pass, written as one file.
     (rows.groupBy("batch_id", F.to_date("published_at").alias("publish_day"))
      .agg(F.max("published_at").alias("max_published_at"), F.count(F.lit(1)).alias("rows"))
@@ -89,8 +97,7 @@ def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def raw_replace_days(rows: DataFrame, raw_dir: str) -> None:
     """Replace the publication days present in ``rows``; other days' files stay as they are."""
-    (rows.select(*RAW_COLUMNS).hint("rebalance", "ingestion_date")
-     .sortWithinPartitions("ingestion_date", "channel_id")
+    (raw_by_day(rows.select(*RAW_COLUMNS))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingestion_date").parquet(raw_dir))
 
