@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from vidmart import jobs
 from vidmart.operators import marts
 from vidmart.operators.clean import clean_videos
-from vidmart.sources.lake import raw_by_day
+from vidmart.sources.lake import clean_write, raw_by_day
 from vidmart.sources.landed import landed_table
+from vidmart.streaming import clean_stream
 
 
 def _plan(df) -> str:
@@ -84,3 +85,12 @@ def test_clean_keeps_rows_of_a_video_together(spark, sf001, many_tasks):
 def test_raw_rows_of_a_video_enter_the_exchange_together(spark, sf001):
     plan = _plan(raw_by_day(landed_table(spark, sf001, "video_observations")))
     assert re.search(r"Exchange hashpartitioning\(ingestion_date(?s:.*)Sort \[video_id#\d+ ASC", plan)
+
+
+def test_merge_into_clean_keeps_rows_of_a_video_together(spark, sf001, many_tasks, monkeypatch, tmp_path):
+    raw = landed_table(spark, sf001, "video_observations")
+    clean_write(clean_videos(raw), str(tmp_path / "clean"), replace_days_only=False)
+    merged = []
+    monkeypatch.setattr(clean_stream, "clean_write", lambda rows, *place, **how: merged.append(rows))
+    clean_stream.merge_into_clean(spark, raw.where("ingest_seq % 5 = 0"), str(tmp_path / "clean"), own_days_only=True)
+    assert merged[0].count() > 0 and _tasks_per_video(merged[0]) == 1

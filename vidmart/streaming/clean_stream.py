@@ -21,8 +21,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidmart.operators.clean import clean_videos, has_valid_metrics, is_complete
-from vidmart.operators.latest import latest_per_key
+from vidmart.operators.clean import clean_videos, dedup_clean, has_valid_metrics, is_complete
 from vidmart.schemas import CLEAN_COLUMNS, RAW
 from vidmart.sources.clean_keys import (bucket_count, build_keys, has_keys, keys_in, replace_keys, same_key,
                                         touched_buckets)
@@ -70,7 +69,7 @@ def merge_into_clean(spark: SparkSession, new_raw: DataFrame, clean_dir: str,
                 days |= {r.publish_date for r in known.select("publish_date").distinct().collect()}
         # the calendar bounds the list, and literal days prune the scan to their partitions
         affected = current.where(F.col("publish_date").isin(days))
-        merged = latest_per_key(pool.unionByName(affected), ["video_id", "keyword"]).select(*CLEAN_COLUMNS)
+        merged = dedup_clean(pool.unionByName(affected)).select(*CLEAN_COLUMNS)
         merged = merged.where(F.col("publish_date").isin(days)).checkpoint(eager=True)
     kept = {r.publish_date for r in merged.select("publish_date").distinct().collect()}
     clean_write(merged, clean_dir, replace_days_only=True)
