@@ -14,6 +14,8 @@ from vidmart.llm.storage import read_table, written
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Texts of at least so many characters must resemble one language at least so much; shorter ones say too little.
 JUDGED_CHARS, LEAST_LIKENESS = 512, 0.45
+#: Bytes of the shortest repeated string to cut: with blanks, 50 words take more than that in all but the tersest texts.
+REPEATED_BYTES = 200
 #: Words that an encoding worker remembers: few, as the memory of its executor also serves the stages before.
 REMEMBERED_WORDS = 50_000
 
@@ -58,7 +60,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long strings that occur more than once out of all texts; drop texts of which nothing is left."""
-    rest = repeats.with_rest(docs.select(COLUMNS)).withColumn("text", F.col("rest.text"))
+    rest = repeats.with_rest(docs.select(COLUMNS), REPEATED_BYTES).withColumn("text", F.col("rest.text"))
     return (rest.filter(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS))
 
 
