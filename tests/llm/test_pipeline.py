@@ -47,3 +47,11 @@ def test_only_texts_in_no_language_are_rejected(spark):
     varied = F.size(F.array_distinct(words)) > 0.2 * F.size(words)
     assert kept.filter("doc_id = -1").isEmpty()
     assert kept.filter(varied).count() == docs.filter(varied & F.col("text").rlike(r"\p{L}")).count()
+
+
+def test_short_passage_shared_by_texts_is_cut(spark):
+    # Made-up texts around one passage of 55 words and less than 400 bytes.
+    passage = " ".join(f"w{i:03}" for i in range(55))
+    rows = [(i, f"{long_text(name)} {name} {passage} {name} {long_text(name + 'side')}", "en", "s", 0) for i, name in enumerate(("lake", "moor"))]
+    kept = corpus_pipeline.cut_repeated_text(spark, spark.createDataFrame(rows, SCHEMA), "").orderBy("doc_id").collect()
+    assert [r.text for r in kept] == [text.replace(f" {passage} ", "") for _, text, *_ in rows]
