@@ -6,6 +6,7 @@ import hashlib
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -198,6 +199,26 @@ def test_likely_texts_score_higher(spark):
     assert (rows[201].n_words, rows[201].log_likelihood, rows[201].per_word) == (0, 0.0, None)
 
 
+def test_slopes_and_probabilities_of_the_network_agree():
+    rng = np.random.default_rng(1)
+    net = {name: w.astype(np.float64) for name, w in pseudo_likelihood.new_weights().items()}
+    targets = rng.integers(0, pseudo_likelihood.CLASSES, 300)
+    context = rng.integers(0, pseudo_likelihood.CLASSES, (300, 2 * pseudo_likelihood.SIDE))
+    found = pseudo_likelihood.log_probabilities(net, targets, context)
+    alone = [pseudo_likelihood.log_probabilities(net, targets[i:i + 1], context[i:i + 1])[0] for i in range(300)]
+    assert found == pytest.approx(np.array(alone))
+    every = np.arange(pseudo_likelihood.CLASSES)
+    assert np.exp(pseudo_likelihood.log_probabilities(net, every, np.tile(context[:1], (len(every), 1)))).sum() == pytest.approx(1)
+    for name, slope in pseudo_likelihood.gradients(net, targets, context).items():
+        place, step = np.unravel_index(np.abs(slope).argmax(), slope.shape), 1e-5
+        means = []
+        for change in (step, -step):
+            moved = {**net, name: net[name].copy()}
+            moved[name][place] += change
+            means.append(-pseudo_likelihood.log_probabilities(moved, targets, context).mean())
+        assert slope[place] == pytest.approx((means[0] - means[1]) / (2 * step), rel=1e-4)
+
+
 def test_rare_words_count_by_their_spelling(spark):
     # Made-up words: more frequent ones than have a class of their own, and two texts of words seen once.
     common = [" ".join(f"w{i}" for i in range(1500))] * 6
