@@ -85,6 +85,17 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, texts, tile_rows):
     assert rows == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_a_common_passage_does_not_bring_texts_together(spark, monkeypatch):
+    # Made-up texts: one passage stands in all of them, the rest is each one's own.
+    texts = [" ".join([*(f"common{i}" for i in range(24)), *(f"t{n}w{i}" for i in range(90))]) for n in range(40)]
+    met, across = [], shingle_join.across_blocks
+    monkeypatch.setattr(shingle_join, "TILE_ROWS", 4)
+    monkeypatch.setattr(shingle_join, "across_blocks", lambda rows: met.append(across(rows)) or met[0])
+    found = shingle_join.similar_groups(documents(spark, texts))
+    assert {r.component_id for r in found.collect()} == set(range(40))
+    assert met[0].count() <= len(texts)
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     data = [(t or "").encode() for t in TEXTS]
     seen = {}
