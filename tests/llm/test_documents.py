@@ -62,6 +62,24 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
             assert pairs.words[word] == (",".join(map(str, library.encode_ordinary(word))), word.encode())
 
 
+def test_undisputed_pairs_are_merged_before_the_recursive_query():
+    """Made-up vocabularies in random order, where a longer token may rank before its parts."""
+    random = np.random.default_rng(5)
+    for _ in range(30):
+        longer = {"".join(random.choice(list("abcd"), random.integers(2, 5))).encode() for _ in range(40)}
+        names = [bytes([i]) for i in range(256)] + list(random.permutation(sorted(longer)))
+        ranks = {bytes(name): rank for rank, name in enumerate(names)}
+        pairs = byte_pairs.BytePairs(ranks)
+        words = ["".join(random.choice(list("abcde"), random.integers(1, 20))) for _ in range(200)]
+        assert len(pairs.first_merges.starts(words)) < len("".join(words))
+        for word, tokens in zip(words, pairs.encode_words(words).to_pylist()):
+            parts = [bytes([code]) for code in word.encode()]
+            while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+                place = min(found)[1]
+                parts[place:place + 2] = [parts[place] + parts[place + 1]]
+            assert tokens == [ranks[part] for part in parts]
+
+
 def shingle_set(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
