@@ -153,6 +153,15 @@ def test_edited_texts_and_fingerprints(spark):
     assert len({r.fingerprint for r in rows.values()}) == 4
 
 
+def test_fingerprint_splits_a_text_few_times(spark):
+    texts = spark.createDataFrame([(None,), ("",), ("\n\n",), ("one\ntwo\none",)], "text string")
+    vectors = texts.select(fingerprints.fingerprint(F.col("text")).alias("v"))
+    plan = vectors._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("split(") <= 1 + len(fingerprints.SEEDS)
+    *empty, full = [row.v for row in vectors.collect()]
+    assert empty == [[0] * 63] * 3 and full[0] == 3 and len(full) == 63
+
+
 def test_fingerprints_add_and_subtract(spark):
     f = fingerprints.fingerprint
     whole, part, rest = F.lit("a\nb\nc"), F.lit("b"), F.lit("c\na")

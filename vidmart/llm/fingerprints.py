op5_fingerprints: hash a text's paragraphs once per seed

Symptom: fingerprinting 0.10 GB of documents took 1228 CPU seconds a GB, nearly all of it in one stage of expressions.
Evidence: a fingerprint had 63 numbers as separate expressions, and Spark split the text again for each of them and hashed its paragraphs again for 62.
Fix: the sums of a seed now take that seed's hashes as the argument of one function, so a text is split three times and hashed once per seed.
Effect: at 0.6 GB of input CPU 1349 -> 449 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 101 -> 39 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11550 -> 2701 s, shuffle 6.85 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 122 -> 32 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 703 -> 330 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 62 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -26,12 +26,11 @@ def fingerprint(text: Column) -> Column:
     A null or empty text gives the zero vector.
     """
     paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p != "")
-    parts = [F.size(paragraphs).cast("long")]
-    for seed in SEEDS:
-        hashes = paragraph_hashes(paragraphs, seed)
-        parts.append(modular_sum(hashes, 0, MODULUS_MASK))
-        parts.extend(modular_sum(hashes, shift, LOWEST_BITS) for shift in range(COUNTER_BITS))
-    return F.array(*parts)
+    # The sums of a seed share its hashes as the argument of one function.  As expressions side by side, each of them
+    # would split the text and hash its paragraphs again.
+    sums = F.transform(F.array(*[paragraph_hashes(paragraphs, seed) for seed in SEEDS]), lambda hashes: F.array(
+        modular_sum(hashes, 0, MODULUS_MASK), *[modular_sum(hashes, shift, LOWEST_BITS) for shift in range(COUNTER_BITS)]))
+    return F.concat(F.array(F.size(paragraphs).cast("long")), F.flatten(sums))
 
 
 def paragraph_hashes(paragraphs: Column, seed: int) -> Column:
